@@ -9,9 +9,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from marquee.plans import customers, quality, rentals, revenue
 from marquee.plans import exercises as ex
 from marquee.session import work_path
-from marquee.sources import StoreTables
+from marquee.sources import TABLES, StoreTables
 
 
 def _t(spark: SparkSession, root: str) -> StoreTables:
@@ -96,3 +97,168 @@ def top_category_revenue(spark: SparkSession, root: str) -> DataFrame:
 def most_rented_titles(spark: SparkSession, root: str) -> DataFrame:
     t = _t(spark, root)
     return ex.most_rented_titles(t.film, t.inventory, t.rental)
+
+
+# ------------------------------------------------------------ revenue
+
+def film_revenue(spark: SparkSession, root: str) -> DataFrame:
+    t = _t(spark, root)
+    return revenue.film_revenue(t.payment, t.rental, t.inventory, t.film)
+
+
+def category_revenue_by_month(spark: SparkSession, root: str) -> DataFrame:
+    t = _t(spark, root)
+    return revenue.category_revenue_by_month(t.payment, t.rental, t.inventory, t.film_category,
+                                             t.category)
+
+
+def store_daily_revenue(spark: SparkSession, root: str) -> DataFrame:
+    t = _t(spark, root)
+    return revenue.store_daily_revenue(t.payment, t.rental, t.inventory)
+
+
+def staff_payment_totals(spark: SparkSession, root: str) -> DataFrame:
+    t = _t(spark, root)
+    return revenue.staff_payment_totals(t.staff, t.payment)
+
+
+def cumulative_daily_revenue(spark: SparkSession, root: str) -> DataFrame:
+    return revenue.cumulative_daily_revenue(_t(spark, root).payment)
+
+
+def revenue_rollup_store_category(spark: SparkSession, root: str) -> DataFrame:
+    t = _t(spark, root)
+    return revenue.revenue_rollup_store_category(t.payment, t.rental, t.inventory,
+                                                 t.film_category, t.category)
+
+
+def category_revenue_share(spark: SparkSession, root: str) -> DataFrame:
+    t = _t(spark, root)
+    return revenue.category_revenue_share(t.payment, t.rental, t.inventory, t.film_category,
+                                          t.category)
+
+
+def top_films_per_category(spark: SparkSession, root: str) -> DataFrame:
+    t = _t(spark, root)
+    return revenue.top_films_per_category(t.payment, t.rental, t.inventory, t.film,
+                                          t.film_category, t.category)
+
+
+def refunds_and_zero_payments(spark: SparkSession, root: str) -> DataFrame:
+    return revenue.refunds_and_zero_payments(_t(spark, root).payment)
+
+
+def rentals_with_extra_payments(spark: SparkSession, root: str) -> DataFrame:
+    t = _t(spark, root)
+    return revenue.rentals_with_extra_payments(t.payment, t.rental)
+
+
+# ------------------------------------------------------------ customers
+
+def customer_spend_summary(spark: SparkSession, root: str) -> DataFrame:
+    t = _t(spark, root)
+    return customers.customer_spend_summary(t.rental_customer, t.rental, t.payment)
+
+
+def customer_rfm_scores(spark: SparkSession, root: str) -> DataFrame:
+    t = _t(spark, root)
+    return customers.customer_rfm_scores(t.rental, t.payment)
+
+
+def top_customers_per_store(spark: SparkSession, root: str) -> DataFrame:
+    t = _t(spark, root)
+    return customers.top_customers_per_store(t.rental_customer, t.payment)
+
+
+def customers_above_store_average(spark: SparkSession, root: str) -> DataFrame:
+    t = _t(spark, root)
+    return customers.customers_above_store_average(t.rental_customer, t.payment)
+
+
+def monthly_cohort_retention(spark: SparkSession, root: str) -> DataFrame:
+    return customers.monthly_cohort_retention(_t(spark, root).rental)
+
+
+# ------------------------------------------------------------ rentals
+
+def inventory_utilization(spark: SparkSession, root: str) -> DataFrame:
+    t = _t(spark, root)
+    return rentals.inventory_utilization(t.film, t.inventory, t.rental)
+
+
+def rentals_by_hour_of_week(spark: SparkSession, root: str) -> DataFrame:
+    return rentals.rentals_by_hour_of_week(_t(spark, root).rental)
+
+
+def daily_active_renters(spark: SparkSession, root: str) -> DataFrame:
+    return rentals.daily_active_renters(_t(spark, root).rental)
+
+
+def repeat_renters_per_film(spark: SparkSession, root: str) -> DataFrame:
+    t = _t(spark, root)
+    return rentals.repeat_renters_per_film(t.rental, t.inventory)
+
+
+def outstanding_rentals(spark: SparkSession, root: str) -> DataFrame:
+    t = _t(spark, root)
+    return rentals.outstanding_rentals(t.rental, t.inventory)
+
+
+def overdue_returns(spark: SparkSession, root: str) -> DataFrame:
+    t = _t(spark, root)
+    return rentals.overdue_returns(t.rental, t.inventory, t.film)
+
+
+def rental_duration_by_category(spark: SparkSession, root: str) -> DataFrame:
+    t = _t(spark, root)
+    return rentals.rental_duration_by_category(t.rental, t.inventory, t.film_category, t.category)
+
+
+# ------------------------------------------------------------ data quality
+
+def dedup_payments(spark: SparkSession, root: str) -> DataFrame:
+    return quality.dedup_payments(_t(spark, root).payment,
+                                  path=work_path(spark, "tables", "payment_dedup"))
+
+
+def duplicate_payment_rows(spark: SparkSession, root: str) -> DataFrame:
+    return quality.duplicate_payment_rows(_t(spark, root).payment)
+
+
+def orphan_payments(spark: SparkSession, root: str) -> DataFrame:
+    t = _t(spark, root)
+    return quality.orphan_payments(t.payment, t.rental)
+
+
+def dangling_references(spark: SparkSession, root: str) -> DataFrame:
+    return quality.dangling_references(_t(spark, root))
+
+
+def uncategorized_films(spark: SparkSession, root: str) -> DataFrame:
+    t = _t(spark, root)
+    return quality.uncategorized_films(t.film, t.film_category, t.category)
+
+
+def never_rented_films(spark: SparkSession, root: str) -> DataFrame:
+    t = _t(spark, root)
+    return quality.never_rented_films(t.film, t.inventory, t.rental)
+
+
+def invalid_customer_emails(spark: SparkSession, root: str) -> DataFrame:
+    return quality.invalid_customer_emails(_t(spark, root).rental_customer)
+
+
+def bad_return_dates(spark: SparkSession, root: str) -> DataFrame:
+    return quality.bad_return_dates(_t(spark, root).rental)
+
+
+def namesake_titles(spark: SparkSession, root: str) -> DataFrame:
+    return quality.namesake_titles(_t(spark, root).film)
+
+
+def late_recorded_payments(spark: SparkSession, root: str) -> DataFrame:
+    return quality.late_recorded_payments(_t(spark, root).payment)
+
+
+def column_null_profile(spark: SparkSession, root: str) -> DataFrame:
+    return quality.column_null_profile(_t(spark, root), TABLES)

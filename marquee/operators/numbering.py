@@ -1,11 +1,12 @@
-"""Global row numbers in a total order, without a single-task window.
-
-``Window.orderBy(...)`` with no partition sends every row to one task. Here
-the rows are range-partitioned on the order key and checkpointed (so the
-sampled partition bounds stay fixed between the counting pass and the
-numbering pass), each partition is counted, the per-partition offsets are
-summed over the small table of partition counts, and every row gets
-``offset + position in its partition``.
+"""Row numbers and running totals in a total order, without single-task windows.
+
+``Window.orderBy(...)`` with no partition sends every row to one task, and
+``Window.partitionBy(g)`` sends a whole group to one task. Here rows are
+range-partitioned on ``(group, order)``, so one hot group spreads over many
+tasks. The range-partitioned rows are checkpointed, which fixes the sampled
+bounds between the counting pass and the numbering pass; each task's rows per
+group are counted, offsets are summed over that small table of counts, and
+every row gets ``offset + its position in its task``.
 """
 
 from __future__ import annotations
@@ -19,30 +20,58 @@ from pyspark.sql import functions as F
 _PARTITION_SHIFT = 33
 
 
-def number_rows(df: DataFrame, order: Sequence[str], name: str = "row_number",
-                start: int = 1, partitions: int | None = None) -> DataFrame:
-    """Add ``name``: consecutive numbers from ``start`` in ascending ``order``.
-
-    Rows equal in ``order`` get consecutive numbers in an unspecified order.
-    Needs the session's checkpoint folder (``spark.checkpoint.dir``).
-    """
+def _located(df: DataFrame, keys: Sequence[str], partitions: int | None) -> DataFrame:
     spark = df.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ordered = (df.repartitionByRange(n, *order)
-                 .sortWithinPartitions(*order)
-                 .checkpoint(eager=True))
-    located = ordered.select(
+    ordered = (df.repartitionByRange(n, *keys).sortWithinPartitions(*keys).checkpoint(eager=True))
+    return ordered.select(
         "*",
         F.spark_partition_id().alias("_part"),
-        F.monotonically_increasing_id().alias("_mono"),
+        (F.monotonically_increasing_id()
+         - F.shiftleft(F.spark_partition_id().cast("long"), _PARTITION_SHIFT)).alias("_pos"),
     )
-    counts = located.groupBy("_part").agg(F.count(F.lit(1)).alias("_rows"))
-    before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
-    # One row per partition: bounded by the partition count, safe to broadcast.
-    offsets = counts.select("_part", F.coalesce(F.sum("_rows").over(before), F.lit(0)).alias("_offset"))
-    numbered = located.join(F.broadcast(offsets), "_part").select(
+
+
+def number_rows(df: DataFrame, order: Sequence[str], name: str = "row_number",
+                start: int = 1, partition_by: Sequence[str] = (),
+                partitions: int | None = None) -> DataFrame:
+    """Add ``name``: consecutive numbers from ``start`` in ascending ``order``,
+    restarting in each ``partition_by`` group.
+
+    Rows equal in all keys get consecutive numbers in an unspecified order.
+    Needs the session's checkpoint folder (``spark.checkpoint.dir``).
+    """
+    group = list(partition_by)
+    located = _located(df, [*group, *order], partitions)
+    alias = [f"_group{i}" for i in range(len(group))]
+    firsts = located.groupBy("_part", *group).agg(
+        F.count(F.lit(1)).alias("_rows"), F.min("_pos").alias("_first"))
+    before = Window.partitionBy(*group).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = firsts.select(F.col("_part").alias("_opart"),
+                            *[F.col(g).alias(a) for g, a in zip(group, alias)], "_first",
+                            F.coalesce(F.sum("_rows").over(before), F.lit(0)).alias("_offset"))
+    cond = [F.col("_part") == F.col("_opart")] + [
+        F.col(g).eqNullSafe(F.col(a)) for g, a in zip(group, alias)]
+    return located.join(offsets, cond, "inner").select(
         *[F.col(c) for c in df.columns],
-        (F.col("_offset") + (F.col("_mono") - F.shiftleft(F.col("_part").cast("long"), _PARTITION_SHIFT))
-         + start).cast("long").alias(name),
+        (F.col("_offset") + F.col("_pos") - F.col("_first") + start).cast("long").alias(name),
     )
-    return numbered
+
+
+def running_total(df: DataFrame, order: str, value: str, name: str,
+                  partitions: int | None = None) -> DataFrame:
+    """Add ``name`` = sum of ``value`` over all rows whose ``order`` is at most this
+    row's (ties included). ``order`` should be unique per row for a plain
+    running sum; NULL values of ``value`` add nothing."""
+    located = _located(df, [order], partitions)
+    in_task = Window.partitionBy("_part").orderBy(order).rangeBetween(
+        Window.unboundedPreceding, Window.currentRow)
+    local = located.withColumn("_local", F.sum(value).over(in_task))
+    totals = located.groupBy("_part").agg(F.sum(value).alias("_t"))
+    before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    # One row per task: bounded by the partition count.
+    offsets = totals.select("_part", F.sum("_t").over(before).alias("_offset"))
+    out = local.join(F.broadcast(offsets), "_part")
+    zero = F.lit(0).cast(df.schema[value].dataType)
+    return out.select(*[F.col(c) for c in df.columns],
+                      (F.coalesce("_offset", zero) + F.coalesce("_local", zero)).alias(name))
