@@ -9,10 +9,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from marquee.plans import customers, quality, rentals, revenue
+from marquee.plans import customers, export, quality, rentals, revenue, sql
 from marquee.plans import exercises as ex
 from marquee.session import work_path
-from marquee.sources import TABLES, StoreTables
+from marquee.sources import TABLES, StoreTables, ingest
 
 
 def _t(spark: SparkSession, root: str) -> StoreTables:
@@ -262,3 +262,31 @@ def late_recorded_payments(spark: SparkSession, root: str) -> DataFrame:
 
 def column_null_profile(spark: SparkSession, root: str) -> DataFrame:
     return quality.column_null_profile(_t(spark, root), TABLES)
+
+
+# ------------------------------------------------------------ runs, exports, ingest
+
+def run_all_reports(spark: SparkSession, root: str) -> DataFrame:
+    return export.run_reports(spark, _t(spark, root), work_path(spark, "reports"),
+                              work_path(spark))
+
+
+def export_report_datasets(spark: SparkSession, root: str) -> DataFrame:
+    return export.export_reports(spark, _t(spark, root), work_path(spark, "exports"),
+                                 work_path(spark))
+
+
+def column_width_profile(spark: SparkSession, root: str) -> DataFrame:
+    return export.film_column_widths(_t(spark, root).film)
+
+
+def number_banded_rows(spark: SparkSession, root: str) -> DataFrame:
+    return export.number_banded_rows(_t(spark, root).payment)
+
+
+def ingest_store_tables(spark: SparkSession, root: str) -> DataFrame:
+    return ingest.ingest_store_tables(spark, root, work_path(spark, "ingest"))
+
+
+def run_sql_text(spark: SparkSession, root: str) -> DataFrame:
+    return sql.run_sql_text(spark, _t(spark, root), sql.DEFAULT_STATEMENT)
