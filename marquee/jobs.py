@@ -12,6 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from marquee.plans import customers, export, quality, rentals, revenue, sql
 from marquee.plans import exercises as ex
 from marquee.session import work_path
+from marquee.streaming import common, merge
+from marquee.streaming import jobs as streams
 from marquee.sources import TABLES, StoreTables, ingest
 
 
@@ -290,3 +292,39 @@ def ingest_store_tables(spark: SparkSession, root: str) -> DataFrame:
 
 def run_sql_text(spark: SparkSession, root: str) -> DataFrame:
     return sql.run_sql_text(spark, _t(spark, root), sql.DEFAULT_STATEMENT)
+
+
+# ------------------------------------------------------------ streams and incremental merges
+
+def stream_payment_dedup(spark: SparkSession, root: str) -> DataFrame:
+    src = common.extract_source(root, "payment")
+    return streams.payment_dedup(spark, src, common.stream_dir(spark, "payment_dedup", src))
+
+
+def stream_category_revenue(spark: SparkSession, root: str) -> DataFrame:
+    src = common.extract_source(root, "payment")
+    return streams.category_revenue(spark, src, _t(spark, root),
+                                    common.stream_dir(spark, "category_revenue", src))
+
+
+def stream_most_rented_titles(spark: SparkSession, root: str) -> DataFrame:
+    src = common.extract_source(root, "rental")
+    return streams.most_rented_titles(spark, src, _t(spark, root),
+                                      common.stream_dir(spark, "most_rented_titles", src))
+
+
+def stream_rentals_per_category_hour(spark: SparkSession, root: str) -> DataFrame:
+    src = common.extract_source(root, "rental")
+    return streams.rentals_per_category_hour(
+        spark, src, _t(spark, root), common.stream_dir(spark, "rentals_per_category_hour", src))
+
+
+def stream_store_daily_revenue(spark: SparkSession, root: str) -> DataFrame:
+    src = common.extract_source(root, "payment")
+    return streams.store_daily_revenue(spark, src, _t(spark, root),
+                                       common.stream_dir(spark, "store_daily_revenue", src))
+
+
+def incremental_film_revenue_merge(spark: SparkSession, root: str) -> DataFrame:
+    base = common.stream_dir(spark, "film_revenue_merge", root)
+    return merge.merge_daily_payments(spark, _t(spark, root), base)
