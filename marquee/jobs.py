@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from marquee.plans import customers, export, quality, rentals, revenue, sql
+from marquee.plans import customers, export, quality, rentals, revenue, sql, workbooks
 from marquee.plans import exercises as ex
 from marquee.session import work_path
 from marquee.streaming import common, merge
@@ -328,3 +328,8 @@ def stream_store_daily_revenue(spark: SparkSession, root: str) -> DataFrame:
 def incremental_film_revenue_merge(spark: SparkSession, root: str) -> DataFrame:
     base = common.stream_dir(spark, "film_revenue_merge", root)
     return merge.merge_daily_payments(spark, _t(spark, root), base)
+
+
+def export_sharded_workbooks(spark: SparkSession, root: str) -> DataFrame:
+    return workbooks.export_workbooks(spark, _t(spark, root), work_path(spark, "workbooks"),
+                                      work_path(spark))
