@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from marquee.plans import customers, export, quality, rentals, revenue, sql, workbooks
+from marquee.plans import approx, customers, export, quality, rentals, revenue, sql, workbooks
 from marquee.plans import exercises as ex
 from marquee.session import work_path
 from marquee.streaming import common, merge
@@ -333,3 +333,31 @@ def incremental_film_revenue_merge(spark: SparkSession, root: str) -> DataFrame:
 def export_sharded_workbooks(spark: SparkSession, root: str) -> DataFrame:
     return workbooks.export_workbooks(spark, _t(spark, root), work_path(spark, "workbooks"),
                                       work_path(spark))
+
+
+# ------------------------------------------------------------ approximate and sampled
+
+def approx_distinct_renters_per_film(spark: SparkSession, root: str) -> DataFrame:
+    t = _t(spark, root)
+    return approx.approx_distinct_renters_per_film(t.rental, t.inventory)
+
+
+def approx_daily_active_renters(spark: SparkSession, root: str) -> DataFrame:
+    return approx.approx_daily_active_renters(_t(spark, root).rental)
+
+
+def approx_amount_quantiles_by_category(spark: SparkSession, root: str) -> DataFrame:
+    t = _t(spark, root)
+    return approx.approx_amount_quantiles_by_category(t.payment, t.rental, t.inventory,
+                                                      t.film_category, t.category)
+
+
+def approx_heavy_hitter_titles(spark: SparkSession, root: str) -> DataFrame:
+    t = _t(spark, root)
+    return approx.approx_heavy_hitter_titles(t.rental, t.inventory, t.film)
+
+
+def sampled_category_revenue(spark: SparkSession, root: str) -> DataFrame:
+    t = _t(spark, root)
+    return approx.sampled_category_revenue(t.payment, t.rental, t.inventory, t.film_category,
+                                           t.category)

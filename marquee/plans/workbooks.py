@@ -224,7 +224,7 @@ def export_report_workbooks(df: DataFrame, label: str, out_dir: str,
         F.lit(-1).cast("long").alias("_row"), F.lit(0).alias("_shard"))
     rows = numbered.unionByName(marker)
 
-    def write_shard(key, pdf: pd.DataFrame) -> pd.DataFrame:
+    def write_shard(key: tuple, pdf: pd.DataFrame) -> pd.DataFrame:
         shard = int(key[0])
         data = pdf[pdf["_row"] >= 0].sort_values("_row")
         values = (tuple(None if pd.isna(v) and not isinstance(v, (list, tuple)) else v
