@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from marquee.plans import approx, customers, export, quality, rentals, revenue, sql, workbooks
+from marquee.plans import approx, corental, customers, export, quality, rentals, revenue, sql, workbooks
 from marquee.plans import exercises as ex
 from marquee.session import work_path
 from marquee.streaming import common, merge
@@ -361,3 +361,25 @@ def sampled_category_revenue(spark: SparkSession, root: str) -> DataFrame:
     t = _t(spark, root)
     return approx.sampled_category_revenue(t.payment, t.rental, t.inventory, t.film_category,
                                            t.category)
+
+
+# ------------------------------------------------------------ co-rental graph
+
+def co_rented_film_pairs(spark: SparkSession, root: str) -> DataFrame:
+    t = _t(spark, root)
+    return corental.co_rented_film_pairs(t.rental, t.inventory)
+
+
+def film_co_rental_components(spark: SparkSession, root: str) -> DataFrame:
+    t = _t(spark, root)
+    return corental.film_co_rental_components(t.rental, t.inventory)
+
+
+def film_co_rental_rank(spark: SparkSession, root: str) -> DataFrame:
+    t = _t(spark, root)
+    return corental.film_co_rental_rank(t.rental, t.inventory)
+
+
+def frequent_category_sets(spark: SparkSession, root: str) -> DataFrame:
+    t = _t(spark, root)
+    return corental.frequent_category_sets(t.rental, t.inventory, t.film_category, t.category)
