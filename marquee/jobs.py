@@ -383,3 +383,12 @@ def film_co_rental_rank(spark: SparkSession, root: str) -> DataFrame:
 def frequent_category_sets(spark: SparkSession, root: str) -> DataFrame:
     t = _t(spark, root)
     return corental.frequent_category_sets(t.rental, t.inventory, t.film_category, t.category)
+
+
+def rental_sessions(spark: SparkSession, root: str) -> DataFrame:
+    return rentals.rental_sessions(_t(spark, root).rental)
+
+
+def stream_rental_sessions(spark: SparkSession, root: str) -> DataFrame:
+    src = common.extract_source(root, "rental")
+    return streams.rental_sessions(spark, src, common.stream_dir(spark, "rental_sessions", src))

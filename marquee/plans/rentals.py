@@ -165,3 +165,43 @@ SELECT l.name AS category, count(*) AS rentals, avg(h.hours) AS mean_hours, medi
 FROM h JOIN inventory i ON h.inventory_id = i.inventory_id JOIN l ON l.film_id = i.film_id
 GROUP BY 1
 """
+
+
+SESSION_GAP_MICROS = 30 * 60 * 1_000_000
+_EPOCH = datetime.datetime(1970, 1, 1)
+
+
+def to_micros(c: str | Column) -> Column:
+    """Zone-free timestamp as microseconds since 1970-01-01 00:00."""
+    return micros_between(_ts(_EPOCH), c)
+
+
+def from_micros(c: str | Column) -> Column:
+    """Inverse of ``to_micros``."""
+    col = F.col(c) if isinstance(c, str) else c
+    return F.timestamp_add("MICROSECOND", col, _ts(_EPOCH))
+
+
+def rental_sessions(rental: DataFrame, gap_micros: int = SESSION_GAP_MICROS) -> DataFrame:
+    """Each customer's visits: runs of rentals less than 30 minutes apart.
+
+    Sessions are built by ``marquee.operators.sessions.sessionize``, which
+    spreads a customer with many rentals over many tasks.
+    """
+    from marquee.operators.sessions import sessionize
+
+    events = rental.select("customer_id", to_micros("rental_date").alias("_t"),
+                           F.lit(1).alias("_one"))
+    return sessionize(events, "customer_id", "_t", "_t", "_one", gap_micros).select(
+        "customer_id", from_micros("session_start").alias("session_start"),
+        from_micros("session_end").alias("session_end"), F.col("events").alias("rentals"))
+
+
+RENTAL_SESSIONS_SQL = """
+WITH o AS (SELECT customer_id, rental_date,
+                  lag(rental_date) OVER (PARTITION BY customer_id ORDER BY rental_date) AS prev FROM rental),
+s AS (SELECT *, sum(CASE WHEN prev IS NULL OR rental_date - prev >= INTERVAL 30 MINUTE THEN 1 ELSE 0 END)
+                OVER (PARTITION BY customer_id ORDER BY rental_date ROWS UNBOUNDED PRECEDING) AS sid FROM o)
+SELECT customer_id, min(rental_date) AS session_start, max(rental_date) AS session_end, count(*) AS rentals
+FROM s GROUP BY customer_id, sid
+"""

@@ -241,3 +241,63 @@ def final_and_open_days(spark: SparkSession, out_dir: str) -> DataFrame:
     except AnalysisException:
         final = spark.createDataFrame([], _SUMS)
     return final.unionByName(still_open)
+
+
+_OPEN_SESSIONS = "customer_id bigint, _s long, _e long, _n long"
+
+
+def rental_sessions(spark: SparkSession, source: str, out_dir: str,
+                    gap_micros: int = 30 * 60 * 1_000_000, lateness_days: int = 60,
+                    max_files_per_trigger: int | None = None) -> DataFrame:
+    """Customer visits from the rental stream, late rows merged into their sessions.
+
+    Sessions that a row recorded up to ``lateness_days`` late could still
+    touch stay open in a versioned state table (``open/v=<batch>``); each
+    batch sessionizes the open sessions together with its new rentals.
+    Sessions ending more than ``lateness_days`` plus the gap before the
+    newest recording time are final and go to ``final/batch_id=<batch>``.
+    A replayed batch rebuilds the same versions from the previous one.
+    """
+    from marquee.operators.sessions import sessionize
+    from marquee.plans.rentals import from_micros, to_micros
+
+    def version(kind: str, batch_id: int) -> str:
+        return f"{out_dir}/{kind}/v={batch_id}"
+
+    def sink(batch: DataFrame, batch_id: int) -> None:
+        if batch_id > 0:
+            open_ = spark.read.schema(_OPEN_SESSIONS).parquet(version("open", batch_id - 1))
+            newest = spark.read.parquet(version("progress", batch_id - 1)).first()[0]
+        else:
+            open_, newest = spark.createDataFrame([], _OPEN_SESSIONS), None
+        events = batch.select("customer_id", to_micros("rental_date").alias("_s"),
+                              to_micros("rental_date").alias("_e"), F.lit(1).cast("long").alias("_n"))
+        sessions = sessionize(open_.unionByName(events), "customer_id", "_s", "_e", "_n", gap_micros)
+        sessions = sessions.select("customer_id", F.col("session_start").alias("_s"),
+                                   F.col("session_end").alias("_e"), F.col("events").alias("_n"))
+        batch_newest = batch.agg(F.max("last_update")).first()[0]
+        newest = max([t for t in (newest, batch_newest) if t is not None], default=None)
+        horizon = newest - datetime.timedelta(days=lateness_days, microseconds=gap_micros)
+        limit = int((horizon - datetime.datetime(1970, 1, 1)) / datetime.timedelta(microseconds=1))
+        is_final = F.col("_e") <= F.lit(limit)
+        (sessions.where(is_final)
+                 .select("customer_id", from_micros("_s").alias("session_start"),
+                         from_micros("_e").alias("session_end"), F.col("_n").alias("rentals"))
+                 .withColumn("batch_id", F.lit(batch_id).cast("long"))
+                 .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+                 .partitionBy("batch_id").parquet(f"{out_dir}/final"))
+        sessions.where(~is_final).write.mode("overwrite").parquet(version("open", batch_id))
+        spark.createDataFrame([(newest,)], "newest timestamp_ntz").write.mode("overwrite") \
+            .parquet(version("progress", batch_id))
+
+    stream = read_stream(spark, source, "rental", max_files_per_trigger)
+    run_until_caught_up(stream.writeStream.foreachBatch(sink), f"{out_dir}/checkpoint")
+    last = spark.read.parquet(f"{out_dir}/progress").agg(F.max("v")).first()[0]
+    still_open = spark.read.schema(_OPEN_SESSIONS).parquet(version("open", last)).select(
+        "customer_id", from_micros("_s").alias("session_start"),
+        from_micros("_e").alias("session_end"), F.col("_n").alias("rentals"))
+    try:
+        final = spark.read.parquet(f"{out_dir}/final").drop("batch_id")
+    except AnalysisException:
+        return still_open
+    return final.unionByName(still_open)
