@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from marquee.plans import approx, corental, customers, export, quality, rentals, revenue, sql, workbooks
+from marquee.plans import approx, corental, customers, export, models, quality, rentals, revenue, sql, workbooks
 from marquee.plans import exercises as ex
 from marquee.session import work_path
 from marquee.streaming import common, merge
@@ -392,3 +392,27 @@ def rental_sessions(spark: SparkSession, root: str) -> DataFrame:
 def stream_rental_sessions(spark: SparkSession, root: str) -> DataFrame:
     src = common.extract_source(root, "rental")
     return streams.rental_sessions(spark, src, common.stream_dir(spark, "rental_sessions", src))
+
+
+# ------------------------------------------------------------ models
+
+def churn_classifier(spark: SparkSession, root: str) -> DataFrame:
+    t = _t(spark, root)
+    return models.churn_classifier(spark, t.rental_customer, t.rental, t.payment,
+                                   common.stream_dir(spark, "churn_model", root))
+
+
+def customer_segments(spark: SparkSession, root: str) -> DataFrame:
+    t = _t(spark, root)
+    return models.customer_segments(spark, t.rental_customer, t.rental, t.payment, t.inventory,
+                                    t.film_category, t.category)
+
+
+def film_recommendations(spark: SparkSession, root: str) -> DataFrame:
+    t = _t(spark, root)
+    return models.film_recommendations(t.rental, t.inventory, t.film)
+
+
+def rental_demand_forecast(spark: SparkSession, root: str) -> DataFrame:
+    t = _t(spark, root)
+    return models.rental_demand_forecast(t.rental, t.inventory, t.film_category, t.category)
