@@ -26,9 +26,9 @@ def _located(df: DataFrame, keys: Sequence[str], partitions: int | None) -> Data
     ordered = (df.repartitionByRange(n, *keys).sortWithinPartitions(*keys).checkpoint(eager=True))
     return ordered.select(
         "*",
-        F.spark_partition_id().alias("_part"),
+        F.spark_partition_id().alias("__part"),
         (F.monotonically_increasing_id()
-         - F.shiftleft(F.spark_partition_id().cast("long"), _PARTITION_SHIFT)).alias("_pos"),
+         - F.shiftleft(F.spark_partition_id().cast("long"), _PARTITION_SHIFT)).alias("__pos"),
     )
 
 
@@ -43,18 +43,18 @@ def number_rows(df: DataFrame, order: Sequence[str], name: str = "row_number",
     """
     group = list(partition_by)
     located = _located(df, [*group, *order], partitions)
-    alias = [f"_group{i}" for i in range(len(group))]
-    firsts = located.groupBy("_part", *group).agg(
-        F.count(F.lit(1)).alias("_rows"), F.min("_pos").alias("_first"))
-    before = Window.partitionBy(*group).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = firsts.select(F.col("_part").alias("_opart"),
-                            *[F.col(g).alias(a) for g, a in zip(group, alias)], "_first",
-                            F.coalesce(F.sum("_rows").over(before), F.lit(0)).alias("_offset"))
-    cond = [F.col("_part") == F.col("_opart")] + [
+    alias = [f"__group{i}" for i in range(len(group))]
+    firsts = located.groupBy("__part", *group).agg(
+        F.count(F.lit(1)).alias("__rows"), F.min("__pos").alias("__first"))
+    before = Window.partitionBy(*group).orderBy("__part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = firsts.select(F.col("__part").alias("__opart"),
+                            *[F.col(g).alias(a) for g, a in zip(group, alias)], "__first",
+                            F.coalesce(F.sum("__rows").over(before), F.lit(0)).alias("__offset"))
+    cond = [F.col("__part") == F.col("__opart")] + [
         F.col(g).eqNullSafe(F.col(a)) for g, a in zip(group, alias)]
     return located.join(offsets, cond, "inner").select(
         *[F.col(c) for c in df.columns],
-        (F.col("_offset") + F.col("_pos") - F.col("_first") + start).cast("long").alias(name),
+        (F.col("__offset") + F.col("__pos") - F.col("__first") + start).cast("long").alias(name),
     )
 
 
@@ -64,14 +64,14 @@ def running_total(df: DataFrame, order: str, value: str, name: str,
     row's (ties included). ``order`` should be unique per row for a plain
     running sum; NULL values of ``value`` add nothing."""
     located = _located(df, [order], partitions)
-    in_task = Window.partitionBy("_part").orderBy(order).rangeBetween(
+    in_task = Window.partitionBy("__part").orderBy(order).rangeBetween(
         Window.unboundedPreceding, Window.currentRow)
-    local = located.withColumn("_local", F.sum(value).over(in_task))
-    totals = located.groupBy("_part").agg(F.sum(value).alias("_t"))
-    before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    local = located.withColumn("__local", F.sum(value).over(in_task))
+    totals = located.groupBy("__part").agg(F.sum(value).alias("__t"))
+    before = Window.orderBy("__part").rowsBetween(Window.unboundedPreceding, -1)
     # One row per task: bounded by the partition count.
-    offsets = totals.select("_part", F.sum("_t").over(before).alias("_offset"))
-    out = local.join(F.broadcast(offsets), "_part")
+    offsets = totals.select("__part", F.sum("__t").over(before).alias("__offset"))
+    out = local.join(F.broadcast(offsets), "__part")
     zero = F.lit(0).cast(df.schema[value].dataType)
     return out.select(*[F.col(c) for c in df.columns],
-                      (F.coalesce("_offset", zero) + F.coalesce("_local", zero)).alias(name))
+                      (F.coalesce("__offset", zero) + F.coalesce("__local", zero)).alias(name))

@@ -50,7 +50,7 @@ def _walk(key: str, gap: int):
         for pdf in batches:
             if pdf.empty:
                 continue
-            part = int(pdf["_part"].iloc[0])
+            part = int(pdf["__part"].iloc[0])
             rows = pdf[[key, "_s", "_e", "_n"]]
             if carry is not None:
                 rows = pd.concat([carry, rows], ignore_index=True)
@@ -75,7 +75,7 @@ def sessionize(df: DataFrame, key: str, start: str, end: str, events: str, gap_m
     """
     rows = df.select(key, F.col(start).alias("_s"), F.col(end).alias("_e"),
                      F.col(events).cast("long").alias("_n"))
-    located = _located(rows, [key, "_s"], partitions).drop("_pos")
+    located = _located(rows, [key, "_s"], partitions).drop("__pos")
     key_type = df.schema[key].dataType.simpleString()
     schema = f"{key} {key_type}, _s long, _e long, _n long, _part int, _edge boolean"
     partial = located.mapInPandas(_walk(key, gap_micros), schema).checkpoint(eager=True)

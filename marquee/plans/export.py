@@ -5,8 +5,7 @@ label (replacing earlier output; an empty result still gets its folder and
 schema), and records one audit row per report: label, rows written, seconds
 for computing and writing, and SUCCESS or FAILED. A failing report is
 recorded with 0 rows and 0.0 seconds and the others still run. Row counts
-come from an observation attached to the write itself, so nothing is
-computed twice and no rows reach the driver.
+are read back from the written datasets, so no rows reach the driver.
 """
 
 from __future__ import annotations
@@ -16,7 +15,7 @@ import time
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -81,14 +80,16 @@ REPORTS: tuple[Report, ...] = (
 
 
 def write_dataset(df: DataFrame, path: str, fmt: str = "parquet") -> int:
-    """Write ``df`` to ``path`` (replacing it) and return the number of rows written."""
-    obs = Observation()
-    observed = df.observe(obs, F.count(F.lit(1)).alias("rows"))
-    writer = observed.write.mode("overwrite")
+    """Write ``df`` to ``path`` (replacing it) and return the number of rows written.
+
+    The count is read back from the written dataset (for Parquet, from the
+    file footers), so it is the row count of what is actually stored.
+    """
+    writer = df.write.mode("overwrite")
     if fmt == "csv":
         writer = writer.options(**CSV_WRITE)
     writer.format(fmt).save(path)
-    return int(obs.get.get("rows", 0))
+    return read_dataset(df.sparkSession, path, df.schema, fmt).count()
 
 
 def read_dataset(spark: SparkSession, path: str, schema: T.StructType, fmt: str = "parquet") -> DataFrame:

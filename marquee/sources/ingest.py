@@ -12,7 +12,7 @@ the quarantine write read the same, already computed rows.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -54,9 +54,9 @@ def split_rejects(df: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 def _write(df: DataFrame, path: str) -> int:
-    obs = Observation()
-    df.observe(obs, F.count(F.lit(1)).alias("n")).write.mode("overwrite").parquet(path)
-    return int(obs.get.get("n", 0))
+    """Write ``df`` to ``path`` and return the stored row count (from the file footers)."""
+    df.write.mode("overwrite").parquet(path)
+    return df.sparkSession.read.parquet(path).count()
 
 
 def ingest_store_tables(spark: SparkSession, root: str, out_dir: str,
