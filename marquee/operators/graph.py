@@ -85,8 +85,8 @@ def pagerank(edges: DataFrame, src: str, dst: str, weight: str, damping: float =
     """Stationary weighted PageRank of an undirected graph: ``(node, score)``.
 
     ``score(v) = (1 - d) / V + d * sum_u score(u) * w(u, v) / W(u)``, iterated
-    until no score moves by more than ``tol``. Every node has an edge, so
-    the scores keep summing to 1.
+    until no score moves by more than ``tol`` in one step. Every node has an
+    edge, so the scores keep summing to 1.
     """
     both = _undirected(edges, src, dst, weight)
     out_w = both.groupBy("src").agg(F.sum(weight).alias("_W"))
@@ -95,13 +95,17 @@ def pagerank(edges: DataFrame, src: str, dst: str, weight: str, damping: float =
     nodes = trans.select(F.col("src").alias("node")).distinct().checkpoint(eager=True)
     n = nodes.count()
     scores = nodes.withColumn("score", F.lit(1.0 / n)).checkpoint(eager=True)
+
+    def step(current: DataFrame) -> DataFrame:
+        flow = (trans.join(current.withColumnRenamed("node", "src"), "src")
+                .groupBy(F.col("dst").alias("node"))
+                .agg(F.sum(F.col("score") * F.col("_p")).alias("_in")))
+        return nodes.join(flow, "node", "left").select(
+            "node", (F.lit((1 - damping) / n) + F.lit(damping) * F.coalesce("_in", F.lit(0.0)))
+            .alias("score"))
+
     for _ in range(max_rounds):
-        flow = (trans.join(scores.withColumnRenamed("node", "src"), "src")
-                .groupBy(F.col("dst").alias("node")).agg(F.sum(F.col("score") * F.col("_p")).alias("_in")))
-        new = (nodes.join(flow, "node", "left")
-               .select("node", (F.lit((1 - damping) / n) + F.lit(damping) * F.coalesce("_in", F.lit(0.0)))
-                       .alias("score"))
-               .checkpoint(eager=True))
+        new = step(scores).checkpoint(eager=True)
         delta = (new.alias("n").join(scores.alias("o"), "node")
                  .agg(F.max(F.abs(F.col("n.score") - F.col("o.score")))).first()[0])
         scores = new
