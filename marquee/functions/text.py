@@ -36,19 +36,23 @@ def email_domain(email: ColumnOrName) -> Column:
     return F.split_part(_col(email), F.lit("@"), F.lit(2))
 
 
+# Unicode white space: the characters Java's \s misses are listed explicitly
+# (no-break spaces, the Unicode space separators, line and paragraph separators).
+_WHITE_SPACE = r"[\s\x{0085}\x{00A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]"
+
+
+def strip_white(c: ColumnOrName) -> Column:
+    """Remove white space (Unicode white space included) at both ends."""
+    return F.regexp_replace(_col(c), f"^{_WHITE_SPACE}+|{_WHITE_SPACE}+$", "")
+
+
 def last_domain(email: ColumnOrName) -> Column:
     """Text after the last '@', trimmed of white space and lower-cased.
 
     NULL when the email is NULL or has no '@'.
     """
     e = _col(email)
-    return F.when(F.instr(e, "@") > 0,
-                  F.lower(F.trim(F.substring_index(e, "@", -1))))
-
-
-# Unicode white space: the characters Java's \s misses are listed explicitly
-# (no-break spaces, the Unicode space separators, line and paragraph separators).
-_WHITE_SPACE = r"[\s\x{0085}\x{00A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]"
+    return F.when(F.instr(e, "@") > 0, F.lower(strip_white(F.substring_index(e, "@", -1))))
 
 
 def is_simple_email(email: ColumnOrName) -> Column:
@@ -65,7 +69,7 @@ def is_simple_email(email: ColumnOrName) -> Column:
 
 def title_key(title: ColumnOrName) -> Column:
     """Title with white space trimmed at both ends, lower-cased."""
-    return F.lower(F.regexp_replace(_col(title), r"^\s+|\s+$", ""))
+    return F.lower(strip_white(title))
 
 
 def text_form(c: ColumnOrName, dtype: T.DataType) -> Column:

@@ -416,3 +416,11 @@ def film_recommendations(spark: SparkSession, root: str) -> DataFrame:
 def rental_demand_forecast(spark: SparkSession, root: str) -> DataFrame:
     t = _t(spark, root)
     return models.rental_demand_forecast(t.rental, t.inventory, t.film_category, t.category)
+
+
+def email_domain_counts(spark: SparkSession, root: str) -> DataFrame:
+    return quality.email_domain_counts(_t(spark, root).rental_customer)
+
+
+def payment_amount_histogram(spark: SparkSession, root: str) -> DataFrame:
+    return quality.payment_amount_histogram(_t(spark, root).payment)

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from marquee.functions import is_simple_email, title_key
+from marquee.functions import is_simple_email, last_domain, title_key
 from marquee.plans import derived
 from marquee.plans.revenue import distinct_payments
 from marquee.plans.rentals import micros_between
@@ -223,3 +223,30 @@ def column_null_profile(tables, names) -> DataFrame:
             (F.col("rows") - F.col("_nn")).alias("nulls"),
             F.col("distinct_values").cast(T.LongType()).alias("distinct_values")))
     return reduce(DataFrame.unionByName, parts)
+
+
+def email_domain_counts(customer: DataFrame) -> DataFrame:
+    """Members per email domain (after the last '@', trimmed, lower-cased; NULL without '@')."""
+    return customer.groupBy(last_domain("email").alias("domain")).agg(
+        F.count(F.lit(1)).alias("customers"))
+
+
+EMAIL_DOMAIN_COUNTS_SQL = r"""
+SELECT CASE WHEN strpos(email, '@') > 0 THEN lower(regexp_replace(regexp_extract(email, '@([^@]*)$', 1),
+         '^[\s\x{0085}\x{00A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]+|[\s\x{0085}\x{00A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]+$', '', 'g')) END AS domain,
+       count(*) AS customers
+FROM rental_customer GROUP BY 1
+"""
+
+
+def payment_amount_histogram(payment: DataFrame) -> DataFrame:
+    """Distinct payments per one-unit amount bin; ``bin_low`` is floor(amount), NULL for no amount."""
+    return (distinct_payments(payment)
+            .groupBy(F.floor("amount").cast("decimal(7,2)").alias("bin_low"))
+            .agg(F.count(F.lit(1)).alias("payments")))
+
+
+PAYMENT_AMOUNT_HISTOGRAM_SQL = """
+SELECT CAST(floor(amount) AS DECIMAL(7,2)) AS bin_low, count(*) AS payments
+FROM (SELECT DISTINCT * FROM payment) GROUP BY 1
+"""

@@ -5,7 +5,6 @@ from __future__ import annotations
 import os
 
 import pytest
-from pyspark.sql import functions as F
 
 from marquee import jobs
 from marquee.plans import export
@@ -164,4 +163,3 @@ def test_column_null_profile(spark, odd):
             rows, nulls, distinct = duck(odd, q)[0]
             r = got[(name, c)]
             assert (r.rows, r.nulls, r.distinct_values) == (rows, nulls, distinct), (name, c)
-    assert F is not None

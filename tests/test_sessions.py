@@ -10,7 +10,6 @@ import pytest
 from marquee import jobs
 from marquee.operators.sessions import sessionize
 from marquee.plans.rentals import RENTAL_SESSIONS_SQL
-from marquee.sources import StoreTables
 from marquee.streaming import jobs as streams
 from tests.compare import assert_same_rows
 from tests.conftest import data_dir, duck
@@ -58,4 +57,3 @@ def test_stream_rental_sessions_restart(spark, tmp_path):
     got = staged_run(tmp_path, root, "rental", lambda src: streams.rental_sessions(
         spark, src, out, max_files_per_trigger=1))
     assert_same_rows(got.collect(), duck(root, RENTAL_SESSIONS_SQL))
-    assert StoreTables is not None
