@@ -14,7 +14,7 @@ from pyspark.sql import types as T
 
 from marquee.functions import is_simple_email, last_domain, title_key
 from marquee.plans import derived
-from marquee.plans.revenue import distinct_payments
+from marquee.plans.revenue import distinct_payments, payments_by_rental
 from marquee.plans.rentals import micros_between
 
 _MICROS_PER_HOUR = 3_600_000_000
@@ -32,8 +32,14 @@ DEDUP_PAYMENTS_SQL = "SELECT DISTINCT * FROM payment"
 
 
 def duplicate_payment_rows(payment: DataFrame) -> DataFrame:
-    """Payment ids delivered two or more times: copies, and whether all copies agree."""
-    versions = payment.groupBy(*payment.columns).agg(F.count(F.lit(1)).alias("_n"))
+    """Payment ids delivered two or more times: copies, and whether all copies agree.
+
+    Rows are hash-partitioned on ``payment_id`` once; both aggregates (per
+    distinct row, then per id) run on that partitioning without another
+    shuffle.
+    """
+    versions = (payment.repartition("payment_id")
+                .groupBy(*payment.columns).agg(F.count(F.lit(1)).alias("_n")))
     return (versions.groupBy("payment_id")
                     .agg(F.sum("_n").cast("long").alias("copies"),
                          (F.count(F.lit(1)) == 1).alias("identical"))
@@ -48,13 +54,17 @@ FROM payment GROUP BY payment_id HAVING count(*) >= 2
 
 
 def orphan_payments(payment: DataFrame, rental: DataFrame) -> DataFrame:
-    """Payments without a rental id, or whose rental id names no rental."""
-    pays = distinct_payments(payment).select("payment_id", "customer_id", "rental_id", "amount")
-    missing = pays.where(F.col("rental_id").isNull()).withColumn("reason", F.lit("no_rental_id"))
-    unknown = (pays.where(F.col("rental_id").isNotNull())
+    """Payments without a rental id, or whose rental id names no rental.
+
+    Payments with a rental id are partitioned on it once; their dedup and the
+    anti-join to rentals reuse that partitioning.
+    """
+    cols = ["payment_id", "customer_id", "rental_id", "amount"]
+    missing = (payment.where(F.col("rental_id").isNull()).dropDuplicates(["payment_id"])
+               .select(*cols, F.lit("no_rental_id").alias("reason")))
+    unknown = (payments_by_rental(payment)
                .join(rental.select("rental_id"), "rental_id", "left_anti")
-               .select("payment_id", "customer_id", "rental_id", "amount")
-               .withColumn("reason", F.lit("unknown_rental")))
+               .select(*cols, F.lit("unknown_rental").alias("reason")))
     return missing.unionByName(unknown)
 
 
@@ -189,8 +199,9 @@ FROM film GROUP BY 1 HAVING count(*) >= 2
 def late_recorded_payments(payment: DataFrame) -> DataFrame:
     """Payments recorded more than 24 hours after they were taken, with the delay."""
     delay = micros_between("payment_date", "last_update")
-    return (distinct_payments(payment)
-            .where(delay > 24 * _MICROS_PER_HOUR)
+    # Copies are identical rows, so filtering before the dedup keeps the same
+    # payments and shuffles only the late ones.
+    return (distinct_payments(payment.where(delay > 24 * _MICROS_PER_HOUR))
             .select("payment_id", "payment_date", "last_update",
                     (delay / _MICROS_PER_HOUR).cast("double").alias("delay_hours")))
 

@@ -1,12 +1,10 @@
-"""Session-level helpers: the shared work folder and small-side checks."""
+"""Session-level helpers: the shared work folder."""
 
 from __future__ import annotations
 
 import tempfile
-import uuid
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
@@ -36,21 +34,3 @@ def shared_dir(spark: SparkSession) -> str:
 def work_path(spark: SparkSession, *parts: str) -> str:
     """A path below the shared folder, e.g. ``work_path(spark, "snapshots", "x")``."""
     return "/".join([shared_dir(spark), "marquee", *parts])
-
-
-def unique_work_path(spark: SparkSession, *parts: str) -> str:
-    """A fresh, never reused path below the shared folder."""
-    return work_path(spark, *parts, uuid.uuid4().hex)
-
-
-
-def broadcast_if_small(df: DataFrame, max_rows: int) -> DataFrame:
-    """Hint a broadcast only after counting that ``df`` has at most ``max_rows`` rows.
-
-    The check runs a bounded job (it stops reading after ``max_rows + 1``
-    rows). Bigger inputs are returned unhinted, so the planner and adaptive
-    execution pick the join from the actual sizes.
-    """
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df

@@ -51,24 +51,27 @@ def _replace_table(path: str):
     return sink
 
 
-def _rental_categories(tables: StoreTables) -> DataFrame:
-    """Static path from a rental to each category name (one row per link row)."""
+def _to_categories(facts: DataFrame, tables: StoreTables) -> DataFrame:
+    """Join rows carrying ``rental_id`` to each category name of the rented film.
+
+    The rows are joined step by step (rental, copy, link, category), so each
+    micro-batch is matched against the static tables instead of re-joining
+    whole static tables per batch. One row per link row.
+    """
     links = (tables.film_category.select("film_id", "category_id")
              .join(tables.category.select("category_id", F.col("name").alias("category")),
                    "category_id", "inner")
              .select("film_id", "category"))
-    return (tables.rental.select("rental_id", "inventory_id")
-            .join(tables.inventory.select("inventory_id", "film_id"), "inventory_id", "inner")
-            .join(links, "film_id", "inner")
-            .select("rental_id", "category"))
+    return (facts.join(tables.rental.select("rental_id", "inventory_id"), "rental_id", "inner")
+                 .join(tables.inventory.select("inventory_id", "film_id"), "inventory_id", "inner")
+                 .join(links, "film_id", "inner"))
 
 
 def category_revenue(spark: SparkSession, source: str, tables: StoreTables, out_dir: str,
                      max_files_per_trigger: int | None = None) -> DataFrame:
     """Running revenue per category name; the totals table is replaced after each batch."""
     pays = deduplicated_payments(spark, source, max_files_per_trigger=max_files_per_trigger)
-    totals = (pays.select("rental_id", "amount")
-              .join(_rental_categories(tables), "rental_id", "inner")
+    totals = (_to_categories(pays.select("rental_id", "amount"), tables)
               .groupBy("category").agg(F.sum("amount").cast(MONEY).alias("revenue")))
     writer = totals.writeStream.outputMode("complete").foreachBatch(
         _replace_table(f"{out_dir}/table"))
@@ -174,9 +177,6 @@ def store_daily_revenue(spark: SparkSession, source: str, tables: StoreTables, o
     still open are returned as well. A replayed batch rebuilds the same
     versions from the previous one, so replays change nothing.
     """
-    stores = (tables.rental.select("rental_id", "inventory_id")
-              .join(tables.inventory.select("inventory_id", "store_id"), "inventory_id", "inner")
-              .select("rental_id", "store_id"))
 
     def version(kind: str, batch_id: int) -> str:
         return f"{out_dir}/{kind}/v={batch_id}"
@@ -192,7 +192,8 @@ def store_daily_revenue(spark: SparkSession, source: str, tables: StoreTables, o
                               F.to_date("payment_date").alias("day"))
                  .dropDuplicates(["payment_id"])
                  .join(ids.select("payment_id"), "payment_id", "left_anti")
-                 .join(stores, "rental_id", "inner"))
+                 .join(tables.rental.select("rental_id", "inventory_id"), "rental_id", "inner")
+                 .join(tables.inventory.select("inventory_id", "store_id"), "inventory_id", "inner"))
         if newest is not None:
             # Days finalized by earlier batches take no more rows (only copies arrive so late).
             fresh = fresh.where(F.col("day") >= F.lit(_cutoff(newest, lateness_days)))
