@@ -1,10 +1,10 @@
 """Reusable DataFrame operators; they know column names, not films."""
 
-from marquee.operators.ranking import rank_desc, top_k, top_k_per_group
+from marquee.operators.ranking import first_k_per_group, rank_desc, top_k, top_k_per_group
 from marquee.operators.selection import above_mean, dedup_rows, union_distinct
 from marquee.operators.numbering import number_rows
 
 __all__ = [
-    "rank_desc", "top_k", "top_k_per_group", "above_mean", "dedup_rows",
+    "first_k_per_group", "rank_desc", "top_k", "top_k_per_group", "above_mean", "dedup_rows",
     "union_distinct", "number_rows",
 ]

@@ -46,6 +46,19 @@ def top_k_per_group(df: DataFrame, by: Sequence[str], value: str, k: int,
               .withColumn(name, F.col(name).cast("long")))
 
 
+def first_k_per_group(df: DataFrame, by: Sequence[str], order: Sequence[Column], k: int,
+                      name: str = "rank") -> DataFrame:
+    """The first ``k`` rows of each ``by`` group in a total ``order``, numbered 1..k.
+
+    Planned with a partial ``WindowGroupLimit`` before the shuffle, like
+    ``top_k_per_group``; ``order`` should break every tie.
+    """
+    w = Window.partitionBy(*by).orderBy(*order)
+    return (df.withColumn(name, F.row_number().over(w))
+              .where(F.col(name) <= k)
+              .withColumn(name, F.col(name).cast("long")))
+
+
 def top_k(df: DataFrame, order: Sequence[Column], k: int) -> DataFrame:
     """First ``k`` rows of a total order; planned as a bounded top-k, not a full sort."""
     return df.orderBy(*order).limit(k)
