@@ -15,14 +15,13 @@ def above_mean(df: DataFrame, value: str, over: DataFrame | None = None) -> Data
     The test is ``value * count > sum``, which is the exact comparison with the
     mean: Spark's decimal average rounds to a few extra places, which can flip
     a comparison when the mean is within rounding of a value. ``count`` and
-    ``sum`` are uncorrelated scalar subqueries, so they run once as one global
-    aggregate (partial sums per task, one small final merge).
+    ``sum`` come from one uncorrelated scalar subquery: a global aggregate
+    with partial sums per task. Spark reuses the subquery for both fields and
+    the shuffle it shares with the main query, so the input is read once.
     """
     src = df if over is None else over
-    stats = src.agg(F.count(value).alias("n"), F.sum(value).alias("s"))
-    n = stats.select("n").scalar()
-    s = stats.select("s").scalar()
-    return df.where(F.col(value) * n > s)
+    stats = src.agg(F.struct(F.count(value).alias("n"), F.sum(value).alias("s"))).scalar()
+    return df.where(F.col(value) * stats["n"] > stats["s"])
 
 
 def union_distinct(*frames: DataFrame) -> DataFrame:
