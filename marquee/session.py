@@ -14,21 +14,23 @@ def shared_dir(spark: SparkSession) -> str:
 
     Durable snapshots, session tables and stream progress live below it, so
     they survive the loss of any executor. On a cluster the setting must be
-    present. Only a local-mode session without the setting gets a fresh
-    private folder, which is what tests use.
+    present (or a checkpoint folder set on the context). Only a local-mode
+    session without either gets a fresh private folder, as tests do.
     """
     sc = spark.sparkContext
-    path = sc.getConf().get(CHECKPOINT_CONF, None) or spark.conf.get(CHECKPOINT_CONF, None)
-    if not path:
-        if not sc.master.startswith("local"):
-            raise RuntimeError(
-                f"{CHECKPOINT_CONF} is not set; point it at a folder every executor can reach"
-            )
-        path = tempfile.mkdtemp(prefix="marquee-")
-        spark.conf.set(CHECKPOINT_CONF, path)
-    if sc.getCheckpointDir() is None:
-        sc.setCheckpointDir(path)
-    return path.rstrip("/")
+    path = sc.getConf().get(CHECKPOINT_CONF, None)
+    if path:
+        if sc.getCheckpointDir() is None:
+            sc.setCheckpointDir(path)
+        return path.rstrip("/")
+    existing = sc.getCheckpointDir()
+    if existing:
+        return existing.rstrip("/")
+    if not sc.master.startswith("local"):
+        raise RuntimeError(
+            f"{CHECKPOINT_CONF} is not set; point it at a folder every executor can reach")
+    sc.setCheckpointDir(tempfile.mkdtemp(prefix="marquee-"))
+    return sc.getCheckpointDir().rstrip("/")
 
 
 def work_path(spark: SparkSession, *parts: str) -> str:

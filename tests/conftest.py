@@ -24,9 +24,7 @@ def spark():
                .config("spark.ui.enabled", "false"))
     session = builder.getOrCreate()
     if not session.sparkContext.getConf().get("spark.checkpoint.dir", None):
-        path = tempfile.mkdtemp(prefix="marquee-test-")
-        session.conf.set("spark.checkpoint.dir", path)
-        session.sparkContext.setCheckpointDir(path)
+        session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="marquee-test-"))
     session.sparkContext.setLogLevel("ERROR")
     yield session
 
