@@ -97,20 +97,22 @@ def pagerank(edges: DataFrame, src: str, dst: str, weight: str, damping: float =
     scores = nodes.withColumn("score", F.lit(1.0 / n)).checkpoint(eager=True)
 
     def step(current: DataFrame) -> DataFrame:
-        flow = (trans.join(current.withColumnRenamed("node", "src"), "src")
+        flow = (trans.join(current.select(F.col("node").alias("src"), "score"), "src")
                 .groupBy(F.col("dst").alias("node"))
                 .agg(F.sum(F.col("score") * F.col("_p")).alias("_in")))
-        return nodes.join(flow, "node", "left").select(
-            "node", (F.lit((1 - damping) / n) + F.lit(damping) * F.coalesce("_in", F.lit(0.0)))
-            .alias("score"))
+        nxt = F.lit((1 - damping) / n) + F.lit(damping) * F.coalesce("_in", F.lit(0.0))
+        # The previous score rides along, so the convergence check only scans
+        # the checkpoint.
+        return (current.select("node", F.col("score").alias("_old"))
+                .join(flow, "node", "left")
+                .select("node", nxt.alias("score"), F.abs(nxt - F.col("_old")).alias("_moved")))
 
     for _ in range(max_rounds):
-        new = step(scores).checkpoint(eager=True)
-        delta = (new.alias("n").join(scores.alias("o"), "node")
-                 .agg(F.max(F.abs(F.col("n.score") - F.col("o.score")))).first()[0])
-        scores = new
+        scores = step(scores).checkpoint(eager=True)
+        delta = scores.agg(F.max("_moved")).first()[0]
         if delta is not None and delta <= tol:
             break
     else:
         raise RuntimeError(f"pagerank did not converge in {max_rounds} rounds")
+    scores = scores.select("node", "score")
     return scores
