@@ -40,3 +40,15 @@ def dedup_rows(df: DataFrame, key: Sequence[str] | None = None) -> DataFrame:
     The shuffle is on the id, which has no hot values.
     """
     return df.dropDuplicates(list(key)) if key else df.distinct()
+
+
+def sample_by_key(df: DataFrame, key: str, fraction: float, seed: int = 42) -> DataFrame:
+    """Keep each ``key`` value with probability ``fraction``, decided by a seeded hash.
+
+    All rows of one key are kept or dropped together (repeated deliveries stay
+    consistent), and the choice does not depend on row order or partitioning,
+    so a recomputed task after an executor loss keeps exactly the same rows.
+    The filter runs in the scan tasks, before any shuffle.
+    """
+    bucket = F.pmod(F.xxhash64(F.col(key), F.lit(seed)), F.lit(1 << 30))
+    return df.where(bucket < F.lit(int(fraction * (1 << 30))))

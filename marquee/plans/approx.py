@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from marquee.operators.selection import sample_by_key
 from marquee.operators.sketches import distinct_estimate, heavy_hitters
 from marquee.plans import paths
 from marquee.plans.revenue import MONEY, distinct_payments, paid_rentals
@@ -68,10 +69,11 @@ def sampled_category_revenue(payment: DataFrame, rental: DataFrame, inventory: D
                              fraction: float = SAMPLE_FRACTION, seed: int = 42) -> DataFrame:
     """Revenue per category name estimated from a random sample of distinct payments.
 
-    Each payment is kept with probability ``fraction`` (a Bernoulli sample,
-    decided per row in the scan tasks), and sums are scaled by ``1/fraction``.
+    Each payment id is kept with probability ``fraction`` by a seeded hash in
+    the scan tasks, so only the sample is deduplicated and joined, and sums
+    are scaled by ``1/fraction``.
     """
-    sample = distinct_payments(payment).sample(fraction=fraction, seed=seed)
+    sample = distinct_payments(sample_by_key(payment, "payment_id", fraction, seed))
     per_copy = paths.per_copy(paths.payments_to_rentals(sample, rental),
                               [F.sum("amount").alias("amount"), F.count(F.lit(1)).alias("n")])
     per_film = (paths.copies_to_films(per_copy, inventory).groupBy("film_id")

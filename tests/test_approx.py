@@ -115,3 +115,13 @@ def test_sampled_category_revenue(spark, sf001):
     a = jobs.sampled_category_revenue(spark, sf001).collect()
     b = jobs.sampled_category_revenue(spark, sf001).collect()
     assert sorted(a) == sorted(b)
+
+
+def test_sample_by_key_is_consistent(spark):
+    from marquee.operators.selection import sample_by_key
+    df = spark.range(200_000).selectExpr("id % 50000 AS k")
+    kept = sample_by_key(df, "k", 0.01).groupBy("k").count().collect()
+    assert all(r["count"] == 4 for r in kept)
+    assert 350 <= len(kept) <= 650
+    again = sample_by_key(df.repartition(7), "k", 0.01).select("k").distinct().collect()
+    assert sorted(r.k for r in again) == sorted(r.k for r in kept)
