@@ -186,8 +186,10 @@ def category_revenue_share(payment: DataFrame, rental: DataFrame, inventory: Dat
             .groupBy("category")
             .agg(F.coalesce(F.sum("revenue"), F.lit(0)).cast(MONEY).alias("revenue")))
     total = cats.agg(F.sum("revenue")).scalar()
+    # With no revenue at all the shares are undefined (NULL), not an error.
     return cats.select("category", "revenue",
-                       (F.col("revenue").cast("double") / total.cast("double")).alias("share"))
+                       F.try_divide(F.col("revenue").cast("double"), total.cast("double"))
+                       .alias("share"))
 
 
 CATEGORY_REVENUE_SHARE_SQL = """
