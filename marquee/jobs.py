@@ -9,7 +9,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from marquee.plans import approx, corental, customers, export, models, quality, rentals, revenue, sql, workbooks
+from marquee.plans import (approx, corental, customers, export, models, quality, rentals, revenue,
+                           sql, workbooks)
 from marquee.plans import exercises as ex
 from marquee.session import work_path
 from marquee.streaming import common, merge
@@ -216,6 +217,10 @@ def rental_duration_by_category(spark: SparkSession, root: str) -> DataFrame:
     return rentals.rental_duration_by_category(t.rental, t.inventory, t.film_category, t.category)
 
 
+def rental_sessions(spark: SparkSession, root: str) -> DataFrame:
+    return rentals.rental_sessions(_t(spark, root).rental)
+
+
 # ------------------------------------------------------------ data quality
 
 def dedup_payments(spark: SparkSession, root: str) -> DataFrame:
@@ -262,6 +267,14 @@ def late_recorded_payments(spark: SparkSession, root: str) -> DataFrame:
     return quality.late_recorded_payments(_t(spark, root).payment)
 
 
+def email_domain_counts(spark: SparkSession, root: str) -> DataFrame:
+    return quality.email_domain_counts(_t(spark, root).rental_customer)
+
+
+def payment_amount_histogram(spark: SparkSession, root: str) -> DataFrame:
+    return quality.payment_amount_histogram(_t(spark, root).payment)
+
+
 def column_null_profile(spark: SparkSession, root: str) -> DataFrame:
     return quality.column_null_profile(_t(spark, root), TABLES)
 
@@ -278,6 +291,11 @@ def export_report_datasets(spark: SparkSession, root: str) -> DataFrame:
                                  work_path(spark))
 
 
+def export_sharded_workbooks(spark: SparkSession, root: str) -> DataFrame:
+    return workbooks.export_workbooks(spark, _t(spark, root), work_path(spark, "workbooks"),
+                                      work_path(spark))
+
+
 def column_width_profile(spark: SparkSession, root: str) -> DataFrame:
     return export.film_column_widths(_t(spark, root).film)
 
@@ -325,16 +343,16 @@ def stream_store_daily_revenue(spark: SparkSession, root: str) -> DataFrame:
                                        common.stream_dir(spark, "store_daily_revenue", src))
 
 
+def stream_rental_sessions(spark: SparkSession, root: str) -> DataFrame:
+    src = common.extract_source(root, "rental")
+    return streams.rental_sessions(spark, src, common.stream_dir(spark, "rental_sessions", src))
+
+
 def incremental_film_revenue_merge(spark: SparkSession, root: str) -> DataFrame:
     base = common.stream_dir(spark, "film_revenue_merge", root)
     return merge.merge_daily_payments(spark, _t(spark, root), base)
 
 
-def export_sharded_workbooks(spark: SparkSession, root: str) -> DataFrame:
-    return workbooks.export_workbooks(spark, _t(spark, root), work_path(spark, "workbooks"),
-                                      work_path(spark))
-
-
 # ------------------------------------------------------------ approximate and sampled
 
 def approx_distinct_renters_per_film(spark: SparkSession, root: str) -> DataFrame:
@@ -385,15 +403,6 @@ def frequent_category_sets(spark: SparkSession, root: str) -> DataFrame:
     return corental.frequent_category_sets(t.rental, t.inventory, t.film_category, t.category)
 
 
-def rental_sessions(spark: SparkSession, root: str) -> DataFrame:
-    return rentals.rental_sessions(_t(spark, root).rental)
-
-
-def stream_rental_sessions(spark: SparkSession, root: str) -> DataFrame:
-    src = common.extract_source(root, "rental")
-    return streams.rental_sessions(spark, src, common.stream_dir(spark, "rental_sessions", src))
-
-
 # ------------------------------------------------------------ models
 
 def churn_classifier(spark: SparkSession, root: str) -> DataFrame:
@@ -416,11 +425,3 @@ def film_recommendations(spark: SparkSession, root: str) -> DataFrame:
 def rental_demand_forecast(spark: SparkSession, root: str) -> DataFrame:
     t = _t(spark, root)
     return models.rental_demand_forecast(t.rental, t.inventory, t.film_category, t.category)
-
-
-def email_domain_counts(spark: SparkSession, root: str) -> DataFrame:
-    return quality.email_domain_counts(_t(spark, root).rental_customer)
-
-
-def payment_amount_histogram(spark: SparkSession, root: str) -> DataFrame:
-    return quality.payment_amount_histogram(_t(spark, root).payment)
