@@ -5,13 +5,17 @@ label (replacing earlier output; an empty result still gets its folder and
 schema), and records one audit row per report: label, rows written, seconds
 for computing and writing, and SUCCESS or FAILED. A failing report is
 recorded with 0 rows and 0.0 seconds and the others still run. Row counts
-are read back from the written datasets, so no rows reach the driver.
+are read back from the written datasets, so no rows reach the driver. Each
+run also appends its audit rows, with a run id and start time, to an audit
+history next to the results.
 """
 
 from __future__ import annotations
 
+import datetime
 import logging
 import time
+import uuid
 from collections.abc import Callable
 from dataclasses import dataclass
 
@@ -120,6 +124,10 @@ def run_reports(spark: SparkSession, tables: StoreTables, out_dir: str, work_dir
             audit.append((report.label, 0, 0.0, "FAILED"))
     table = spark.createDataFrame(audit, AUDIT_SCHEMA)
     table.coalesce(1).write.mode("overwrite").parquet(f"{out_dir}/_audit")
+    started = datetime.datetime.now()
+    (table.withColumn("run_id", F.lit(uuid.uuid4().hex))
+          .withColumn("run_at", F.lit(started.isoformat(sep=" ")).cast("timestamp_ntz"))
+          .coalesce(1).write.mode("append").parquet(f"{out_dir}/_audit_history"))
     succeeded = sum(1 for a in audit if a[3] == "SUCCESS")
     log.info("Done | %d succeeded / %d failed | Total: %d reports",
              succeeded, len(audit) - succeeded, len(audit))
@@ -127,10 +135,12 @@ def run_reports(spark: SparkSession, tables: StoreTables, out_dir: str, work_dir
 
 
 def audit_totals(audit: DataFrame) -> DataFrame:
-    """Succeeded, failed and all entries of an audit table."""
-    return audit.agg(F.count_if(F.col("status") == "SUCCESS").alias("succeeded"),
-                     F.count_if(F.col("status") == "FAILED").alias("failed"),
-                     F.count(F.lit(1)).alias("total"))
+    """Succeeded, failed and all entries of an audit table; per run for the
+    audit history (``<out_dir>/_audit_history``), which has ``run_id``."""
+    keys = [c for c in ("run_id", "run_at") if c in audit.columns]
+    return audit.groupBy(*keys).agg(F.count_if(F.col("status") == "SUCCESS").alias("succeeded"),
+                                    F.count_if(F.col("status") == "FAILED").alias("failed"),
+                                    F.count(F.lit(1)).alias("total"))
 
 
 MANIFEST_SCHEMA = T.StructType([

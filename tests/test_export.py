@@ -34,6 +34,9 @@ def test_run_reports_audit(spark, sf0001, tmp_path):
         assert back.columns == report.build(spark, tables, _work(tmp_path)).columns
     totals = export.audit_totals(spark.read.parquet(f"{out}/_audit")).first()
     assert (totals.succeeded, totals.failed, totals.total) == (14, 0, 14)
+    export.run_reports(spark, tables, out, _work(tmp_path))
+    runs = export.audit_totals(spark.read.parquet(f"{out}/_audit_history")).collect()
+    assert len(runs) == 2 and all((r.succeeded, r.total) == (14, 14) for r in runs)
 
 
 def test_failing_report_is_isolated(spark, sf0001, tmp_path):
