@@ -216,7 +216,9 @@ FROM payment WHERE date_diff('microsecond', payment_date, last_update) > 8640000
 def column_null_profile(tables, names) -> DataFrame:
     """Rows, nulls and distinct non-null values for every column of every table.
 
-    One aggregate per table computes every column's counts together.
+    One aggregate per table computes every column's counts in one read. Spark
+    plans the distinct counts by tagging each value with its column and
+    de-duplicating (column, value) pairs in the scan tasks before the shuffle.
     """
     parts = []
     for name in names:
