@@ -93,6 +93,23 @@ class StoreTables:
             self._frames[name] = read_table(self.spark, self.root, name)
         return self._frames[name]
 
+    @classmethod
+    def from_catalog(cls, spark: SparkSession, database: str | None = None) -> "StoreTables":
+        """Tables read from the session catalog (``database.table`` or plain names).
+
+        Columns are checked against the declared schema; a missing column or a
+        different type fails here, before any job runs.
+        """
+        frames = {}
+        for name, schema in SCHEMAS.items():
+            df = spark.table(f"{database}.{name}" if database else name)
+            have = {f.name: f.dataType for f in df.schema.fields}
+            for field in schema.fields:
+                if have.get(field.name) != field.dataType:
+                    raise ValueError(f"{name}.{field.name}: expected {field.dataType.simpleString()}")
+            frames[name] = df.select(*schema.fieldNames())
+        return cls(spark, None, frames)
+
     def table(self, name: str) -> DataFrame:
         return getattr(self, name)
 

@@ -38,3 +38,16 @@ def test_session_table_is_a_snapshot(spark):
     assert spark.table("lifecycle_session").count() == 3
     derived.session_table(spark.table("session_base"), "lifecycle_session")
     assert spark.table("lifecycle_session").count() == 5
+
+
+def test_tables_from_catalog(spark, sf001):
+    from marquee.plans import exercises as ex
+    from marquee.sources import TABLES, StoreTables
+
+    files = StoreTables(spark, sf001)
+    for name in TABLES:
+        files.table(name).createOrReplaceTempView(f"catalog_{name}")
+        spark.table(f"catalog_{name}").createOrReplaceTempView(name)
+    tables = StoreTables.from_catalog(spark)
+    got = ex.count_by_rating(tables.film).collect()
+    assert sorted(got, key=str) == sorted(ex.count_by_rating(files.film).collect(), key=str)
