@@ -194,6 +194,7 @@ FILM_SHEET_COLUMNS = ("film_id", "title", "description", "release_year", "rental
 
 
 def film_column_widths(film: DataFrame) -> DataFrame:
+    """Sheet widths of the film columns shown in film sheets."""
     return column_widths(film.select(*FILM_SHEET_COLUMNS))
 
 
