@@ -16,6 +16,7 @@ from marquee.functions import is_simple_email, last_domain, title_key
 from marquee.plans import derived
 from marquee.plans.revenue import distinct_payments, payments_by_rental
 from marquee.plans.rentals import micros_between
+from marquee.sources.store import SCHEMAS
 
 _MICROS_PER_HOUR = 3_600_000_000
 
@@ -238,6 +239,12 @@ def column_null_profile(tables, names) -> DataFrame:
     return reduce(DataFrame.unionByName, parts)
 
 
+COLUMN_NULL_PROFILE_SQL = " UNION ALL ".join(
+    f"SELECT '{t}' AS table_name, '{c}' AS column_name, count(*) AS rows, "
+    f"count(*) - count({c}) AS nulls, count(DISTINCT {c}) AS distinct_values FROM {t}"
+    for t, schema in SCHEMAS.items() for c in schema.fieldNames())
+
+
 def email_domain_counts(customer: DataFrame) -> DataFrame:
     """Members per email domain (after the last '@', trimmed, lower-cased; NULL without '@')."""
     return customer.groupBy(last_domain("email").alias("domain")).agg(

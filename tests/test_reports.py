@@ -42,6 +42,7 @@ ORACLES = {
     "bad_return_dates": quality.BAD_RETURN_DATES_SQL,
     "namesake_titles": quality.NAMESAKE_TITLES_SQL,
     "late_recorded_payments": quality.LATE_RECORDED_PAYMENTS_SQL,
+    "column_null_profile": quality.COLUMN_NULL_PROFILE_SQL,
     "email_domain_counts": quality.EMAIL_DOMAIN_COUNTS_SQL,
     "payment_amount_histogram": quality.PAYMENT_AMOUNT_HISTOGRAM_SQL,
 }
