@@ -53,25 +53,56 @@ def split_rejects(df: DataFrame) -> tuple[DataFrame, DataFrame]:
     return kept, null_key.unionByName(repeats)
 
 
+# Join key each clean table is bucketed on when written to a catalog: facts on
+# the keys they are joined on, so payments meet rentals without a shuffle.
+BUCKET_KEYS = {
+    "payment": "rental_id", "rental": "rental_id", "inventory": "inventory_id",
+    "film": "film_id", "film_category": "film_id", "rental_customer": "customer_id",
+}
+
+
 def _write(df: DataFrame, path: str) -> int:
     """Write ``df`` to ``path`` and return the stored row count (from the file footers)."""
     df.write.mode("overwrite").parquet(path)
     return df.sparkSession.read.parquet(path).count()
 
 
+def _save_table(df: DataFrame, name: str, database: str, path: str,
+                buckets: int | None) -> int:
+    """Save ``df`` as catalog table ``database.name`` at ``path``, bucketed when asked."""
+    writer = df.write.mode("overwrite").format("parquet").option("path", path)
+    key = BUCKET_KEYS.get(name)
+    if buckets and key:
+        writer = writer.bucketBy(buckets, key).sortBy(key)
+    writer.saveAsTable(f"{database}.{name}")
+    return df.sparkSession.table(f"{database}.{name}").count()
+
+
 def ingest_store_tables(spark: SparkSession, root: str, out_dir: str,
-                        names: tuple[str, ...] = TABLES) -> DataFrame:
+                        names: tuple[str, ...] = TABLES, database: str | None = None,
+                        buckets: int | None = None) -> DataFrame:
     """Load, check and clean every extract; write ``clean/`` and ``quarantine/``.
 
     Returns one row per table: rows read, written and rejected. Reruns on the
-    same extracts overwrite with the same tables.
+    same extracts overwrite with the same tables. With ``database``, the clean
+    tables are also registered in that catalog database (read them with
+    ``StoreTables.from_catalog``); with ``buckets`` as well, the large tables
+    are bucketed on their join keys (``BUCKET_KEYS``), so later joins on those
+    keys need no shuffle. Use the session's ``spark.sql.shuffle.partitions``
+    as the bucket count: Spark then also drops the repartitioning the payment
+    path asks for, since the buckets already provide it.
     """
+    if database:
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}` LOCATION '{out_dir}/catalog'")
     counts = []
     for name in names:
         path = table_path(root, name)
         check_schema(spark, path, SCHEMAS[name])
         kept, rejected = split_rejects(spark.read.schema(SCHEMAS[name]).parquet(path))
-        written = _write(kept, f"{out_dir}/clean/{name}")
+        if database:
+            written = _save_table(kept, name, database, f"{out_dir}/clean/{name}", buckets)
+        else:
+            written = _write(kept, f"{out_dir}/clean/{name}")
         dropped = _write(rejected, f"{out_dir}/quarantine/{name}")
         counts.append((name, written + dropped, written, dropped))
     return spark.createDataFrame(counts, COUNTS_SCHEMA)

@@ -166,3 +166,19 @@ def test_column_null_profile(spark, odd):
             rows, nulls, distinct = duck(odd, q)[0]
             r = got[(name, c)]
             assert (r.rows, r.nulls, r.distinct_values) == (rows, nulls, distinct), (name, c)
+
+
+def test_bucketed_ingest_joins_without_shuffle(spark, sf001, tmp_path):
+    from marquee.plans import revenue
+    out = str(tmp_path / "ingest")
+    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    ingest_store_tables(spark, sf001, out, database="store_clean", buckets=buckets)
+    tables = StoreTables.from_catalog(spark, "store_clean")
+    df = revenue.film_revenue(tables.payment, tables.rental, tables.inventory, tables.film)
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = df._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert "hashpartitioning(rental_id" not in plan
+    assert_same_rows(df.collect(), duck(sf001, revenue.FILM_REVENUE_SQL))
