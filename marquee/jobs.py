@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from marquee.plans import (approx, corental, customers, export, models, quality, rentals, revenue,
                            sql, workbooks)
 from marquee.plans import exercises as ex
-from marquee.session import work_path
+from marquee.session import job_dir, work_path
 from marquee.streaming import common, merge
 from marquee.streaming import jobs as streams
 from marquee.sources import TABLES, StoreTables, ingest
@@ -416,7 +416,7 @@ def stream_rental_sessions(spark: SparkSession, root: str) -> DataFrame:
 
 def incremental_film_revenue_merge(spark: SparkSession, root: str) -> DataFrame:
     """Merge every pending daily payment batch into the per-film revenue table; return it."""
-    base = common.stream_dir(spark, "film_revenue_merge", root)
+    base = job_dir(spark, "film_revenue_merge", root)
     return merge.merge_daily_payments(spark, _t(spark, root), base)
 
 
@@ -486,7 +486,7 @@ def churn_classifier(spark: SparkSession, root: str) -> DataFrame:
     """Chance that each member is still active; the model and its held-out AUC are saved."""
     t = _t(spark, root)
     return models.churn_classifier(spark, t.rental_customer, t.rental, t.payment,
-                                   common.stream_dir(spark, "churn_model", root))
+                                   job_dir(spark, "churn_model", root))
 
 
 def customer_segments(spark: SparkSession, root: str) -> DataFrame:

@@ -16,7 +16,7 @@ from marquee.functions import is_simple_email, last_domain, title_key
 from marquee.plans import derived
 from marquee.plans.revenue import distinct_payments, payments_by_rental
 from marquee.plans.rentals import micros_between
-from marquee.sources.store import SCHEMAS
+from marquee.sources.store import SCHEMAS, StoreTables
 
 _MICROS_PER_HOUR = 3_600_000_000
 
@@ -90,7 +90,7 @@ REFERENCES = (
 )
 
 
-def dangling_references(tables) -> DataFrame:
+def dangling_references(tables: StoreTables) -> DataFrame:
     """Per reference column: rows with a non-null id and those naming no target row.
 
     ``tables`` maps table names to DataFrames (a ``StoreTables`` works).
@@ -214,7 +214,7 @@ FROM payment WHERE date_diff('microsecond', payment_date, last_update) > 8640000
 """
 
 
-def column_null_profile(tables, names) -> DataFrame:
+def column_null_profile(tables: StoreTables, names: tuple[str, ...]) -> DataFrame:
     """Rows, nulls and distinct non-null values for every column of every table.
 
     One aggregate per table computes every column's counts in one read. Spark

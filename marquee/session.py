@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import tempfile
 
 from pyspark.sql import SparkSession
@@ -36,3 +37,13 @@ def shared_dir(spark: SparkSession) -> str:
 def work_path(spark: SparkSession, *parts: str) -> str:
     """A path below the shared folder, e.g. ``work_path(spark, "snapshots", "x")``."""
     return "/".join([shared_dir(spark), "marquee", *parts])
+
+
+def job_dir(spark: SparkSession, job: str, key: str, layout: int = 1) -> str:
+    """Folder below the shared folder for one job's state on one input.
+
+    ``key`` names the input (for example its path); ``layout`` is bumped when
+    the job's saved state changes shape, so older state is never resumed.
+    """
+    digest = hashlib.sha1(f"{layout}:{key}".encode("utf-8")).hexdigest()[:16]
+    return work_path(spark, "jobs", job, digest)
