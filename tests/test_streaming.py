@@ -11,6 +11,7 @@ import pytest
 
 from marquee.plans import exercises as ex
 from marquee.plans import revenue
+from marquee.plans.rentals import RENTAL_SESSIONS_SQL
 from marquee.sources import StoreTables
 from marquee.streaming import jobs as streams
 from marquee.streaming import merge
@@ -114,3 +115,49 @@ def test_incremental_merge(spark, tmp_path, folder):
     assert_same_rows(got.collect(), want)
     again = merge.merge_daily_payments(spark, tables, base)
     assert_same_rows(again.collect(), want)
+
+
+def _forget_last_commit(checkpoint: str) -> None:
+    """Make the last batch look unfinished, as after a crash between its sink and its commit."""
+    commits = os.path.join(checkpoint, "commits")
+    last = max((f for f in os.listdir(commits) if f.isdigit()), key=int)
+    os.remove(os.path.join(commits, last))
+    checksum = os.path.join(commits, f".{last}.crc")
+    if os.path.exists(checksum):
+        os.remove(checksum)
+
+
+@pytest.mark.parametrize("job", ["store_daily_revenue", "rentals_per_category_hour",
+                                 "payment_dedup", "rental_sessions"])
+def test_replayed_batch_counts_once(spark, tmp_path, job):
+    root = data_dir("sf0.01")
+    out = str(tmp_path / "job")
+    tables = StoreTables(spark, root)
+    table = "rental" if job in ("rentals_per_category_hour", "rental_sessions") else "payment"
+    arrived, staging = tmp_path / "arrived", tmp_path / "staging"
+    arrived.mkdir()
+    staging.mkdir()
+    files = split_extract(root, table, str(staging))
+
+    def run():
+        src = str(arrived)
+        if job == "payment_dedup":
+            return streams.payment_dedup(spark, src, out, max_files_per_trigger=1)
+        if job == "rental_sessions":
+            return streams.rental_sessions(spark, src, out, max_files_per_trigger=1)
+        return getattr(streams, job)(spark, src, tables, out, max_files_per_trigger=1)
+
+    for f in files[:3]:
+        shutil.copy2(f, arrived)
+    run()
+    _forget_last_commit(f"{out}/checkpoint")
+    for f in files[3:]:
+        shutil.copy2(f, arrived)
+    got = run().collect()
+    want = {
+        "store_daily_revenue": revenue.STORE_DAILY_REVENUE_SQL,
+        "rentals_per_category_hour": streams.RENTALS_PER_CATEGORY_HOUR_SQL,
+        "payment_dedup": "SELECT DISTINCT * FROM payment",
+        "rental_sessions": RENTAL_SESSIONS_SQL,
+    }[job]
+    assert_same_rows(got, duck(root, want))
