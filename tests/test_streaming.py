@@ -161,3 +161,14 @@ def test_replayed_batch_counts_once(spark, tmp_path, job):
         "rental_sessions": RENTAL_SESSIONS_SQL,
     }[job]
     assert_same_rows(got, duck(root, want))
+
+
+def test_merge_resumes_after_unrecorded_version(spark, tmp_path):
+    root = data_dir("sf0.01")
+    tables = StoreTables(spark, root)
+    base = str(tmp_path / "merge")
+    merge.merge_daily_payments(spark, tables, base, days_per_job=500, max_jobs=1)
+    # A crash after writing the next version but before recording it: a stray version.
+    spark.createDataFrame([(1, "stray", 999, None)], merge._TARGET).write.parquet(f"{base}/target/v=2")
+    got = merge.merge_daily_payments(spark, tables, base, days_per_job=500)
+    assert_same_rows(got.collect(), duck(root, revenue.FILM_REVENUE_SQL))
