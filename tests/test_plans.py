@@ -56,3 +56,12 @@ EXERCISES = ["price_list", "titles_by_prefix_and_length", "count_by_rating", "la
 def test_reports_stay_in_the_jvm(spark, sf001, name):
     p = plan(getattr(jobs, name)(spark, sf001))
     assert "EvalPython" not in p and "PythonUDF" not in p
+
+
+def test_view_filter_reaches_the_category_scan(spark, sf001):
+    spark.conf.set("spark.sql.maxMetadataStringLength", "1000")
+    try:
+        p = plan(jobs.catalog_by_category(spark, sf001))
+    finally:
+        spark.conf.unset("spark.sql.maxMetadataStringLength")
+    assert "EqualTo(name,Comedy)" in p
