@@ -255,6 +255,12 @@ def rental_duration_by_category(spark: SparkSession, root: str) -> DataFrame:
     return rentals.rental_duration_by_category(t.rental, t.inventory, t.film_category, t.category)
 
 
+def store_inventory_turnover(spark: SparkSession, root: str) -> DataFrame:
+    """Per store and month: copies held, rentals of them and rentals per copy."""
+    t = _t(spark, root)
+    return rentals.store_inventory_turnover(t.inventory, t.rental)
+
+
 def rental_sessions(spark: SparkSession, root: str) -> DataFrame:
     """Each customer's visits: runs of rentals less than 30 minutes apart."""
     return rentals.rental_sessions(_t(spark, root).rental)

@@ -205,3 +205,29 @@ s AS (SELECT *, sum(CASE WHEN prev IS NULL OR rental_date - prev >= INTERVAL 30
 SELECT customer_id, min(rental_date) AS session_start, max(rental_date) AS session_end, count(*) AS rentals
 FROM s GROUP BY customer_id, sid
 """
+
+
+def store_inventory_turnover(inventory: DataFrame, rental: DataFrame) -> DataFrame:
+    """Per store and month of rental: copies the store holds, rentals of its copies,
+    and rentals per copy, to spot idle stock.
+
+    Rentals are counted per (copy, month) before the join to copies, so a
+    heavily rented copy is one partial row per task.
+    """
+    per_copy = paths.per_copy(rental.withColumn("month", F.trunc(F.to_date("rental_date"), "month")),
+                              [F.count(F.lit(1)).alias("n")], ["month"])
+    copies = inventory.groupBy("store_id").agg(F.count(F.lit(1)).alias("copies"))
+    rentals = (paths.copies_to_films(per_copy, inventory, ["store_id"])
+               .groupBy("store_id", "month").agg(F.sum("n").cast("long").alias("rentals")))
+    return (rentals.join(copies, "store_id", "inner")
+                   .select("store_id", "month", "copies", "rentals",
+                           (F.col("rentals") / F.col("copies")).cast("double").alias("rentals_per_copy")))
+
+
+STORE_INVENTORY_TURNOVER_SQL = """
+WITH c AS (SELECT store_id, count(*) AS copies FROM inventory GROUP BY 1),
+r AS (SELECT i.store_id, CAST(date_trunc('month', r.rental_date) AS DATE) AS month, count(*) AS rentals
+      FROM rental r JOIN inventory i ON r.inventory_id = i.inventory_id GROUP BY 1, 2)
+SELECT r.store_id, r.month, c.copies, r.rentals, CAST(r.rentals AS DOUBLE) / c.copies AS rentals_per_copy
+FROM r JOIN c ON r.store_id = c.store_id
+"""

@@ -32,6 +32,7 @@ ORACLES = {
     "outstanding_rentals": rentals.OUTSTANDING_RENTALS_SQL,
     "overdue_returns": rentals.OVERDUE_RETURNS_SQL,
     "rental_duration_by_category": rentals.RENTAL_DURATION_BY_CATEGORY_SQL,
+    "store_inventory_turnover": rentals.STORE_INVENTORY_TURNOVER_SQL,
     "dedup_payments": quality.DEDUP_PAYMENTS_SQL,
     "duplicate_payment_rows": quality.DUPLICATE_PAYMENT_ROWS_SQL,
     "orphan_payments": quality.ORPHAN_PAYMENTS_SQL,
