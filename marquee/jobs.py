@@ -261,6 +261,12 @@ def store_inventory_turnover(spark: SparkSession, root: str) -> DataFrame:
     return rentals.store_inventory_turnover(t.inventory, t.rental)
 
 
+def late_fee_reconciliation(spark: SparkSession, root: str) -> DataFrame:
+    """Per store and month: returned and overdue rentals, late fees taken, money on overdue rentals."""
+    t = _t(spark, root)
+    return rentals.late_fee_reconciliation(t.rental, t.inventory, t.film, t.payment)
+
+
 def rental_sessions(spark: SparkSession, root: str) -> DataFrame:
     """Each customer's visits: runs of rentals less than 30 minutes apart."""
     return rentals.rental_sessions(_t(spark, root).rental)

@@ -231,3 +231,47 @@ r AS (SELECT i.store_id, CAST(date_trunc('month', r.rental_date) AS DATE) AS mon
 SELECT r.store_id, r.month, c.copies, r.rentals, CAST(r.rentals AS DOUBLE) / c.copies AS rentals_per_copy
 FROM r JOIN c ON r.store_id = c.store_id
 """
+
+
+def late_fee_reconciliation(rental: DataFrame, inventory: DataFrame, film: DataFrame,
+                            payment: DataFrame) -> DataFrame:
+    """Per store of the copy and month of rental: returned rentals, overdue ones
+    (kept more whole days than the film allows), overdue ones paid in two or
+    more distinct payments (a late fee taken), and money paid on overdue rentals.
+
+    Payments are deduplicated and summed per rental on the rental-id
+    partitioning they are shuffled on once, then joined to the returns.
+    """
+    from marquee.plans.revenue import MONEY, payments_by_rental
+
+    kept = (rental.where(F.col("return_date").isNotNull())
+            .select("rental_id", "inventory_id",
+                    F.trunc(F.to_date("rental_date"), "month").alias("month"),
+                    F.floor(micros_between("rental_date", "return_date") / _MICROS_PER_DAY)
+                    .alias("days_kept"))
+            .join(inventory.select("inventory_id", "film_id", "store_id"), "inventory_id", "inner")
+            .join(film.select("film_id", "rental_duration"), "film_id", "inner")
+            .withColumn("overdue", F.col("days_kept") > F.col("rental_duration")))
+    paid = payments_by_rental(payment).groupBy("rental_id").agg(
+        F.count(F.lit(1)).alias("payments"), F.sum("amount").alias("paid"))
+    both = kept.join(paid, "rental_id", "left")
+    overdue = F.col("overdue")
+    return both.groupBy("store_id", "month").agg(
+        F.count(F.lit(1)).alias("returned"),
+        F.count_if(overdue).alias("overdue"),
+        F.count_if(overdue & (F.col("payments") >= 2)).alias("overdue_with_extra_payment"),
+        F.coalesce(F.sum(F.when(overdue, F.col("paid"))), F.lit(0)).cast(MONEY).alias("overdue_paid"))
+
+
+LATE_FEE_RECONCILIATION_SQL = """
+WITH k AS (SELECT r.rental_id, i.store_id, CAST(date_trunc('month', r.rental_date) AS DATE) AS month,
+                  floor(date_diff('microsecond', r.rental_date, r.return_date) / 86400000000) > f.rental_duration AS overdue
+           FROM rental r JOIN inventory i ON r.inventory_id = i.inventory_id JOIN film f ON f.film_id = i.film_id
+           WHERE r.return_date IS NOT NULL),
+p AS (SELECT rental_id, count(*) AS payments, sum(amount) AS paid FROM (SELECT DISTINCT * FROM payment)
+      WHERE rental_id IS NOT NULL GROUP BY 1)
+SELECT k.store_id, k.month, count(*) AS returned, count(*) FILTER (WHERE overdue) AS overdue,
+       count(*) FILTER (WHERE overdue AND p.payments >= 2) AS overdue_with_extra_payment,
+       CAST(coalesce(sum(p.paid) FILTER (WHERE overdue), 0) AS DECIMAL(18,2)) AS overdue_paid
+FROM k LEFT JOIN p ON k.rental_id = p.rental_id GROUP BY 1, 2
+"""

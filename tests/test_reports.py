@@ -33,6 +33,7 @@ ORACLES = {
     "overdue_returns": rentals.OVERDUE_RETURNS_SQL,
     "rental_duration_by_category": rentals.RENTAL_DURATION_BY_CATEGORY_SQL,
     "store_inventory_turnover": rentals.STORE_INVENTORY_TURNOVER_SQL,
+    "late_fee_reconciliation": rentals.LATE_FEE_RECONCILIATION_SQL,
     "dedup_payments": quality.DEDUP_PAYMENTS_SQL,
     "duplicate_payment_rows": quality.DUPLICATE_PAYMENT_ROWS_SQL,
     "orphan_payments": quality.ORPHAN_PAYMENTS_SQL,
