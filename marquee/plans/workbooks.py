@@ -183,14 +183,13 @@ def _layout(df: DataFrame) -> tuple[list[int], list[int]]:
     return widths, raw
 
 
-def numbered_in_order(df: DataFrame) -> DataFrame:
-    """Add ``_row`` (0-based) following ``df``'s own order, without a single-task window.
+def numbered_in_order(fixed: DataFrame) -> DataFrame:
+    """Add ``_row`` (0-based) following the order of a checkpointed ``fixed``.
 
-    The result is checkpointed so its partitions stay as sorted; rows are
-    numbered by their position in a partition plus the rows of all earlier
-    partitions.
+    A checkpoint keeps its partitions as they were sorted; rows are numbered
+    by their position in a partition plus the rows of all earlier
+    partitions, without a single-task window.
     """
-    fixed = df.checkpoint(eager=True)
     located = fixed.select("*", F.spark_partition_id().alias("_part"),
                            F.monotonically_increasing_id().alias("_mono"))
     counts = located.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"),
@@ -200,7 +199,7 @@ def numbered_in_order(df: DataFrame) -> DataFrame:
     offsets = counts.select("_part", "_first", F.coalesce(F.sum("_n").over(before), F.lit(0))
                             .alias("_offset"))
     return located.join(F.broadcast(offsets), "_part").select(
-        *[F.col(f"`{c}`") for c in df.columns],
+        *[F.col(f"`{c}`") for c in fixed.columns],
         (F.col("_offset") + F.col("_mono") - F.col("_first")).alias("_row"))
 
 
@@ -209,14 +208,16 @@ def export_report_workbooks(df: DataFrame, label: str, out_dir: str,
     """Write one report as workbook shards; return its manifest rows."""
     if not 0 < shard_rows <= SHEET_MAX_DATA_ROWS:
         raise ValueError(f"shard_rows must be in 1..{SHEET_MAX_DATA_ROWS}")
-    widths, longest = _layout(df)
+    # The report is computed once; the size scan and the numbering read the checkpoint.
+    fixed = df.checkpoint(eager=True)
+    widths, longest = _layout(fixed)
     for name, n in zip(df.columns, longest):
         if n > CELL_MAX_CHARS:
             raise CellTooLong(f"{label}: column {name} holds a value of {n} characters; "
                               f"a sheet cell holds at most {CELL_MAX_CHARS}")
     columns = list(df.columns)
     folder = f"{out_dir.rstrip('/')}/{label_folder(label)}"
-    numbered = numbered_in_order(df).withColumn(
+    numbered = numbered_in_order(fixed).withColumn(
         "_shard", F.floor(F.col("_row") / shard_rows).cast("int"))
     # Shard 0 always exists: an empty report still gets its header-only file.
     marker = df.sparkSession.range(1).select(
