@@ -34,7 +34,10 @@ def co_occurrence_pairs(df: DataFrame, group: str, item: str, min_groups: int,
                         F.col(item).alias("_a"))
     high = blocks.select(group, F.explode(F.sequence(F.lit(0), F.col("_b"))).alias("_lo"),
                          F.col("_b").alias("_hi"), F.col(item).alias("_c"))
-    pairs = (low.join(high, [group, "_lo", "_hi"], "inner")
+    # Block pairs multiply rows; spread the join over the configured shuffle
+    # partitions so adaptive execution does not merge it into a few tasks.
+    parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    pairs = (low.repartition(parts, group, "_lo", "_hi").join(high, [group, "_lo", "_hi"], "inner")
                 .where((F.col("_lo") < F.col("_hi")) | (F.col("_a") < F.col("_c")))
                 .select(F.least("_a", "_c").alias("item_a"), F.greatest("_a", "_c").alias("item_b")))
     return (pairs.groupBy("item_a", "item_b").agg(F.count(F.lit(1)).alias("groups"))
