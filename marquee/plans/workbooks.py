@@ -16,6 +16,7 @@ moved into place, so a retried task overwrites cleanly.
 
 from __future__ import annotations
 
+import decimal
 import io
 import re
 import uuid
@@ -72,6 +73,8 @@ def _cell(ref: str, value, style: int) -> str:
         return f'<c r="{ref}"{s} t="b"><v>{int(value)}</v></c>'
     if isinstance(value, (int, float)) and not isinstance(value, bool):
         return f'<c r="{ref}"{s}><v>{value!r}</v></c>'
+    if isinstance(value, decimal.Decimal):
+        return f'<c r="{ref}"{s}><v>{format(value, "f")}</v></c>'
     text = value if isinstance(value, str) else _text_of(value)
     return f'<c r="{ref}"{s} t="inlineStr"><is><t xml:space="preserve">{_xml_text(text)}</t></is></c>'
 

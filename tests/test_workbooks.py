@@ -49,6 +49,18 @@ def test_workbook_format(tmp_path):
     assert "FF2F5496" in styles and "FFDCE6F1" in styles and "<b/>" in styles
 
 
+def test_money_is_a_number(tmp_path):
+    from decimal import Decimal
+    data = wb.workbook_bytes("Exercise 10", ["title", "rental_rate"], [9, 13],
+                             [("Atlas", Decimal("4.99")), ("Zed", Decimal("100.00"))])
+    path = tmp_path / "m.xlsx"
+    path.write_bytes(data)
+    rows, _, _ = read_sheet(str(path))
+    cells = rows[1][1]
+    assert cells[1].get("t") is None and cells[1].find("m:v", NS).text == "4.99"
+    assert rows[2][2] == ["Zed", "100.00"]
+
+
 def test_column_letters():
     assert [wb.column_letter(i) for i in (1, 26, 27, 52, 703)] == ["A", "Z", "AA", "AZ", "AAA"]
 
