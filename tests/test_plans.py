@@ -65,3 +65,9 @@ def test_view_filter_reaches_the_category_scan(spark, sf001):
     finally:
         spark.conf.unset("spark.sql.maxMetadataStringLength")
     assert "EqualTo(name,Comedy)" in p
+
+
+@pytest.mark.parametrize("name", ["film_recommendations", "co_rented_film_pairs"])
+def test_row_multiplying_joins_keep_their_partitions(spark, sf001, name):
+    p = plan(getattr(jobs, name)(spark, sf001))
+    assert "REPARTITION_BY_NUM" in p
