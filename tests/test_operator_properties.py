@@ -99,3 +99,68 @@ def test_sessionize(spark, events, partitions):
             n += 1
         want.append((k, s, e, n))
     assert_same_rows(got, want)
+
+
+@SETTINGS
+@given(st.lists(st.tuples(st.integers(min_value=0, max_value=6), st.integers(min_value=0, max_value=9)),
+                min_size=1, max_size=70),
+       st.integers(min_value=1, max_value=4), st.integers(min_value=1, max_value=3))
+def test_co_occurrence_pairs(spark, rows, block_size, min_groups):
+    from itertools import combinations
+
+    from marquee.operators import co_occurrence_pairs
+    df = spark.createDataFrame(rows, "g int, item int")
+    got = co_occurrence_pairs(df, "g", "item", min_groups, block_size=block_size).collect()
+    items = defaultdict(set)
+    for g, i in rows:
+        items[g].add(i)
+    counts = defaultdict(int)
+    for held in items.values():
+        for a, b in combinations(sorted(held), 2):
+            counts[(a, b)] += 1
+    assert_same_rows(got, [(a, b, n) for (a, b), n in counts.items() if n >= min_groups])
+
+
+@SETTINGS
+@given(st.lists(st.sampled_from(["a", "b", "c", "d", "e", "f", "g", "h"]), min_size=1, max_size=120),
+       st.integers(min_value=1, max_value=4))
+def test_heavy_hitter_bounds(spark, items, k):
+    from marquee.operators import heavy_hitters
+    df = spark.createDataFrame([(x,) for x in items], "item string").repartition(3)
+    n = len(items)
+    share = 0.2
+    got = {r.item: r.estimate for r in heavy_hitters(df, "item", share, k).collect()}
+    true = defaultdict(int)
+    for x in items:
+        true[x] += 1
+    slack = n / (k + 1)
+    for x, c in true.items():
+        if c >= share * n:
+            assert x in got
+    for x, est in got.items():
+        assert true[x] <= est <= true[x] + slack
+        assert est >= share * n
+
+
+@SETTINGS
+@given(st.lists(st.tuples(st.integers(min_value=0, max_value=25), st.integers(min_value=0, max_value=25)),
+                min_size=1, max_size=40))
+def test_components_match_union_find(spark, edges):
+    from marquee.operators import connected_components
+    parent = {}
+
+    def find(x):
+        while parent.setdefault(x, x) != x:
+            x = parent[x]
+        return x
+
+    for a, b in edges:
+        ra, rb = find(a), find(b)
+        if ra != rb:
+            parent[max(ra, rb)] = min(ra, rb)
+    members = defaultdict(list)
+    for x in list(parent):
+        members[find(x)].append(x)
+    want = [(x, min(m), len(m)) for m in members.values() for x in m]
+    df = spark.createDataFrame(edges, "a long, b long")
+    assert_same_rows(connected_components(df, "a", "b").collect(), want)
