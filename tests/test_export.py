@@ -182,3 +182,40 @@ def test_bucketed_ingest_joins_without_shuffle(spark, sf001, tmp_path):
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
     assert "hashpartitioning(rental_id" not in plan
     assert_same_rows(df.collect(), duck(sf001, revenue.FILM_REVENUE_SQL))
+
+
+class _RecordingReader:
+    """Stands in for spark.read: records JDBC calls and answers the bounds query."""
+
+    def __init__(self):
+        self.calls = []
+
+    def jdbc(self, url, table, column=None, lowerBound=None, upperBound=None,
+             numPartitions=None, properties=None):
+        self.calls.append(dict(url=url, table=table, column=column, lower=lowerBound,
+                               upper=upperBound, parts=numPartitions, props=properties))
+        outer = self
+
+        class _Frame:
+            def first(self):
+                return (10, 1009)
+
+        return _Frame() if len(outer.calls) == 1 else "payments"
+
+
+def test_jdbc_reads_in_ranges_with_configured_credentials():
+    from types import SimpleNamespace
+
+    from marquee.sources.jdbc import read_table_jdbc
+    reader = _RecordingReader()
+    fake_spark = SimpleNamespace(read=reader)
+    # Made-up connection settings for the test.
+    settings = JdbcSettings("jdbc:postgresql://db.example/store", "reader", "not-a-real-secret")
+    got = read_table_jdbc(fake_spark, settings, "payment", "payment_id", partitions=4,
+                          schema="amount DECIMAL(5,2)")
+    bounds, read = reader.calls
+    assert "MIN(payment_id)" in bounds["table"] and "MAX(payment_id)" in bounds["table"]
+    assert (read["table"], read["column"], read["lower"], read["upper"], read["parts"]) == (
+        "payment", "payment_id", 10, 1010, 4)
+    assert read["props"]["user"] == "reader" and read["props"]["customSchema"] == "amount DECIMAL(5,2)"
+    assert got == "payments"
