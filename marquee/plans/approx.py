@@ -53,7 +53,8 @@ HEAVY_SHARE = 0.001
 HEAVY_COUNTERS = 1999  # N / (k + 1) = 0.0005 N
 
 
-def approx_heavy_hitter_titles(rental: DataFrame, inventory: DataFrame, film: DataFrame) -> DataFrame:
+def approx_heavy_hitter_titles(rental: DataFrame, inventory: DataFrame,
+                               film: DataFrame) -> DataFrame:
     """Titles holding at least 0.1% of rentals, with over-estimates within 0.05% of all rentals."""
     titles = (paths.copies_to_films(rental.select("inventory_id"), inventory)
               .join(film.select("film_id", "title"), "film_id", "inner"))

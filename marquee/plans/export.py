@@ -96,7 +96,8 @@ def write_dataset(df: DataFrame, path: str, fmt: str = "parquet") -> int:
     return read_dataset(df.sparkSession, path, df.schema, fmt).count()
 
 
-def read_dataset(spark: SparkSession, path: str, schema: T.StructType, fmt: str = "parquet") -> DataFrame:
+def read_dataset(spark: SparkSession, path: str, schema: T.StructType,
+                 fmt: str = "parquet") -> DataFrame:
     """Read back a dataset written by ``write_dataset``."""
     if fmt == "csv":
         return spark.read.schema(schema).options(**CSV_READ).csv(path)

@@ -118,7 +118,8 @@ DANGLING_REFERENCES_SQL = " UNION ALL ".join(
     for s, c, d, k in REFERENCES)
 
 
-def uncategorized_films(film: DataFrame, film_category: DataFrame, category: DataFrame) -> DataFrame:
+def uncategorized_films(film: DataFrame, film_category: DataFrame,
+                        category: DataFrame) -> DataFrame:
     """Films with no link row that names an existing category."""
     linked = film_category.join(category.select("category_id"), "category_id", "left_semi")
     return film.select("film_id", "title").join(linked.select("film_id"), "film_id", "left_anti")
