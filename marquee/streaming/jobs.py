@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marquee.plans.revenue import MONEY
-from marquee.sources import StoreTables
+from marquee.sources import SCHEMAS, StoreTables
 from marquee.streaming.common import event_time, read_stream, run_until_caught_up, wall_time
 
 # Rows may be recorded up to this long after their rental or payment time.
@@ -41,7 +41,15 @@ def payment_dedup(spark: SparkSession, source: str, out_dir: str,
     writer = (stream.writeStream.format("parquet").outputMode("append")
               .option("path", f"{out_dir}/table"))
     run_until_caught_up(writer, f"{out_dir}/checkpoint")
-    return spark.read.parquet(f"{out_dir}/table")
+    return _read_output(spark, f"{out_dir}/table", SCHEMAS["payment"])
+
+
+def _read_output(spark: SparkSession, path: str, schema) -> DataFrame:
+    """The job's output table, or an empty one when no batch has written yet."""
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException:
+        return spark.createDataFrame([], schema)
 
 
 def _replace_table(path: str):
@@ -76,7 +84,7 @@ def category_revenue(spark: SparkSession, source: str, tables: StoreTables, out_
     writer = totals.writeStream.outputMode("complete").foreachBatch(
         _replace_table(f"{out_dir}/table"))
     run_until_caught_up(writer, f"{out_dir}/checkpoint")
-    return spark.read.parquet(f"{out_dir}/table")
+    return _read_output(spark, f"{out_dir}/table", "category string, revenue decimal(18,2)")
 
 
 CATEGORY_REVENUE_SQL = """
@@ -105,7 +113,7 @@ def most_rented_titles(spark: SparkSession, source: str, tables: StoreTables, ou
 
     run_until_caught_up(counts.writeStream.outputMode("complete").foreachBatch(sink),
                         f"{out_dir}/checkpoint")
-    return spark.read.parquet(f"{out_dir}/table")
+    return _read_output(spark, f"{out_dir}/table", "title string, rentals bigint")
 
 
 RENTALS_PER_CATEGORY_HOUR_SQL = """
