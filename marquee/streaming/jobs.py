@@ -167,7 +167,10 @@ def rentals_per_category_hour(spark: SparkSession, source: str, tables: StoreTab
               .select("category", wall_time("_w.start").alias("window_start"), "rentals"))
     run_until_caught_up(counts.writeStream.outputMode("update").foreachBatch(
         _append_changes(f"{out_dir}/changes")), f"{out_dir}/checkpoint")
-    changes = spark.read.parquet(f"{out_dir}/changes")
+    try:
+        changes = spark.read.parquet(f"{out_dir}/changes")
+    except AnalysisException:
+        return spark.createDataFrame([], "category string, window_start timestamp_ntz, rentals bigint")
     return latest_per_key(changes, ["category", "window_start"], ["rentals"])
 
 
@@ -242,7 +245,10 @@ _IDS = "payment_id bigint, day date"
 
 def final_and_open_days(spark: SparkSession, out_dir: str) -> DataFrame:
     """Finalized (store, day) rows plus the days still open in the latest state."""
-    progress = spark.read.parquet(f"{out_dir}/progress")
+    try:
+        progress = spark.read.parquet(f"{out_dir}/progress")
+    except AnalysisException:
+        return spark.createDataFrame([], _SUMS)
     last = progress.agg(F.max("v")).first()[0]
     still_open = spark.read.schema(_SUMS).parquet(f"{out_dir}/sums/v={last}")
     try:
@@ -301,7 +307,12 @@ def rental_sessions(spark: SparkSession, source: str, out_dir: str,
 
     stream = read_stream(spark, source, "rental", max_files_per_trigger)
     run_until_caught_up(stream.writeStream.foreachBatch(sink), f"{out_dir}/checkpoint")
-    last = spark.read.parquet(f"{out_dir}/progress").agg(F.max("v")).first()[0]
+    try:
+        last = spark.read.parquet(f"{out_dir}/progress").agg(F.max("v")).first()[0]
+    except AnalysisException:
+        return spark.createDataFrame(
+            [], "customer_id bigint, session_start timestamp_ntz, session_end timestamp_ntz, "
+                "rentals bigint")
     still_open = spark.read.schema(_OPEN_SESSIONS).parquet(version("open", last)).select(
         "customer_id", from_micros("_s").alias("session_start"),
         from_micros("_e").alias("session_end"), F.col("_n").alias("rentals"))
