@@ -172,3 +172,22 @@ def test_merge_resumes_after_unrecorded_version(spark, tmp_path):
     spark.createDataFrame([(1, "stray", 999, None)], merge._TARGET).write.parquet(f"{base}/target/v=2")
     got = merge.merge_daily_payments(spark, tables, base, days_per_job=500)
     assert_same_rows(got.collect(), duck(root, revenue.FILM_REVENUE_SQL))
+
+
+def test_jobs_before_any_data(spark, tmp_path):
+    src = tmp_path / "arrived"
+    src.mkdir()
+    tables = StoreTables(spark, data_dir("sf0.001"))
+    s = str(src)
+    results = {
+        "payment_dedup": streams.payment_dedup(spark, s, str(tmp_path / "a")),
+        "category_revenue": streams.category_revenue(spark, s, tables, str(tmp_path / "b")),
+        "most_rented_titles": streams.most_rented_titles(spark, s, tables, str(tmp_path / "c")),
+        "rentals_per_category_hour": streams.rentals_per_category_hour(
+            spark, s, tables, str(tmp_path / "d")),
+        "store_daily_revenue": streams.store_daily_revenue(spark, s, tables, str(tmp_path / "e")),
+        "rental_sessions": streams.rental_sessions(spark, s, str(tmp_path / "f")),
+    }
+    for name, df in results.items():
+        assert df.count() == 0, name
+    assert results["store_daily_revenue"].columns == ["store_id", "day", "payments", "revenue"]
