@@ -111,6 +111,7 @@ def label_folder(label: str) -> str:
 def run_reports(spark: SparkSession, tables: StoreTables, out_dir: str, work_dir: str,
                 fmt: str = "parquet", reports: tuple[Report, ...] = REPORTS) -> DataFrame:
     """Compute and write every report in order; write and return the audit table."""
+    started = datetime.datetime.now()
     audit = []
     for report in reports:
         t0 = time.perf_counter()
@@ -125,7 +126,6 @@ def run_reports(spark: SparkSession, tables: StoreTables, out_dir: str, work_dir
             audit.append((report.label, 0, 0.0, "FAILED"))
     table = spark.createDataFrame(audit, AUDIT_SCHEMA)
     table.coalesce(1).write.mode("overwrite").parquet(f"{out_dir}/_audit")
-    started = datetime.datetime.now()
     (table.withColumn("run_id", F.lit(uuid.uuid4().hex))
           .withColumn("run_at", F.lit(started.isoformat(sep=" ")).cast("timestamp_ntz"))
           .coalesce(1).write.mode("append").parquet(f"{out_dir}/_audit_history"))
@@ -163,9 +163,8 @@ def export_reports(spark: SparkSession, tables: StoreTables, out_dir: str, work_
         path = f"{out_dir}/{label_folder(report.label)}"
         try:
             df = report.build(spark, tables, work_dir)
-            write_dataset(df, path, fmt)
-            back = read_dataset(spark, path, df.schema, fmt)
-            manifest.append((report.label, back.count(), ",".join(df.columns)))
+            rows = write_dataset(df, path, fmt)
+            manifest.append((report.label, rows, ",".join(df.columns)))
         except Exception:
             log.exception("[%s] export failed", report.label)
     return spark.createDataFrame(manifest, MANIFEST_SCHEMA)
