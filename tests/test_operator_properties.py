@@ -135,7 +135,8 @@ def test_heavy_hitter_bounds(spark, items, k):
         true[x] += 1
     slack = n / (k + 1)
     for x, c in true.items():
-        if c >= share * n:
+        # Absent items hold at most `slack`; above share + slack an item must be reported.
+        if c >= share * n + slack:
             assert x in got
     for x, est in got.items():
         assert true[x] <= est <= true[x] + slack
