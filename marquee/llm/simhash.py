@@ -11,6 +11,11 @@ once instead. The 14 groups in ``POSITION_GROUPS`` cover every set of five equal
 bytes, so no pair is lost, and a list holds one fingerprint in four billion.
 
 Equal fingerprints are merged before indexing: any number of copies is one entry.
+Many near copies can still crowd one list. In a list of over ``CROWDED`` entries the
+pairs are not enumerated. Two fingerprints with at most three differing bits have a
+value between them that is one bit from one and two bits from the other, so every
+entry is joined to the values around it, and all that meet at a value are linked to
+one entry next to it. That keeps the groups exactly, with rows in proportion to the list.
 """
 
 from __future__ import annotations
@@ -30,6 +35,7 @@ BYTES = 8
 # Quadruples of positions whose numbers 0-7 cancel out under exclusive or, with their
 # complements: any three positions lie in exactly one of the 14, so any five hold one.
 POSITION_GROUPS = [q for q in combinations(range(BYTES), 4) if q[0] ^ q[1] ^ q[2] ^ q[3] == 0]
+CROWDED = 1000
 
 _LOW_BITS = np.uint64(0x0101010101010101)
 
@@ -67,28 +73,60 @@ def fingerprints(documents: DataFrame, id_col: str = "doc_id", text_col: str = "
             .select(id_col, "_r.simhash"))
 
 
-def links(entries: DataFrame, max_bits: int = 3) -> DataFrame:
-    """Pairs ``(a, b)`` of entry ids whose fingerprints differ in 1 to ``max_bits``
-    bits. ``entries`` has one row ``(id, simhash)`` per distinct fingerprint."""
-    if not 0 <= max_bits <= 3:
-        raise ValueError("the byte groups guarantee a common list up to 3 differing bits only")
-    keys = []
-    for number, group in enumerate(POSITION_GROUPS):
-        mask = sum(0xFF << (8 * position) for position in group)
-        signed = mask - (1 << 64) if mask >> 63 else mask
-        keys.append(F.struct(F.lit(number).alias("l"),
-                             F.col("simhash").bitwiseAND(F.lit(signed)).alias("v")))
-    index = entries.select("id", "simhash", F.explode(F.array(*keys)).alias("k"))
-    left = index.select("k.l", "k.v", F.col("id").alias("a"), F.col("simhash").alias("x"))
-    right = index.select("k.l", "k.v", F.col("id").alias("b"), F.col("simhash").alias("y"))
+def _signed(bits: int) -> int:
+    return bits - (1 << 64) if bits >> 63 else bits
+
+
+def _index(entries: DataFrame) -> DataFrame:
+    """``(list, key, id, simhash)``: each entry once for every group of positions."""
+    keys = [F.struct(F.lit(number).alias("list"),
+                     F.col("simhash").bitwiseAND(
+                         F.lit(_signed(sum(0xFF << 8 * position for position in group)))).alias("key"))
+            for number, group in enumerate(POSITION_GROUPS)]
+    return entries.select("id", "simhash", F.explode(F.array(*keys)).alias("k")).select("k.*", "id", "simhash")
+
+
+def _pairs(index: DataFrame, max_bits: int) -> DataFrame:
+    """Pairs of a list, their equal bytes tallied first and their bits compared last."""
+    left = index.select("list", "key", F.col("id").alias("a"), F.col("simhash").alias("x"))
+    right = index.select("list", "key", F.col("id").alias("b"), F.col("simhash").alias("y"))
     differing = F.col("x").bitwiseXOR(F.col("y"))
-    equal_bytes = sum((differing.bitwiseAND(F.lit(0xFF << (8 * i) if i < 7 else -(1 << 56))) == 0)
-                      .cast("int") for i in range(BYTES))
+    equal_bytes = sum((differing.bitwiseAND(F.lit(_signed(0xFF << 8 * i))) == 0).cast("int")
+                      for i in range(BYTES))
     return (left.alias("p").join(right.alias("q"),
-                                 (F.col("p.l") == F.col("q.l")) & (F.col("p.v") == F.col("q.v"))
+                                 (F.col("p.list") == F.col("q.list")) & (F.col("p.key") == F.col("q.key"))
                                  & (F.col("x") < F.col("y")) & (equal_bytes >= BYTES - max_bits)
                                  & (F.bit_count(differing) <= max_bits))
-            .select("a", "b").distinct())
+            .select("a", "b"))
+
+
+def _stars(index: DataFrame, max_bits: int) -> DataFrame:
+    """Links of crowded lists: entries around a value, each to one entry close to it."""
+    close, wide = max_bits // 2, max_bits - max_bits // 2
+    flips = []
+    for group in POSITION_GROUPS:
+        free = [8 * p + bit for p in range(BYTES) if p not in group for bit in range(8)]
+        flips.append(F.array(*(F.lit(_signed(sum(1 << bit for bit in chosen)))
+                               for n in range(wide + 1) for chosen in combinations(free, n))))
+    around = (index.withColumn("flip", F.explode(F.get(F.array(*flips), F.col("list"))))
+              .select("list", "id", F.col("simhash").bitwiseXOR(F.col("flip")).alias("value"),
+                      (F.bit_count("flip") <= close).alias("close")))
+    centres = (around.where("close").groupBy("list", "value").agg(F.min("id").alias("a")))
+    return around.join(centres, ["list", "value"]).where("a <> id").select("a", F.col("id").alias("b"))
+
+
+def links(entries: DataFrame, max_bits: int = 3, crowded: int = CROWDED) -> DataFrame:
+    """Pairs ``(a, b)`` of entry ids whose fingerprints differ in at most ``max_bits``
+    bits: all of them, save that lists of over ``crowded`` entries give only as many
+    as connect the same entries. ``entries`` has one row ``(id, simhash)`` per
+    distinct fingerprint."""
+    if not 0 <= max_bits <= 3:
+        raise ValueError("the position groups guarantee a common list up to 3 differing bits only")
+    index = _index(entries)
+    full = (index.groupBy("list", "key").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > crowded)
+            .select("list", "key").checkpoint())
+    return (_pairs(index.join(full, ["list", "key"], "left_anti"), max_bits)
+            .unionByName(_stars(index.join(full, ["list", "key"], "left_semi"), max_bits)).distinct())
 
 
 def near_duplicates(documents: DataFrame, id_col: str = "doc_id", text_col: str = "text",
