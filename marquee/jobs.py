@@ -9,13 +9,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from marquee.plans import (approx, corental, customers, export, models, quality, rentals, revenue,
-                           sql, workbooks)
+from marquee.plans import (approx, audit, corental, customers, export, models, quality, rentals,
+                           revenue, sql, stock, workbooks)
 from marquee.plans import exercises as ex
 from marquee.session import job_dir, work_path
 from marquee.streaming import common, merge
 from marquee.streaming import jobs as streams
 from marquee.sources import TABLES, StoreTables, ingest
+from marquee.sources.store import table_path
 
 
 def _t(spark: SparkSession, root: str) -> StoreTables:
@@ -87,13 +88,13 @@ def rank_in_category(spark: SparkSession, root: str) -> DataFrame:
 def film_catalog_view(spark: SparkSession, root: str) -> DataFrame:
     """Define or replace the live view ``film_catalog`` and return a read of it."""
     t = _t(spark, root)
-    return ex.film_catalog_view(spark, t.film, t.film_category, t.category)
+    return ex.film_catalog_view(spark, t)
 
 
 def catalog_by_category(spark: SparkSession, root: str) -> DataFrame:
     """Comedy films read through the live film_catalog view, by title (Exercise 12)."""
     t = _t(spark, root)
-    return ex.catalog_by_category(spark, t.film, t.film_category, t.category)
+    return ex.catalog_by_category(spark, t)
 
 
 def category_revenue_snapshot(spark: SparkSession, root: str) -> DataFrame:
@@ -518,3 +519,32 @@ def rental_demand_forecast(spark: SparkSession, root: str) -> DataFrame:
     """Daily rentals per category name for the 28 days after the data ends."""
     t = _t(spark, root)
     return models.rental_demand_forecast(t.rental, t.inventory, t.film_category, t.category)
+
+
+# ------------------------------------------------------------ run history and stock
+
+def audit_run_totals(spark: SparkSession, root: str) -> DataFrame:
+    """Reports that succeeded, failed and ran in each report run."""
+    return audit.audit_run_totals(spark.read.parquet(table_path(root, "report_audit")))
+
+
+def report_failure_streaks(spark: SparkSession, root: str) -> DataFrame:
+    """Outages of each report: unbroken series of failed runs and what ended them."""
+    return audit.report_failure_streaks(spark.read.parquet(table_path(root, "report_audit")))
+
+
+def film_payback_dates(spark: SparkSession, root: str) -> DataFrame:
+    """The day on which each film's takings first covered the cost of its copies."""
+    t = _t(spark, root)
+    return stock.film_payback_dates(t.film, t.inventory, t.rental, t.payment)
+
+
+def peak_copies_out(spark: SparkSession, root: str) -> DataFrame:
+    """The most copies of each film that each store had out at the same time."""
+    t = _t(spark, root)
+    return stock.peak_copies_out(t.rental, t.inventory)
+
+
+def revenue_restatement(spark: SparkSession, root: str) -> DataFrame:
+    """How each month's revenue grew as late payments were recorded."""
+    return stock.revenue_restatement(_t(spark, root).payment)

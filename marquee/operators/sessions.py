@@ -9,9 +9,11 @@ back in to merge with new events.
 Rows are range-partitioned on ``(key, start)``, so a key with a third of all
 rows spreads over many tasks. Each task walks its sorted rows in Arrow
 batches, carrying only the open session from batch to batch, and emits its
-sessions. Sessions strictly inside a task are final; only the first and
-last session of each task can continue into a neighbouring task. Those edge
-sessions (at most two per task) are merged in a final small step.
+sessions. The first and last session of each task can continue into a
+neighbouring task, and a long one can also cover sessions inside later tasks.
+The latest end before each task is therefore carried over: sessions it reaches
+are folded into one per task, and these and the edge sessions (at most three
+per task) are merged in a final small step. All others are final.
 """
 
 from __future__ import annotations
@@ -79,9 +81,20 @@ def sessionize(df: DataFrame, key: str, start: str, end: str, events: str, gap_m
     key_type = df.schema[key].dataType.simpleString()
     schema = f"{key} {key_type}, _s long, _e long, _n long, _part int, _edge boolean"
     partial = located.mapInPandas(_walk(key, gap_micros), schema).checkpoint(eager=True)
-    inner = partial.where(~F.col("_edge")).select(key, "_s", "_e", "_n")
-    # At most two edge sessions per task: a small, bounded merge.
-    edges = partial.where(F.col("_edge"))
+    # A task's last session has its latest end, so edges know how far earlier tasks reach.
+    earlier = Window.partitionBy(key).orderBy("_part").rangeBetween(Window.unboundedPreceding, -1)
+    reach = (partial.where("_edge").withColumn("_reach", F.max("_e").over(earlier))
+             .where("_reach IS NOT NULL").groupBy(F.col(key).alias("_key"), F.col("_part").alias("_at"))
+             .agg(F.max("_reach").alias("_reach")))
+    reached = (partial.join(F.broadcast(reach), (F.col(key) == F.col("_key"))
+                            & (F.col("_part") == F.col("_at")), "left")
+               .withColumn("_joins", F.coalesce(F.col("_s") - F.col("_reach") < gap_micros, F.lit(False))))
+    inner = reached.where(~F.col("_edge") & ~F.col("_joins")).select(key, "_s", "_e", "_n")
+    # At most three rows per task: a small, bounded merge.
+    edges = (reached.where("_edge AND NOT _joins").select(key, "_s", "_e", "_n")
+             .unionByName(reached.where("_joins").groupBy(key, "_part")
+                          .agg(F.min("_s").alias("_s"), F.max("_e").alias("_e"), F.sum("_n").alias("_n"))
+                          .select(key, "_s", "_e", "_n")))
     before = Window.partitionBy(key).orderBy("_s", "_e").rowsBetween(Window.unboundedPreceding, -1)
     flagged = edges.withColumn("_prev", F.max("_e").over(before)).withColumn(
         "_new", F.when(F.col("_prev").isNull() | (F.col("_s") - F.col("_prev") >= gap_micros), 1)

@@ -74,7 +74,7 @@ REPORTS: tuple[Report, ...] = (
            lambda s, t, w: ex.rank_in_category(t.film, t.film_category, t.category, t.inventory,
                                                t.rental)),
     Report("Exercise 12", "catalog_by_category",
-           lambda s, t, w: ex.catalog_by_category(s, t.film, t.film_category, t.category)),
+           lambda s, t, w: ex.catalog_by_category(s, t)),
     Report("Exercise 13", "top_category_revenue",
            lambda s, t, w: ex.top_category_revenue(t.payment, t.rental, t.inventory,
                                                    t.film_category, t.category, _snapshot_path(w))),
@@ -129,9 +129,7 @@ def run_reports(spark: SparkSession, tables: StoreTables, out_dir: str, work_dir
     (table.withColumn("run_id", F.lit(uuid.uuid4().hex))
           .withColumn("run_at", F.lit(started.isoformat(sep=" ")).cast("timestamp_ntz"))
           .coalesce(1).write.mode("append").parquet(f"{out_dir}/_audit_history"))
-    succeeded = sum(1 for a in audit if a[3] == "SUCCESS")
-    log.info("Done | %d succeeded / %d failed | Total: %d reports",
-             succeeded, len(audit) - succeeded, len(audit))
+    log.info("run finished: %s", audit_totals(table).first().asDict())
     return spark.read.schema(AUDIT_SCHEMA).parquet(f"{out_dir}/_audit")
 
 

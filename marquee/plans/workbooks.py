@@ -24,7 +24,8 @@ import zipfile
 from collections.abc import Iterable
 from xml.sax.saxutils import escape
 
-import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -48,11 +49,14 @@ class CellTooLong(ValueError):
 
 # ------------------------------------------------------------ xlsx encoding
 
-_ILLEGAL_XML = re.compile("[\x00-\x08\x0b\x0c\x0e-\x1f￾￿]")
+_ILLEGAL_XML = re.compile("[\x00-\x08\x0b-\x1f￾￿]")
+_ESCAPED = re.compile("_(?=x[0-9A-Fa-f]{4}_)")
 
 
 def _xml_text(value: str) -> str:
-    """Escape text for a cell; characters XML cannot carry use the _xHHHH_ form."""
+    """Escape text for a cell; characters XML cannot carry use the _xHHHH_ form, and
+    so does the underscore of text that already looks like one."""
+    value = _ESCAPED.sub("_x005F_", value)
     return escape(_ILLEGAL_XML.sub(lambda m: f"_x{ord(m.group()):04X}_", value))
 
 
@@ -161,11 +165,19 @@ def workbook_bytes(label: str, columns: list[str], widths: list[int],
     return buf.getvalue()
 
 
+def _qualified(spark: SparkSession, path: str) -> str:
+    """``path`` as an address on the file system that Spark uses for it."""
+    place = spark._jvm.org.apache.hadoop.fs.Path(path)
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    address = place.getFileSystem(conf).makeQualified(place).toString()
+    return re.sub("^file:/+", "file:///", address)
+
+
 def _put(path: str, data: bytes) -> None:
-    """Write ``data`` to ``path`` on any file system pyarrow knows, via a temporary name."""
+    """Write ``data`` to the address ``path``, via a temporary name."""
     from pyarrow import fs
 
-    filesystem, where = fs.FileSystem.from_uri(path if "://" in path else "file://" + path)
+    filesystem, where = fs.FileSystem.from_uri(path)
     parent = where.rsplit("/", 1)[0]
     filesystem.create_dir(parent, recursive=True)
     tmp = f"{where}.{uuid.uuid4().hex}.tmp"
@@ -219,7 +231,7 @@ def export_report_workbooks(df: DataFrame, label: str, out_dir: str,
             raise CellTooLong(f"{label}: column {name} holds a value of {n} characters; "
                               f"a sheet cell holds at most {CELL_MAX_CHARS}")
     columns = list(df.columns)
-    folder = f"{out_dir.rstrip('/')}/{label_folder(label)}"
+    folder = _qualified(df.sparkSession, f"{out_dir.rstrip('/')}/{label_folder(label)}")
     numbered = numbered_in_order(fixed).withColumn(
         "_shard", F.floor(F.col("_row") / shard_rows).cast("int"))
     # Shard 0 always exists: an empty report still gets its header-only file.
@@ -228,16 +240,17 @@ def export_report_workbooks(df: DataFrame, label: str, out_dir: str,
         F.lit(-1).cast("long").alias("_row"), F.lit(0).alias("_shard"))
     rows = numbered.unionByName(marker)
 
-    def write_shard(key: tuple, pdf: pd.DataFrame) -> pd.DataFrame:
-        shard = int(key[0])
-        data = pdf[pdf["_row"] >= 0].sort_values("_row")
-        values = (tuple(None if pd.isna(v) and not isinstance(v, (list, tuple)) else v
-                        for v in rec) for rec in data[columns].itertuples(index=False, name=None))
+    def write_shard(key: tuple, rows: pa.Table) -> pa.Table:
+        # Arrow keeps whole numbers whole where a column also has nulls.
+        shard = key[0].as_py()
+        data = rows.filter(pc.greater_equal(rows["_row"], 0)).sort_by("_row")
+        values = zip(*(data[i].to_pylist() for i in range(len(columns))))
         path = f"{folder}/shard-{shard:05d}.xlsx"
         _put(path, workbook_bytes(label, columns, widths, values))
-        return pd.DataFrame([{"label": label, "shard": shard, "path": path, "rows": len(data)}])
+        return pa.table({"label": [label], "shard": pa.array([shard], pa.int32()), "path": [path],
+                         "rows": [data.num_rows]})
 
-    return (rows.groupBy("_shard").applyInPandas(write_shard, MANIFEST_SCHEMA)
+    return (rows.groupBy("_shard").applyInArrow(write_shard, MANIFEST_SCHEMA)
                 .select("label", "shard", "path", "rows"))
 
 
@@ -246,8 +259,8 @@ def export_workbooks(spark: SparkSession, tables: StoreTables, out_dir: str, wor
                      reports: tuple[Report, ...] = REPORTS) -> DataFrame:
     """Export every report as workbook shards; return the manifest of written files.
 
-    A report that fails (for example with an oversized cell) is logged and
-    contributes no manifest rows; the others are still written.
+    A report with a value too long for a cell is logged and contributes no
+    manifest rows; the others are still written. Any other failure ends the export.
     """
     import logging
 
@@ -258,8 +271,8 @@ def export_workbooks(spark: SparkSession, tables: StoreTables, out_dir: str, wor
             m = export_report_workbooks(report.build(spark, tables, work_dir), report.label,
                                         out_dir, shard_rows)
             manifests.append(m.checkpoint(eager=True))
-        except Exception:
-            log.exception("[%s] workbook export failed", report.label)
+        except CellTooLong:
+            log.exception("[%s] does not fit in a workbook", report.label)
     if not manifests:
         return spark.createDataFrame([], MANIFEST_SCHEMA)
     out = manifests[0]

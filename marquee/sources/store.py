@@ -83,6 +83,7 @@ class StoreTables:
         self.spark = spark
         self.root = root
         self._frames: dict[str, DataFrame] = dict(overrides or {})
+        self._given = frozenset(self._frames)
 
     def __getattr__(self, name: str) -> DataFrame:
         if name.startswith("_") or name not in SCHEMAS:
@@ -110,6 +111,18 @@ class StoreTables:
             frames[name] = df.select(*schema.fieldNames())
         return cls(spark, None, frames)
 
+    def relation(self, name: str) -> str:
+        """What SQL text may name to read the table as stored at that time.
+
+        A stored extract is named by its path. A table given as a DataFrame is
+        registered as a temporary view and named by that.
+        """
+        if self.root is not None and name not in self._given:
+            return f"parquet.`{table_path(self.root, name)}`"
+        view = f"given_{name}"
+        self.table(name).createOrReplaceTempView(view)
+        return view
+
     def table(self, name: str) -> DataFrame:
         return getattr(self, name)
 

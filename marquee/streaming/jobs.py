@@ -13,6 +13,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from marquee.operators import top_k
 from marquee.plans.revenue import MONEY
 from marquee.sources import SCHEMAS, StoreTables
 from marquee.streaming.common import event_time, read_stream, run_until_caught_up, wall_time
@@ -99,7 +100,8 @@ GROUP BY c.name
 
 def most_rented_titles(spark: SparkSession, source: str, tables: StoreTables, out_dir: str,
                        k: int = 10, max_files_per_trigger: int | None = None) -> DataFrame:
-    """The ``k`` most rented titles, rewritten after each batch."""
+    """The ``k`` most rented titles. The stored table ranks every title and is
+    rewritten after each batch."""
     titles = (tables.inventory.select("inventory_id", "film_id")
               .join(tables.film.select("film_id", "title"), "film_id", "inner")
               .select("inventory_id", "title"))
@@ -108,12 +110,12 @@ def most_rented_titles(spark: SparkSession, source: str, tables: StoreTables, ou
               .groupBy("title").agg(F.count(F.lit(1)).alias("rentals")))
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        (batch.orderBy(F.col("rentals").desc(), F.col("title").asc()).limit(k)
-              .write.mode("overwrite").parquet(f"{out_dir}/table"))
+        batch.write.mode("overwrite").parquet(f"{out_dir}/table")
 
     run_until_caught_up(counts.writeStream.outputMode("complete").foreachBatch(sink),
                         f"{out_dir}/checkpoint")
-    return _read_output(spark, f"{out_dir}/table", "title string, rentals bigint")
+    ranking = _read_output(spark, f"{out_dir}/table", "title string, rentals bigint")
+    return top_k(ranking, [F.col("rentals").desc(), F.col("title").asc()], k)
 
 
 RENTALS_PER_CATEGORY_HOUR_SQL = """
