@@ -78,13 +78,14 @@ def likeness(a: Column, b: Column) -> Column:
             .otherwise(0.0))
 
 
-def _describe(text: str) -> tuple:
+def describe(text: str) -> tuple[int, str, str]:
+    """Length in code points, SHA-256 and fingerprint of one text."""
     return len(text), hashlib.sha256(text.encode("utf-8")).hexdigest(), piecewise_hash(text)
 
 
 def fingerprint(text: Column | str) -> Column:
     """A struct of ``n_chars``, ``sha256`` and ``fingerprint``; a null text counts as empty."""
-    return text_struct(lambda: _describe, "n_chars long, sha256 string, fingerprint string")(text)
+    return text_struct(lambda: describe, "n_chars long, sha256 string, fingerprint string")(text)
 
 
 def fingerprint_documents(documents: DataFrame, id_col: str = "doc_id",
