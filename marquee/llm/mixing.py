@@ -81,8 +81,8 @@ def mix_sources(documents: DataFrame, weights: Mapping[str, float], other_weight
     for source, rate in rates.items():
         if source is not OTHER:
             copies = F.when(F.col(source_col) == source, count(rate)).otherwise(copies)
-    repeated = (documents.withColumn("_copies", copies).where("_copies > 0")
-                .withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies")))))
-    place = F.xxhash64(F.lit(seed + 1), F.col(id_col), F.col(text_col), F.col("_copy"))
-    return (repeated.withColumn("_place", place).repartition("_place").sortWithinPartitions("_place")
-            .drop("_copies", "_copy", "_place"))
+    repeated = (documents.withColumn("_mix_copies", copies).where("_mix_copies > 0")
+                .withColumn("_mix_copy", F.explode(F.sequence(F.lit(1), F.col("_mix_copies")))))
+    place = F.xxhash64(F.lit(seed + 1), F.col(id_col), F.col(text_col), F.col("_mix_copy"))
+    return (repeated.withColumn("_mix_place", place).repartition("_mix_place").sortWithinPartitions("_mix_place")
+            .drop("_mix_copies", "_mix_copy", "_mix_place"))
