@@ -231,7 +231,8 @@ def export_report_workbooks(df: DataFrame, label: str, out_dir: str,
             raise CellTooLong(f"{label}: column {name} holds a value of {n} characters; "
                               f"a sheet cell holds at most {CELL_MAX_CHARS}")
     columns = list(df.columns)
-    folder = _qualified(df.sparkSession, f"{out_dir.rstrip('/')}/{label_folder(label)}")
+    folder = f"{out_dir.rstrip('/')}/{label_folder(label)}"
+    address = _qualified(df.sparkSession, folder)
     numbered = numbered_in_order(fixed).withColumn(
         "_shard", F.floor(F.col("_row") / shard_rows).cast("int"))
     # Shard 0 always exists: an empty report still gets its header-only file.
@@ -245,10 +246,10 @@ def export_report_workbooks(df: DataFrame, label: str, out_dir: str,
         shard = key[0].as_py()
         data = rows.filter(pc.greater_equal(rows["_row"], 0)).sort_by("_row")
         values = zip(*(data[i].to_pylist() for i in range(len(columns))))
-        path = f"{folder}/shard-{shard:05d}.xlsx"
-        _put(path, workbook_bytes(label, columns, widths, values))
-        return pa.table({"label": [label], "shard": pa.array([shard], pa.int32()), "path": [path],
-                         "rows": [data.num_rows]})
+        name = f"shard-{shard:05d}.xlsx"
+        _put(f"{address}/{name}", workbook_bytes(label, columns, widths, values))
+        return pa.table({"label": [label], "shard": pa.array([shard], pa.int32()),
+                         "path": [f"{folder}/{name}"], "rows": [data.num_rows]})
 
     return (rows.groupBy("_shard").applyInArrow(write_shard, MANIFEST_SCHEMA)
                 .select("label", "shard", "path", "rows"))

@@ -51,3 +51,23 @@ def test_tables_from_catalog(spark, sf001):
     tables = StoreTables.from_catalog(spark)
     got = ex.count_by_rating(tables.film).collect()
     assert sorted(got, key=str) == sorted(ex.count_by_rating(files.film).collect(), key=str)
+
+
+def test_catalog_view_sees_stored_changes(spark, tmp_path):
+    """Rows appended to or rewritten in a stored table show in the next read."""
+    from marquee.plans import exercises as ex
+    from marquee.sources import StoreTables
+
+    def store(name, frame, mode="error"):
+        frame.write.mode(mode).parquet(f"{tmp_path}/{name}.parquet")
+
+    links = spark.range(4).selectExpr("id AS film_id", "1L AS category_id")
+    store("film", spark.range(9).selectExpr("id AS film_id", "'t' AS title", "1.0 AS rental_rate", "9 AS length"))
+    store("category", spark.sql("SELECT 1L AS category_id, 'Comedy' AS name"))
+    store("film_category", links)
+    ex.film_catalog_view(spark, StoreTables(spark, str(tmp_path)))
+    assert spark.table("film_catalog").count() == 4
+    store("film_category", links, "append")
+    assert spark.table("film_catalog").count() == 8
+    store("film_category", links.limit(3), "overwrite")
+    assert spark.table("film_catalog").count() == 3

@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 
 from marquee import jobs
 from marquee.plans import exercises as ex
+from tests import plain
 from tests.compare import assert_same_rows, is_sorted
-from tests.conftest import duck
+from tests.conftest import data_dir, duck
 from tests.fixtures import edge_tables
 
 ORACLES = {
@@ -18,30 +19,29 @@ ORACLES = {
     "titles_by_prefix_and_length": ex.TITLES_BY_PREFIX_AND_LENGTH_SQL,
     "count_by_rating": ex.COUNT_BY_RATING_SQL,
     "large_categories": ex.LARGE_CATEGORIES_SQL,
-    "titles_with_category": ex.TITLES_WITH_CATEGORY_SQL,
     "customer_domains": ex.CUSTOMER_DOMAINS_SQL,
-    "people_directory": ex.PEOPLE_DIRECTORY_SQL,
-    "length_buckets": ex.LENGTH_BUCKETS_SQL,
     "above_average_spenders": ex.ABOVE_AVERAGE_SPENDERS_SQL,
     "above_average_price": ex.ABOVE_AVERAGE_PRICE_SQL,
-    "rank_in_category": ex.RANK_IN_CATEGORY_SQL,
     "catalog_by_category": ex.CATALOG_BY_CATEGORY_SQL,
     "film_catalog_view": ex.FILM_CATALOG_SQL,
-    "category_revenue_snapshot": ex.CATEGORY_REVENUE_SQL,
-    "top_category_revenue": ex.TOP_CATEGORY_REVENUE_SQL,
-    "most_rented_titles": ex.MOST_RENTED_TITLES_SQL,
 }
 
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name", sorted(ORACLES))
 def test_matches_duckdb(spark, name, folder):
-    from tests.conftest import data_dir
     root = data_dir(folder)
     got = getattr(jobs, name)(spark, root).collect()
     assert_same_rows(got, duck(root, ORACLES[name]))
 
 
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+@pytest.mark.parametrize("name", sorted(plain.REPORTS))
+def test_matches_plain_python(spark, name, folder):
+    root = data_dir(folder)
+    assert_same_rows(getattr(jobs, name)(spark, root).collect(), plain.REPORTS[name](root))
+
+
 def test_orders(spark, sf001):
     rows = jobs.price_list(spark, sf001).collect()
     assert is_sorted([r[0] for r in rows]) and len(rows) == 5
@@ -134,7 +134,7 @@ def test_edge_rank_in_category(edge):
 
 
 def test_edge_catalog_by_category(spark, edge):
-    got = ex.catalog_by_category(spark, edge.film, edge.film_category, edge.category).collect()
+    got = ex.catalog_by_category(spark, edge).collect()
     assert [tuple(r) for r in got] == [("Alpha", D("0.99"), 59), ("Amber", D("2.99"), 60),
                                        ("Atlas", D("4.99"), 120), ("Axle", D("4.99"), 121)]
 

@@ -57,3 +57,14 @@ def test_stream_rental_sessions_restart(spark, tmp_path):
     got = staged_run(tmp_path, root, "rental", lambda src: streams.rental_sessions(
         spark, src, out, max_files_per_trigger=1))
     assert_same_rows(got.collect(), duck(root, RENTAL_SESSIONS_SQL))
+
+
+def test_long_interval_covers_sessions_of_later_tasks(spark):
+    """A session that spans many tasks takes in everything below its end."""
+    from marquee.operators import sessionize
+
+    rows = [(1, 0, 900, 5)] + [(1, s, s, 1) for s in range(10, 1000, 50)] + [(2, 5, 5, 1)]
+    df = spark.createDataFrame(rows, "k long, s long, e long, n long")
+    for parts in (1, 3, 8):
+        got = sessionize(df, "k", "s", "e", "n", 20, partitions=parts).collect()
+        assert sorted(tuple(r) for r in got) == [(1, 0, 910, 24), (1, 960, 960, 1), (2, 5, 5, 1)]

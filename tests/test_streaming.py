@@ -9,12 +9,12 @@ import time
 import pyarrow.parquet as pq
 import pytest
 
-from marquee.plans import exercises as ex
 from marquee.plans import revenue
 from marquee.plans.rentals import RENTAL_SESSIONS_SQL
 from marquee.sources import StoreTables
 from marquee.streaming import jobs as streams
 from marquee.streaming import merge
+from tests import plain
 from tests.compare import assert_same_rows
 from tests.conftest import data_dir, duck
 
@@ -76,7 +76,7 @@ def test_most_rented_titles_stream(spark, tmp_path):
     tables = StoreTables(spark, root)
     got = staged_run(tmp_path, root, "rental", lambda src: streams.most_rented_titles(
         spark, src, tables, out, max_files_per_trigger=1))
-    assert_same_rows(got.collect(), duck(root, ex.MOST_RENTED_TITLES_SQL))
+    assert_same_rows(got.collect(), plain.most_rented_titles(root))
 
 
 def test_rentals_per_category_hour_stream(spark, tmp_path):
@@ -174,6 +174,19 @@ def test_merge_resumes_after_unrecorded_version(spark, tmp_path):
     assert_same_rows(got.collect(), duck(root, revenue.FILM_REVENUE_SQL))
 
 
+def test_merge_skips_days_done_out_of_order(spark, tmp_path):
+    from pyspark.sql import functions as F
+
+    everything = StoreTables(spark, data_dir("sf0.01"))
+    dates = [r.d for r in everything.payment.select(F.to_date("last_update").alias("d")).distinct()
+             .orderBy("d").collect()]
+    middle = everything.payment.where(F.to_date("last_update") == F.lit(dates[len(dates) // 2]))
+    tables = {name: everything.table(name) for name in ("film", "inventory", "rental")}
+    merge.merge_daily_payments(spark, StoreTables(spark, None, {**tables, "payment": middle}), str(tmp_path))
+    got = merge.merge_daily_payments(spark, everything, str(tmp_path))
+    assert_same_rows(got.collect(), duck(data_dir("sf0.01"), revenue.FILM_REVENUE_SQL))
+
+
 def test_jobs_before_any_data(spark, tmp_path):
     src = tmp_path / "arrived"
     src.mkdir()

@@ -105,3 +105,26 @@ def test_widths_over_whole_report(spark, tmp_path):
     for m in manifest:
         _, sheet, _ = read_sheet(m.path)
         assert sheet.find("m:cols/m:col", NS).get("width") == "60"
+
+
+def test_text_and_whole_numbers_survive(spark, tmp_path):
+    """Text that XML or the _xHHHH_ form would change, and numbers beside nulls."""
+    rows = [("a\rb", 2 ** 53 + 1), ("_x0041_", None), ("plain_text", 3)]
+    frame = spark.createDataFrame(rows, "title string, n long").coalesce(1)
+    for folder in (str(tmp_path / "a"), f"file:{tmp_path}/b", f"file://{tmp_path}/c"):
+        manifest = wb.export_report_workbooks(frame, "Exercise 1", folder).collect()
+        assert [(m.shard, m.rows) for m in manifest] == [(0, 3)]
+        path = "/" + manifest[0].path.removeprefix("file:").lstrip("/")
+        cells = [row[2] for row in read_sheet(path)[0][1:]]
+        assert cells == [["a_x000D_b", "9007199254740993"], ["_x005F_x0041_", None], ["plain_text", "3"]]
+
+
+def test_only_oversized_cells_are_skipped(spark, tmp_path):
+    from marquee.plans.export import Report
+
+    def broken(*_):
+        raise OSError("made-up storage failure")
+
+    with pytest.raises(OSError):
+        wb.export_workbooks(spark, StoreTables(spark, str(tmp_path)), str(tmp_path), str(tmp_path),
+                            reports=(Report("Exercise 1", "price_list", broken),))
