@@ -116,7 +116,7 @@ def test_text_and_whole_numbers_survive(spark, tmp_path):
         assert [(m.shard, m.rows) for m in manifest] == [(0, 3)]
         path = "/" + manifest[0].path.removeprefix("file:").lstrip("/")
         cells = [row[2] for row in read_sheet(path)[0][1:]]
-        assert cells == [["a_x000D_b", "9007199254740993"], ["_x005F_x0041_", None], ["plain_text", "3"]]
+        assert cells == [["a_x000D_b", "9007199254740993"], ["_x005F_x0041_"], ["plain_text", "3"]]
 
 
 def test_only_oversized_cells_are_skipped(spark, tmp_path):
