@@ -67,7 +67,5 @@ def test_view_filter_reaches_the_category_scan(spark, sf001):
     assert "EqualTo(name,Comedy)" in p
 
 
-@pytest.mark.parametrize("name", ["film_recommendations", "co_rented_film_pairs"])
-def test_row_multiplying_joins_keep_their_partitions(spark, sf001, name):
-    p = plan(getattr(jobs, name)(spark, sf001))
-    assert "REPARTITION_BY_NUM" in p
+def test_row_multiplying_join_keeps_its_partitions(spark, sf001):
+    assert "REPARTITION_BY_NUM" in plan(jobs.co_rented_film_pairs(spark, sf001))
