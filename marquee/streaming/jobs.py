@@ -7,16 +7,14 @@ returns a DataFrame over the job's output table.
 
 from __future__ import annotations
 
-import datetime
-
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marquee.operators import top_k
 from marquee.plans.revenue import MONEY
 from marquee.sources import SCHEMAS, StoreTables
-from marquee.streaming.common import event_time, read_stream, run_until_caught_up, wall_time
+from marquee.streaming.common import event_time, open_state, read_stream, run_until_caught_up, wall_time
 
 # Rows may be recorded up to this long after their rental or payment time.
 LATENESS = "60 days"
@@ -176,150 +174,90 @@ def rentals_per_category_hour(spark: SparkSession, source: str, tables: StoreTab
     return latest_per_key(changes, ["category", "window_start"], ["rentals"])
 
 
+_STORE_DAYS = "store_id int, day date, payments bigint, revenue decimal(18,2)"
+
+
 def store_daily_revenue(spark: SparkSession, source: str, tables: StoreTables, out_dir: str,
-                        lateness_days: int = 60,
+                        lateness: str = LATENESS,
                         max_files_per_trigger: int | None = None) -> DataFrame:
     """Daily revenue per store, each (store, day) written once, when final.
 
-    State lives in versioned tables below ``out_dir``, one version per batch:
-    ``sums/v=<b>`` holds the running sums of days that can still change,
-    ``ids/v=<b>`` the payment ids counted for those days, and
-    ``progress/v=<b>`` the newest recording time seen. A day is final once
-    the newest recording time is ``lateness_days`` past its end; its row then
-    goes to ``final/batch_id=<b>``. When the stream has caught up, the days
-    still open are returned as well. A replayed batch rebuilds the same
-    versions from the previous one, so replays change nothing.
+    A payment is recorded at most ``lateness`` after it was made, so a day is
+    final once the newest payment is that much past its end. Final days are
+    appended to ``out_dir/final``. The days still open when the stream has caught
+    up are written to ``out_dir/open`` and replaced by the next run.
     """
-
-    def version(kind: str, batch_id: int) -> str:
-        return f"{out_dir}/{kind}/v={batch_id}"
-
-    def sink(batch: DataFrame, batch_id: int) -> None:
-        if batch_id > 0:
-            sums = spark.read.schema(_SUMS).parquet(version("sums", batch_id - 1))
-            ids = spark.read.schema(_IDS).parquet(version("ids", batch_id - 1))
-            newest = spark.read.parquet(version("progress", batch_id - 1)).first()[0]
-        else:
-            sums, ids, newest = spark.createDataFrame([], _SUMS), spark.createDataFrame([], _IDS), None
-        fresh = (batch.select("payment_id", "rental_id", "amount",
-                              F.to_date("payment_date").alias("day"))
-                 .dropDuplicates(["payment_id"])
-                 .join(ids.select("payment_id"), "payment_id", "left_anti")
-                 .join(tables.rental.select("rental_id", "inventory_id"), "rental_id", "inner")
-                 .join(tables.inventory.select("inventory_id", "store_id"), "inventory_id", "inner"))
-        if newest is not None:
-            # Days finalized by earlier batches take no more rows (only copies arrive so late).
-            fresh = fresh.where(F.col("day") >= F.lit(_cutoff(newest, lateness_days)))
-        fresh = fresh.checkpoint(eager=True)
-        batch_newest = batch.agg(F.max("last_update")).first()[0]
-        newest = max([t for t in (newest, batch_newest) if t is not None], default=None)
-        cutoff = _cutoff(newest, lateness_days) if newest is not None else None
-        merged = (sums.unionByName(fresh.groupBy("store_id", "day").agg(
-                      F.count(F.lit(1)).alias("payments"), F.sum("amount").alias("revenue")))
-                  .groupBy("store_id", "day")
-                  .agg(F.sum("payments").cast("long").alias("payments"),
-                       F.sum("revenue").cast(MONEY).alias("revenue"))
-                  .checkpoint(eager=True))
-        is_final = F.col("day") < F.lit(cutoff) if cutoff else F.lit(False)
-        (merged.where(is_final).withColumn("batch_id", F.lit(batch_id).cast("long"))
-               .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-               .partitionBy("batch_id").parquet(f"{out_dir}/final"))
-        merged.where(~is_final).write.mode("overwrite").parquet(version("sums", batch_id))
-        (ids.unionByName(fresh.select("payment_id", "day"))
-            .where(~(F.col("day") < F.lit(cutoff)) if cutoff else F.lit(True))
-            .write.mode("overwrite").parquet(version("ids", batch_id)))
-        spark.createDataFrame([(newest,)], "newest timestamp_ntz").write.mode("overwrite") \
-            .parquet(version("progress", batch_id))
-
-    stream = read_stream(spark, source, "payment", max_files_per_trigger)
-    run_until_caught_up(stream.writeStream.foreachBatch(sink), f"{out_dir}/checkpoint")
-    return final_and_open_days(spark, out_dir)
-
-
-def _cutoff(newest: datetime.datetime, lateness_days: int) -> datetime.date:
-    """Days before this date can receive no more payments."""
-    return (newest - datetime.timedelta(days=lateness_days)).date()
-
-
-_SUMS = "store_id int, day date, payments bigint, revenue decimal(18,2)"
-_IDS = "payment_id bigint, day date"
-
-
-def final_and_open_days(spark: SparkSession, out_dir: str) -> DataFrame:
-    """Finalized (store, day) rows plus the days still open in the latest state."""
-    try:
-        progress = spark.read.parquet(f"{out_dir}/progress")
-    except AnalysisException:
-        return spark.createDataFrame([], _SUMS)
-    last = progress.agg(F.max("v")).first()[0]
-    still_open = spark.read.schema(_SUMS).parquet(f"{out_dir}/sums/v={last}")
-    try:
-        final = spark.read.parquet(f"{out_dir}/final").select("store_id", "day", "payments", "revenue")
-    except AnalysisException:
-        final = spark.createDataFrame([], _SUMS)
-    return final.unionByName(still_open)
-
-
-_OPEN_SESSIONS = "customer_id bigint, _s long, _e long, _n long"
-
-
-def rental_sessions(spark: SparkSession, source: str, out_dir: str,
-                    gap_micros: int = 30 * 60 * 1_000_000, lateness_days: int = 60,
+    payments = (read_stream(spark, source, "payment", max_files_per_trigger)
+                .select("payment_id", "rental_id", "amount", event_time("payment_date").alias("_at"))
+                .withWatermark("_at", lateness)
+                # Copies share their payment time, so an id is forgotten with its day.
+                .dropDuplicates(["payment_id", "_at"]))
+    days = (payments.join(tables.rental.select("rental_id", "inventory_id"), "rental_id", "inner")
+            .join(tables.inventory.select("inventory_id", "store_id"), "inventory_id", "inner")
+            .groupBy("store_id", F.window("_at", "1 day").alias("_w"))
+            .agg(F.count(F.lit(1)).alias("payments"),
+                 F.sum((F.col("amount") * 100).cast("long")).alias("cents")))
+
+    def row(store: str, start: str, payments: str, cents: str) -> list[Column]:
+        return [F.col(store).alias("store_id"), F.to_date(wall_time(start)).alias("day"),
+                F.col(payments).alias("payments"),
+                (F.col(cents) * F.expr("0.01BD")).cast(MONEY).alias("revenue")]
+
+    return _final_and_open(
+        days.select(*row("store_id", "_w.start", "payments", "cents")), out_dir, _STORE_DAYS,
+        "stateStoreSave", row("key.store_id", "key.window.start", "value.count", "value.sum"))
+
+
+_VISITS = ("customer_id bigint, session_start timestamp_ntz, session_end timestamp_ntz, "
+           "rentals bigint")
+_MERGE_BEFORE_SHUFFLE = "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition"
+
+
+def rental_sessions(spark: SparkSession, source: str, out_dir: str, gap: str = "30 minutes",
+                    lateness: str = LATENESS,
                     max_files_per_trigger: int | None = None) -> DataFrame:
     """Customer visits from the rental stream, late rows merged into their sessions.
 
-    Sessions that a row recorded up to ``lateness_days`` late could still
-    touch stay open in a versioned state table (``open/v=<batch>``); each
-    batch sessionizes the open sessions together with its new rentals.
-    Sessions ending more than ``lateness_days`` plus the gap before the
-    newest recording time are final and go to ``final/batch_id=<batch>``.
-    A replayed batch rebuilds the same versions from the previous one.
+    A session stays open while a row recorded up to ``lateness`` late could
+    still touch it. Output folders are those of ``store_daily_revenue``. Each
+    task merges the rentals it has read into sessions before they are shuffled,
+    so a customer with very many rentals sends few rows.
     """
-    from marquee.operators.sessions import sessionize
-    from marquee.plans.rentals import from_micros, to_micros
+    visits = (read_stream(spark, source, "rental", max_files_per_trigger)
+              .select("customer_id", event_time("rental_date").alias("_at"))
+              .withWatermark("_at", lateness)
+              .groupBy("customer_id", F.session_window("_at", gap).alias("_w"))
+              .agg(F.max("_at").alias("last"), F.count(F.lit(1)).alias("rentals")))
 
-    def version(kind: str, batch_id: int) -> str:
-        return f"{out_dir}/{kind}/v={batch_id}"
+    def row(customer: str, start: str, last: str, rentals: str) -> list[Column]:
+        return [F.col(customer).alias("customer_id"), wall_time(start).alias("session_start"),
+                wall_time(last).alias("session_end"), F.col(rentals).alias("rentals")]
 
-    def sink(batch: DataFrame, batch_id: int) -> None:
-        if batch_id > 0:
-            open_ = spark.read.schema(_OPEN_SESSIONS).parquet(version("open", batch_id - 1))
-            newest = spark.read.parquet(version("progress", batch_id - 1)).first()[0]
-        else:
-            open_, newest = spark.createDataFrame([], _OPEN_SESSIONS), None
-        events = batch.select("customer_id", to_micros("rental_date").alias("_s"),
-                              to_micros("rental_date").alias("_e"), F.lit(1).cast("long").alias("_n"))
-        sessions = sessionize(open_.unionByName(events), "customer_id", "_s", "_e", "_n", gap_micros)
-        sessions = sessions.select("customer_id", F.col("session_start").alias("_s"),
-                                   F.col("session_end").alias("_e"), F.col("events").alias("_n"))
-        batch_newest = batch.agg(F.max("last_update")).first()[0]
-        newest = max([t for t in (newest, batch_newest) if t is not None], default=None)
-        horizon = newest - datetime.timedelta(days=lateness_days, microseconds=gap_micros)
-        limit = int((horizon - datetime.datetime(1970, 1, 1)) / datetime.timedelta(microseconds=1))
-        is_final = F.col("_e") <= F.lit(limit)
-        (sessions.where(is_final)
-                 .select("customer_id", from_micros("_s").alias("session_start"),
-                         from_micros("_e").alias("session_end"), F.col("_n").alias("rentals"))
-                 .withColumn("batch_id", F.lit(batch_id).cast("long"))
-                 .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-                 .partitionBy("batch_id").parquet(f"{out_dir}/final"))
-        sessions.where(~is_final).write.mode("overwrite").parquet(version("open", batch_id))
-        spark.createDataFrame([(newest,)], "newest timestamp_ntz").write.mode("overwrite") \
-            .parquet(version("progress", batch_id))
-
-    stream = read_stream(spark, source, "rental", max_files_per_trigger)
-    run_until_caught_up(stream.writeStream.foreachBatch(sink), f"{out_dir}/checkpoint")
-    try:
-        last = spark.read.parquet(f"{out_dir}/progress").agg(F.max("v")).first()[0]
-    except AnalysisException:
-        return spark.createDataFrame(
-            [], "customer_id bigint, session_start timestamp_ntz, session_end timestamp_ntz, "
-                "rentals bigint")
-    still_open = spark.read.schema(_OPEN_SESSIONS).parquet(version("open", last)).select(
-        "customer_id", from_micros("_s").alias("session_start"),
-        from_micros("_e").alias("session_end"), F.col("_n").alias("rentals"))
+    before = spark.conf.get(_MERGE_BEFORE_SHUFFLE)
+    spark.conf.set(_MERGE_BEFORE_SHUFFLE, "true")
     try:
-        final = spark.read.parquet(f"{out_dir}/final").drop("batch_id")
-    except AnalysisException:
-        return still_open
-    return final.unionByName(still_open)
+        return _final_and_open(
+            visits.select(*row("customer_id", "_w.start", "last", "rentals")), out_dir, _VISITS,
+            "sessionWindowStateStoreSaveExec",
+            row("key.customer_id", "value.session_window.start", "value.max", "value.count"))
+    finally:
+        spark.conf.set(_MERGE_BEFORE_SHUFFLE, before)
+
+
+def _final_and_open(groups: DataFrame, out_dir: str, schema: str, operator: str,
+                    open_row: list[Column]) -> DataFrame:
+    """Run a windowed aggregation until caught up; return final and open groups.
+
+    ``open_row`` makes an output row of an entry that the stateful ``operator``
+    still holds.
+    """
+    spark = groups.sparkSession
+    checkpoint = f"{out_dir}/checkpoint"
+    run_until_caught_up(groups.writeStream.format("parquet").outputMode("append")
+                        .option("path", f"{out_dir}/final"), checkpoint)
+    held = open_state(spark, checkpoint, operator)
+    if held is None:
+        return spark.createDataFrame([], schema)
+    held.select(*open_row).write.mode("overwrite").parquet(f"{out_dir}/open")
+    return _read_output(spark, f"{out_dir}/final", schema).unionByName(
+        spark.read.parquet(f"{out_dir}/open"))
