@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from marquee.plans import (approx, audit, corental, customers, export, models, quality, rentals,
+from marquee.plans import (approx, audit, corental, customers, export, history, models, quality, rentals,
                            revenue, sql, stock, workbooks)
 from marquee.plans import exercises as ex
 from marquee.session import job_dir, work_path
@@ -548,3 +548,16 @@ def peak_copies_out(spark: SparkSession, root: str) -> DataFrame:
 def revenue_restatement(spark: SparkSession, root: str) -> DataFrame:
     """How each month's revenue grew as late payments were recorded."""
     return stock.revenue_restatement(_t(spark, root).payment)
+
+
+# ------------------------------------------------------------ kept tables
+
+def build_rental_mart(spark: SparkSession, root: str) -> DataFrame:
+    """Rebuild the wide rental table that reports read, one row per rental."""
+    return history.build_rental_mart(_t(spark, root), work_path(spark, "tables", history.RENTAL_MART))
+
+
+def backfill_report_history(spark: SparkSession, root: str) -> DataFrame:
+    """Rebuild the top categories and titles as they read at the end of every past month."""
+    return history.backfill_report_history(_t(spark, root),
+                                           work_path(spark, "tables", history.REPORT_HISTORY))

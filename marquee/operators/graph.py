@@ -7,8 +7,8 @@ each seeing at most two blocks. Items held by fewer than ``min_groups``
 groups are dropped first, since no pair of theirs can qualify.
 
 ``connected_components`` and ``pagerank`` iterate joins over an edge table.
-Every round is checkpointed to the shared folder, which cuts the lineage and
-lets a lost executor recompute only the current round.
+Each round, or every few, is checkpointed to the shared folder, which cuts the
+lineage and lets a lost executor recompute only the rounds since.
 """
 
 from __future__ import annotations
@@ -84,12 +84,13 @@ def connected_components(edges: DataFrame, src: str, dst: str,
 
 
 def pagerank(edges: DataFrame, src: str, dst: str, weight: str, damping: float = 0.85,
-             tol: float = 1e-12, max_rounds: int = 500) -> DataFrame:
+             tol: float = 1e-12, max_rounds: int = 500, rounds_per_job: int = 5) -> DataFrame:
     """Stationary weighted PageRank of an undirected graph: ``(node, score)``.
 
-    ``score(v) = (1 - d) / V + d * sum_u score(u) * w(u, v) / W(u)``, iterated
-    until no score moves by more than ``tol`` in one step. Every node has an
-    edge, so the scores keep summing to 1.
+    ``score(v) = (1 - d) / V + d * sum_u score(u) * w(u, v) / W(u)``. Several
+    rounds run as one job, until no score has moved by more than ``tol`` since
+    the job before. Every node has an edge, so each round gives every node a
+    score and the scores keep summing to 1.
     """
     both = _undirected(edges, src, dst, weight)
     out_w = both.groupBy("src").agg(F.sum(weight).alias("_W"))
@@ -97,25 +98,21 @@ def pagerank(edges: DataFrame, src: str, dst: str, weight: str, damping: float =
              .checkpoint(eager=True))
     nodes = trans.select(F.col("src").alias("node")).distinct().checkpoint(eager=True)
     n = nodes.count()
-    scores = nodes.withColumn("score", F.lit(1.0 / n)).checkpoint(eager=True)
-
-    def step(current: DataFrame) -> DataFrame:
-        flow = (trans.join(current.select(F.col("node").alias("src"), "score"), "src")
-                .groupBy(F.col("dst").alias("node"))
-                .agg(F.sum(F.col("score") * F.col("_p")).alias("_in")))
-        nxt = F.lit((1 - damping) / n) + F.lit(damping) * F.coalesce("_in", F.lit(0.0))
-        # The previous score rides along, so the convergence check only scans
-        # the checkpoint.
-        return (current.select("node", F.col("score").alias("_old"))
-                .join(flow, "node", "left")
-                .select("node", nxt.alias("score"), F.abs(nxt - F.col("_old")).alias("_moved")))
-
-    for _ in range(max_rounds):
-        scores = step(scores).checkpoint(eager=True)
-        delta = scores.agg(F.max("_moved")).first()[0]
-        if delta is not None and delta <= tol:
-            break
-    else:
-        raise RuntimeError(f"pagerank did not converge in {max_rounds} rounds")
-    scores = scores.select("node", "score")
-    return scores
+    scores = nodes.withColumn("score", F.lit(1.0 / n))
+
+    for _ in range(0, max_rounds, rounds_per_job):
+        moved = scores
+        for _ in range(rounds_per_job):
+            moved = (trans.join(moved.select(F.col("node").alias("src"), "score"), "src")
+                     .groupBy(F.col("dst").alias("node"))
+                     .agg((F.lit((1 - damping) / n) + damping * F.sum(F.col("score") * F.col("_p")))
+                          .alias("score")))
+        # The earlier score rides along, so the check only scans the checkpoint.
+        moved = (moved.join(scores.select("node", F.col("score").alias("_old")), "node")
+                 .select("node", "score", F.abs(F.col("score") - F.col("_old")).alias("_moved"))
+                 .checkpoint(eager=True))
+        scores = moved.select("node", "score")
+        delta = moved.agg(F.max("_moved")).first()[0]
+        if delta is None or delta <= tol:
+            return scores
+    raise RuntimeError(f"pagerank did not converge in {max_rounds} rounds")

@@ -80,8 +80,9 @@ def customer_rfm_scores(rental: DataFrame, payment: DataFrame, as_of=AS_OF) -> D
                        F.floor(micros_between("_last", F.lit(as_of.isoformat(sep=" ")).cast("timestamp_ntz"))
                                / F.lit(86_400_000_000)).cast("int").alias("recency_days"),
                        "frequency",
-                       F.coalesce("_paid", F.lit(0)).cast(MONEY).alias("monetary")))
-    n = base.agg(F.count(F.lit(1))).scalar()
+                       F.coalesce("_paid", F.lit(0)).cast(MONEY).alias("monetary"))
+               .checkpoint(eager=True))
+    n = base.count()
     scored = _worse_count(_worse_count(_worse_count(base, "recency_days", True),
                                        "frequency", False), "monetary", False)
 

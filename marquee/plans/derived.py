@@ -7,6 +7,9 @@
   name. Reads see the rows as of the last rebuild. A rebuild drops the table
   and rewrites it in full; the rewrite is not atomic, so readers must not run
   during a rebuild.
+* A **published version** is written beside the earlier ones and checked before
+  the table's name moves to it, so readers always find a whole table. Earlier
+  versions stay for readers that still use them.
 * A **session table** is a result saved to the shared checkpoint folder
   (lineage cut, survives executor loss) and registered as a temporary view
   for the rest of the session.
@@ -14,6 +17,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -35,6 +40,26 @@ def rebuild_snapshot(df: DataFrame, name: str, path: str) -> DataFrame:
     return spark.table(name)
 
 
+def publish_version(df: DataFrame, name: str, folder: str, rows: int | None = None) -> DataFrame:
+    """Write ``df`` to a new folder below ``folder`` and point table ``name`` at it.
+
+    With ``rows``, a version of another length is not published: the table keeps
+    its rows and the job fails.
+    """
+    spark = df.sparkSession
+    path = f"{folder}/{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    written = spark.read.parquet(path).count()
+    if rows is not None and written != rows:
+        raise ValueError(f"{name}: {written} rows written to {path}, expected {rows}")
+    if spark.catalog.tableExists(name):
+        spark.sql(f"ALTER TABLE `{name}` SET LOCATION '{path}'")
+        spark.catalog.refreshTable(name)
+    else:
+        spark.sql(f"CREATE TABLE `{name}` USING parquet LOCATION '{path}'")
+    return spark.read.parquet(path)
+
+
 def session_table(df: DataFrame, name: str) -> DataFrame:
     """Save ``df`` to the checkpoint folder and register it as view ``name``.
 

@@ -93,22 +93,27 @@ REFERENCES = (
 def dangling_references(tables: StoreTables) -> DataFrame:
     """Per reference column: rows with a non-null id and those naming no target row.
 
-    ``tables`` maps table names to DataFrames (a ``StoreTables`` works).
-    Each check pre-aggregates the referencing ids (count per id) before the
-    join, so repeated ids cost one row each.
+    ``tables`` maps table names to DataFrames (a ``StoreTables`` works). Each
+    table is read once for all its references and once as a target. Ids are
+    counted before the join, so repeated ids cost one row each.
     """
-    parts = []
-    for src, col, dst, key in REFERENCES:
-        ids = (tables.table(src).where(F.col(col).isNotNull())
-               .groupBy(F.col(col).alias("_id")).agg(F.count(F.lit(1)).alias("_n")))
-        targets = tables.table(dst).select(F.col(key).alias("_id")).distinct() \
-            .withColumn("_hit", F.lit(True))
-        parts.append(ids.join(targets, "_id", "left").agg(
-            F.lit(f"{src}.{col}").alias("reference"),
-            F.coalesce(F.sum("_n"), F.lit(0)).cast("long").alias("rows"),
-            F.coalesce(F.sum(F.when(F.col("_hit").isNull(), F.col("_n"))), F.lit(0))
-            .cast("long").alias("dangling")))
-    return reduce(DataFrame.unionByName, parts)
+    used, targets = [], []
+    for src in dict.fromkeys(r[0] for r in REFERENCES):
+        ids = [F.struct(F.lit(f"{src}.{col}").alias("reference"), F.lit(dst).alias("target"),
+                        F.col(col).alias("id")) for s, col, dst, _ in REFERENCES if s == src]
+        used.append(tables.table(src).select(F.inline(F.array(*ids))).where("id IS NOT NULL")
+                    .groupBy("reference", "target", "id").agg(F.count(F.lit(1)).alias("n")))
+    for dst, key in dict.fromkeys(r[2:] for r in REFERENCES):
+        targets.append(tables.table(dst).select(F.lit(dst).alias("target"), F.col(key).alias("id"))
+                       .where("id IS NOT NULL").distinct().withColumn("hit", F.lit(True)))
+    counts = (reduce(DataFrame.unionByName, used)
+              .join(reduce(DataFrame.unionByName, targets), ["target", "id"], "left")
+              .groupBy("reference").agg(F.sum("n").alias("rows"),
+                                        F.sum(F.when(F.col("hit").isNull(), F.col("n"))).alias("dangling")))
+    names = F.explode(F.array(*[F.lit(f"{src}.{col}") for src, col, _, _ in REFERENCES]))
+    every = tables.table("category").sparkSession.range(1).select(names.alias("reference"))
+    return every.join(counts, "reference", "left").select(
+        "reference", *[F.coalesce(c, F.lit(0)).cast("long").alias(c) for c in ("rows", "dangling")])
 
 
 DANGLING_REFERENCES_SQL = " UNION ALL ".join(

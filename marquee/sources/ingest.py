@@ -104,5 +104,8 @@ def ingest_store_tables(spark: SparkSession, root: str, out_dir: str,
         else:
             written = _write(kept, f"{out_dir}/clean/{name}")
         dropped = _write(rejected, f"{out_dir}/quarantine/{name}")
-        counts.append((name, written + dropped, written, dropped))
+        read = spark.read.parquet(path).count()
+        if read != written + dropped:
+            raise ValueError(f"{path}: {read} rows read, but {written} written and {dropped} rejected")
+        counts.append((name, read, written, dropped))
     return spark.createDataFrame(counts, COUNTS_SCHEMA)
