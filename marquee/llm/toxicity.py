@@ -2,14 +2,16 @@
 
 Disguised words ("1d10t", "stuuupid", "i d i o t") are treated as the output of a
 noisy channel. Each character of a suspicious word opens a few readings: a digit
-or sign may stand for a letter, a long run for one or two letters, a separator
-for nothing. A Viterbi search over this lattice picks the reading that a character
-language model, counted over all documents, finds likeliest. Words of plain
-letters have a single reading and stay as they are.
-
-The restored words are then scored by a decision list of word beginnings, learnt
-from labelled documents. Each rule explains toxic documents that earlier rules
-missed, so words that merely share a text with an insult earn no weight.
+or sign may stand for a letter or for itself, a long run for one or two letters, a
+separator for nothing or for a gap between words. A Viterbi search over this lattice
+picks the reading that a character language model, counted over all documents, finds
+likeliest. Plain words and plain numbers have a single reading and stay as they are.
+
+The restored words are then scored by a decision list, learnt from labelled documents.
+Its rules are whole words, beginnings that go on, and beginnings that several words of a
+text share: inflected insults recur, while a harmless word with such a stem stands alone.
+Each rule explains toxic documents that earlier rules missed, so words that merely share
+a text with an insult earn no weight.
 """
 
 from __future__ import annotations
@@ -19,6 +21,7 @@ from collections import Counter
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -30,16 +33,21 @@ from marquee.llm.columns import text_struct
 # Letters that a digit or sign may stand for.
 LOOKALIKES = {"0": "o", "1": "il", "3": "e", "4": "a", "5": "s", "7": "t", "8": "b", "9": "g",
               "@": "a", "$": "s", "!": "i", "|": "il", "+": "t"}
-SEPARATORS = ".-_*~ "
-LOOKALIKE_COST, REPEAT_COST, SEPARATOR_COST, FOREIGN_COST = 1.0, 0.5, 0.2, 12.0
+SEPARATORS = ".-_*~"
+INVISIBLE = "\u00ad\u200b\u200c\u200d\u2060\ufeff"
+LOOKALIKE_COST, REPEAT_COST, SEPARATOR_COST, UNCHANGED_COST = 1.0, 0.5, 0.2, 2.0
 
 _CLASSES = 28  # 0: no letter, 1-26: a-z, 27: any other letter
 _LONG_RUN = re.compile(r"(.)\1\1")
 _SPACED = re.compile(r"(?<!\S)(?:\S ){3,}\S(?!\S)")
 _EDGES = ".,;:!?%&*\"'()[]{}<>"
-_PREFIXES = range(3, 9)
-_REMEMBERED = 300_000
+# Signs between words that never stand for a letter, also those of scripts without blanks.
+_GAPS = re.compile(r"""[\s"#%&(),/:;<=>?\[\\\]^`{}¡¿«»\u2012-\u2027\u2030-\u205e\u3000-\u303f\uff01-\uff0f\uff1a-\uff20]+""")
+_PREFIXES = range(3, 11)
+_REMEMBERED, _LONGEST_REMEMBERED = 300_000, 100
 COVER = 3
+# Two words must share a beginning, and one more for each so many words of the text.
+WORDS_PER_SHARE = 400
 
 
 @lru_cache(maxsize=1)
@@ -80,42 +88,53 @@ def character_model(documents: DataFrame, text_col: str = "text") -> np.ndarray:
 
 def _readings(char: str, run: int) -> list[tuple[str, float]]:
     """What a run of one character may stand for, with the channel's cost."""
-    if char in LOOKALIKES:
-        letters = [(letter, LOOKALIKE_COST) for letter in LOOKALIKES[char]]
-    elif char.isalpha():
+    if char.isalpha():
         letters = [(char, 0.0)]
+    elif char in LOOKALIKES:
+        letters = [(letter, LOOKALIKE_COST) for letter in LOOKALIKES[char]]
     elif char in SEPARATORS:
-        return [("", SEPARATOR_COST)]
+        return [("", SEPARATOR_COST), (" ", 0.0)]
     else:
-        return [(char * run, FOREIGN_COST)]
+        return [("" if char in INVISIBLE else char * run, 0.0)]
+    unchanged = [] if char.isalpha() else [(char * run if char.isdigit() else " ", UNCHANGED_COST)]
     if run < 3:
-        return [(letter * run, cost) for letter, cost in letters]
-    return [(letter * n, cost + REPEAT_COST) for letter, cost in letters for n in (1, 2)]
+        return [(letter * run, cost) for letter, cost in letters] + unchanged
+    return [(letter * n, cost + REPEAT_COST) for letter, cost in letters for n in (1, 2)] + unchanged
 
 
 def restore(word: str, costs: list[list[list[float]]]) -> str:
-    """The likeliest plain spelling of a lower-case word; ties go to the first by letters."""
+    """The likeliest plain spelling of a lower-case word, with blanks where it holds
+    several; ties go to the first reading. A word of digits and signs is a number."""
     if word.isalpha() and not _LONG_RUN.search(word):
         return word
-    paths = {(0, 0): (0.0, "")}
+    if any(map(str.isdigit, word)) and not any(map(str.isalpha, word)):
+        return word
+    # Per last two classes: the cost, and the readings so far as a chain, so that a
+    # step costs the same in a word of any length.
+    paths = {(0, 0): (0.0, None)}
     at = 0
     while at < len(word):
         run = 1
         while at + run < len(word) and word[at + run] == word[at]:
             run += 1
-        reached: dict[tuple[int, int], tuple[float, str]] = {}
-        for letters, channel in _readings(word[at], run):
+        reached: dict[tuple[int, int], tuple[float, tuple | None]] = {}
+        for letters, channel in _readings(word[at], min(run, 3)):
             classes = [_class_of(letter) for letter in letters]
-            for (older, last), (cost, text) in paths.items():
+            for (older, last), (cost, chain) in paths.items():
                 cost += channel
                 for now in classes:
                     cost += costs[older][last][now]
                     older, last = last, now
-                candidate = (cost, text + letters)
-                if (older, last) not in reached or candidate < reached[older, last]:
-                    reached[older, last] = candidate
+                if (older, last) not in reached or cost < reached[older, last][0]:
+                    reached[older, last] = cost, (chain, letters)
         paths, at = reached, at + run
-    return min((cost + costs[older][last][0], text) for (older, last), (cost, text) in paths.items())[1]
+    _, chain = min(((cost + costs[older][last][0], chain) for (older, last), (cost, chain) in paths.items()),
+                   key=lambda path: path[0])
+    parts = []
+    while chain:
+        chain, letters = chain
+        parts.append(letters)
+    return "".join(reversed(parts))
 
 
 def _words(text: str) -> set[str]:
@@ -130,37 +149,57 @@ def _words(text: str) -> set[str]:
 
 
 class _Remembering(dict):
-    """Results by word, worked out once; emptied when it has grown large."""
+    """Results by word, worked out once; emptied when it has grown large. Very long
+    words are worked out each time, which bounds the memory."""
 
     def __init__(self, work: Callable[[str], object]):
         self._work = work
 
     def __missing__(self, word: str):
-        if len(self) >= _REMEMBERED:
-            self.clear()
-        self[word] = result = self._work(word)
+        result = self._work(word)
+        if len(word) <= _LONGEST_REMEMBERED:
+            if len(self) >= _REMEMBERED:
+                self.clear()
+            self[word] = result
         return result
 
 
-def _features(word: str, costs) -> tuple[str, ...]:
-    """Beginnings of the restored word, and the whole word with an end mark."""
-    restored = restore(word, costs)
-    return (*(restored[:n] for n in _PREFIXES if n <= len(restored)), restored + "$")
+def _features(token: str, costs) -> tuple[str, ...]:
+    """Beginnings of the restored words that go on, and the whole words with ``$``."""
+    if token.isalpha():
+        words = [restore(token, costs)]
+    else:
+        words = [word for part in _GAPS.split(token) for word in restore(part.strip(_EDGES), costs).split()]
+    return tuple(dict.fromkeys(feature for word in words for feature in
+                               (*(word[:n] for n in _PREFIXES if n < len(word)), word + "$")))
+
+
+def _text_features(text: str, features: _Remembering) -> set[str]:
+    """The features of all words, and with ``+`` the beginnings that several words share."""
+    words = _words(text)
+    counts = Counter(chain.from_iterable(map(features.__getitem__, words)))
+    needed = 2 + len(words) // WORDS_PER_SHARE
+    return {*counts, *(f"{f}+" for f, n in counts.items() if n >= needed and f[-1] != "$")}
+
+
+def _finder(names: set[str], costs) -> Callable[[str], set[str]]:
+    """A function that finds which of the features ``names`` a text has."""
+    wanted = names | {name[:-1] for name in names if name[-1] == "+"}
+    features = _Remembering(lambda word: tuple(f for f in _features(word, costs) if f in wanted))
+    return lambda text: names & _text_features(text, features)
 
 
 @dataclass
 class ToxicityModel:
-    """``rules``: probability of a toxic document, by word beginning; ``base``: of a
+    """``rules``: probability of a toxic document, by feature; ``base``: of a
     document that no rule fits."""
     costs: list[list[list[float]]]
     rules: dict[str, float]
     base: float
 
     def scorer(self) -> Callable[[str], float]:
-        rules = self.rules
-        weights = _Remembering(lambda word: max(
-            (rules[f] for f in _features(word, self.costs) if f in rules), default=0.0))
-        return lambda text: max(map(weights.__getitem__, _words(text)), default=0.0) or self.base
+        find = _finder(set(self.rules), self.costs)
+        return lambda text: max(map(self.rules.__getitem__, find(text)), default=self.base)
 
 
 def _count_features(costs) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
@@ -169,11 +208,12 @@ def _count_features(costs) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.R
         for batch in batches:
             counts = (Counter(), Counter())
             for text, toxic in zip(batch["text"], batch["toxic"]):
-                counts[toxic.as_py()].update(set().union(*map(features.__getitem__, _words(text.as_py()))))
+                counts[toxic.as_py()].update(_text_features(text.as_py(), features))
             names = list(counts[1])
-            yield pa.record_batch({"feature": pa.array(names, pa.string()),
-                                   "toxic": pa.array(list(counts[1].values()), pa.int64()),
-                                   "clean": pa.array([counts[0][f] for f in names], pa.int64())})
+            clean = [name for name in counts[0] if name not in counts[1]]
+            yield pa.record_batch({"feature": pa.array(names + clean, pa.string()),
+                                   "toxic": pa.array([counts[1][f] for f in names + clean], pa.int64()),
+                                   "clean": pa.array([counts[0][f] for f in names + clean], pa.int64())})
     return count
 
 
@@ -190,6 +230,7 @@ def _decision_list(examples: list[tuple[int, list[str]]], min_toxic: int) -> tup
         totals[toxic].update(features)
     left = [[0, features] for toxic, features in examples if toxic]
     rules: dict[str, float] = {}
+    stems: list[str] = []
     while True:
         fresh, gain = Counter(), Counter()
         for fitting, features in left:
@@ -197,7 +238,7 @@ def _decision_list(examples: list[tuple[int, list[str]]], min_toxic: int) -> tup
             if not fitting:
                 fresh.update(features)
         worth = {f: (n - 4 * totals[0][f], len(f)) for f, n in gain.items()
-                 if not any(f.startswith(rule) or rule.startswith(f) for rule in rules)
+                 if not any(f.startswith(stem) or stem.startswith(f.rstrip("$+")) for stem in stems)
                  and (fresh[f] - 4 * totals[0][f] >= min_toxic
                       or n - 4 * totals[0][f] >= COVER ** 2 * min_toxic)}
         if not worth:
@@ -205,6 +246,7 @@ def _decision_list(examples: list[tuple[int, list[str]]], min_toxic: int) -> tup
         # Of equally good beginnings the longest is the most specific one.
         best = min(worth, key=lambda f: (-worth[f][0], -worth[f][1], f))
         rules[best] = (totals[1][best] + rate) / (totals[1][best] + totals[0][best] + 1)
+        stems.append(best.rstrip("$+"))
         for example in left:
             example[0] += best in example[1]
         left = [example for example in left if example[0] < COVER]
@@ -234,8 +276,8 @@ def learn_toxicity(documents: DataFrame, labels: DataFrame, id_col: str = "doc_i
     names = {row.feature for row in candidates.collect()}
 
     def prepare():
-        wanted = _Remembering(lambda word: names.intersection(_features(word, costs)))
-        return lambda text: (sorted(set().union(*map(wanted.__getitem__, _words(text)))),)
+        find = _finder(names, costs)
+        return lambda text: (sorted(find(text)),)
 
     held = text_struct(prepare, "features array<string>")
     rows = examples.select("toxic", held("text").alias("_r")).select("toxic", "_r.features").collect()
