@@ -38,8 +38,8 @@ _SCOPES = {"table", "td", "th", "html"}
 
 _TAG = re.compile(r"<(?:!--|(/?)([A-Za-z][^\s/>]*)|[!?])")
 _ATTRIBUTES = re.compile(r"""(?:"[^"]*+"|'[^']*+'|[^>"'])*+>""")
-_HIDING = re.compile(r"""(?:^|\s)hidden(?=[\s=/>])|(?:display\s*:\s*none|visibility\s*:\s*hidden)""", re.I)
-_ORDER_START = re.compile(r"""\bstart\s*=\s*["']?(\d{1,9})""", re.I)
+_ATTRIBUTE = re.compile(r"""([^\s"'>/=]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+)))?""")
+_HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.I)
 # White space that is not already a single blank.
 _SPACES = re.compile(r"[\x20\t\n\r\f]{2,}|[\t\n\r\f]")
 
@@ -47,6 +47,28 @@ _SPACES = re.compile(r"[\x20\t\n\r\f]{2,}|[\t\n\r\f]")
 COLUMN_WIDTH = 60
 
 
+def _attributes(raw: str) -> dict[str, str]:
+    """Values by lower-case name; the first of a repeated name counts."""
+    found: dict[str, str] = {}
+    for name, *values in _ATTRIBUTE.findall(raw):
+        found.setdefault(name.lower(), "".join(values))
+    return found
+
+
+def _hides(raw: str) -> bool:
+    """Whether an element with these attributes is invisible."""
+    lowered = raw.lower()
+    if "hidden" not in lowered and "none" not in lowered:
+        return False
+    attributes = _attributes(raw)
+    return "hidden" in attributes or bool(_HIDING_STYLE.search(attributes.get("style", "")))
+
+
+def _number(raw: str, name: str, default: int) -> int:
+    value = _attributes(raw).get(name, "").strip() if name in raw.lower() else ""
+    return int(value[:9]) if value.isascii() and value.isdigit() else default
+
+
 class _Canvas:
     """Lines of text; blanks and line breaks are held back until text follows."""
 
@@ -130,7 +152,7 @@ class _Page:
             self.canvas.line(2)
         if tag in _VOID:
             return
-        element = {"tag": tag, "hides": tag in _HIDDEN or bool(attributes and _HIDING.search(attributes))}
+        element = {"tag": tag, "hides": tag in _HIDDEN or _hides(attributes)}
         self.open.append(element)
         self.count[tag] += 1
         self.hidden += element["hides"]
@@ -141,8 +163,7 @@ class _Page:
         if tag in _BLOCKS:
             self.canvas.line(2 if tag in _SPACED else 1)
         if tag in ("ul", "ol", "menu"):
-            first = _ORDER_START.search(attributes)
-            element["next"] = (int(first[1]) if first else 1) if tag == "ol" else None
+            element["next"] = _number(attributes, "start", 1) if tag == "ol" else None
             self.canvas.indent += 1
         elif tag == "li":
             owner = next((e for e in reversed(self.open) if "next" in e), None)
@@ -155,8 +176,7 @@ class _Page:
         elif tag == "tr" and (table := self._inside("table")):
             table.setdefault("rows", []).append([])
         elif tag in ("td", "th") and (table := self._inside("table")):
-            span = re.search(r"""colspan\s*=\s*["']?(\d{1,3})""", attributes, re.I)
-            element["span"] = max(1, int(span[1])) if span else 1
+            element["span"] = min(1000, max(1, _number(attributes, "colspan", 1)))
             element["outer"], self.canvas = self.canvas, _Canvas()
 
     def _inside(self, tag: str) -> dict | None:
