@@ -39,11 +39,16 @@ def _rolling(data: np.ndarray) -> np.ndarray:
 
 
 def _signature(rolled: np.ndarray, block: int) -> str:
-    """One character per chunk; a chunk ends where the rolling hash is 0 modulo ``block``."""
+    """One character per chunk; a chunk ends where the rolling hash is 0 modulo ``block``.
+    Of more than three equal characters in a row three stay, or a text that repeats
+    itself could have a signature as long as the text."""
     ends = np.flatnonzero(rolled % np.uint32(block) == 0) + 1
     starts = np.concatenate([[0], ends[ends < len(rolled)]])
     chunks = np.add.reduceat(rolled, starts, dtype=np.uint32) * _ROLL
-    return _ALPHABET[chunks >> np.uint32(26)].tobytes().decode("ascii")
+    letters = _ALPHABET[chunks >> np.uint32(26)]
+    same = letters[1:] == letters[:-1]
+    fourth = np.concatenate([np.zeros(3, bool), same[2:] & same[1:-1] & same[:-2]])[:len(letters)]
+    return letters[~fourth].tobytes().decode("ascii")
 
 
 def piecewise_hash(text: str) -> str:

@@ -34,7 +34,8 @@ _OWNERS = ("client", "account", "access", "user", "login")
 _IDENTIFIER = re.compile(r"""(?:client|account|access|user|login)(?:[_-]?(?:key[_-]?)?(?:id|name))?"""
                          r"""["']?\x20*[:=]\x20*["']?[A-Za-z0-9_.@-]{4,}""", re.IGNORECASE | re.ASCII)
 _TOKEN = re.compile(r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{20,}={0,2}")
-_ENDPOINT = re.compile(r"""[A-Za-z][A-Za-z0-9+.-]*://[^\s"'<>]+""")
+# Schemes are short; without a limit, a long unbroken text would be searched from every letter.
+_ENDPOINT = re.compile(r"""[A-Za-z][A-Za-z0-9+.-]{0,30}://[^\s"'<>]+""")
 _BLANK_LINE = re.compile(r"\n[\x20\t\r]*\n")
 
 Span = tuple[int, int, int]

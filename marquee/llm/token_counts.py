@@ -9,6 +9,7 @@ are never kept. Ties go to the piece that starts first, as in the tokenizer.
 from __future__ import annotations
 
 from functools import lru_cache
+from heapq import merge
 from math import inf
 
 import ahocorasick
@@ -19,7 +20,7 @@ from marquee.llm.columns import text_struct
 
 WORD_MARK = "▁"
 _UNKNOWN_PENALTY = 10.0
-_REMEMBERED = 600_000
+_REMEMBERED, _LONGEST_REMEMBERED = 600_000, 100
 
 Pieces = tuple[tuple[str, float], ...]
 
@@ -50,9 +51,9 @@ class TokenCounter:
         matches = self._automaton.iter(marked) if len(self._automaton) else iter(())
         if self._single.issuperset(marked):
             return matches
-        unknown = [(end, (0, self._unknown, len(char.encode("utf-8"))))
-                   for end, char in enumerate(marked) if char not in self._single]
-        return sorted([*matches, *unknown], key=lambda match: (match[0], -match[1][0]))
+        unknown = ((end, (0, self._unknown, len(char.encode("utf-8"))))
+                   for end, char in enumerate(marked) if char not in self._single)
+        return merge(matches, unknown, key=lambda match: (match[0], -match[1][0]))
 
     def _count_word(self, word: str) -> int:
         marked = WORD_MARK + word
@@ -63,9 +64,10 @@ class TokenCounter:
             if total > scores[end + 1]:
                 scores[end + 1] = total
                 counts[end + 1] = counts[end - back] + tokens
-        if len(self._known) >= _REMEMBERED:
-            self._known.clear()
-        self._known[word] = counts[-1]
+        if len(word) <= _LONGEST_REMEMBERED:
+            if len(self._known) >= _REMEMBERED:
+                self._known.clear()
+            self._known[word] = counts[-1]
         return counts[-1]
 
     def count(self, text: str) -> int:
