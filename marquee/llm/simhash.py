@@ -129,16 +129,47 @@ def links(entries: DataFrame, max_bits: int = 3, crowded: int = CROWDED) -> Data
             .unionByName(_stars(index.join(full, ["list", "key"], "left_semi"), max_bits)).distinct())
 
 
+def _grouped(documents: DataFrame, id_col: str, text_col: str, shingle: int, max_bits: int) -> DataFrame:
+    """``(id, text_hash, simhash, least, component)`` of every row; ``least`` is the
+    smallest id of the component. Fingerprints are the nodes, so neither repeated nor
+    null ids join or part groups."""
+    keyed = documents.select(F.struct(F.col(id_col).alias("id"), F.xxhash64(text_col).alias("text_hash")).alias("_k"),
+                             F.col(text_col).alias("_text"))
+    prints = fingerprints(keyed, "_k", "_text", shingle).select("_k.*", "simhash").checkpoint()
+    entries = prints.groupBy("simhash").agg(F.min("id").alias("own")).checkpoint()
+    groups = connected_components(links(entries.select(F.col("simhash").alias("id"), "simhash"), max_bits), "a", "b")
+    linked = entries.join(groups.select(F.col("node").alias("simhash"), "component"), "simhash")
+    members = (linked.select("simhash", "component")
+               .join(linked.groupBy("component").agg(F.min("own").alias("least")), "component"))
+    known = (entries.join(members, "simhash", "left")
+             .select("simhash", F.coalesce("least", "own").alias("least"),
+                     F.coalesce("component", "simhash").alias("component")))
+    return prints.join(known, "simhash")
+
+
 def near_duplicates(documents: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                     shingle: int = 3, max_bits: int = 3) -> DataFrame:
-    """One row per document: the id, ``fingerprint`` (16 hexadecimal digits) and
-    ``component_id``, the smallest id reachable over fingerprints that differ in
-    at most ``max_bits`` bits. Rows that repeat an id are the same document."""
-    prints = fingerprints(documents, id_col, text_col, shingle).checkpoint()
-    entries = prints.groupBy("simhash").agg(F.min(id_col).alias("id")).checkpoint()
-    groups = connected_components(links(entries, max_bits), "a", "b")
-    known = (entries.join(groups.select(F.col("node").alias("id"), "component"), "id", "left")
-             .select("simhash", F.coalesce("component", "id").alias("component_id")))
-    return (prints.join(known, "simhash")
-            .select(id_col, F.lower(F.lpad(F.hex("simhash"), 16, "0")).alias("fingerprint"),
-                    "component_id"))
+    """One row per row of ``documents``: the id, ``fingerprint`` (16 hexadecimal digits)
+    and ``component_id``, the smallest id reachable over fingerprints that differ in at
+    most ``max_bits`` bits; null where all ids of the group are."""
+    return (_grouped(documents, id_col, text_col, shingle, max_bits)
+            .select(F.col("id").alias(id_col), F.lower(F.lpad(F.hex("simhash"), 16, "0")).alias("fingerprint"),
+                    F.col("least").alias("component_id")))
+
+
+def drop_near_duplicates(documents: DataFrame, id_col: str = "doc_id", text_col: str = "text",
+                         shingle: int = 3, max_bits: int = 3) -> DataFrame:
+    """The documents, all columns kept, with one row of each near-duplicate group: that
+    with the smallest id, null ids last. Rows that repeat its id and text go as well."""
+    keys = (_grouped(documents, id_col, text_col, shingle, max_bits)
+            .groupBy("component", F.struct(F.col("id").isNull().alias("unnamed"), "id", "text_hash").alias("key"))
+            .agg(F.count(F.lit(1)).alias("n")))
+    first = keys.groupBy("component").agg(F.min("key").alias("first"))
+    # What is not simply kept: keys to drop, and kept ones that several rows have.
+    marked = (keys.join(first, "component").withColumn("_keep", F.col("key") == F.col("first"))
+              .where("n > 1 OR NOT _keep")
+              .select(F.col("key.id").alias("_id"), F.col("key.text_hash").alias("_hash"), "_keep").checkpoint())
+    texts = documents.withColumn("_text_hash", F.xxhash64(text_col))
+    same = F.col(id_col).eqNullSafe(F.col("_id")) & (F.col("_text_hash") == F.col("_hash"))
+    repeated = texts.join(marked.where("_keep"), same, "left_semi").dropDuplicates([id_col, "_text_hash"])
+    return texts.join(marked, same, "left_anti").unionByName(repeated).drop("_text_hash")

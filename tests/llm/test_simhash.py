@@ -84,3 +84,15 @@ def test_repeated_rows_and_empty_table(spark):
     assert sorted((r.doc_id, r.component_id) for r in simhash.near_duplicates(twice).collect()) == \
         [(3, 3), (3, 3), (5, 3)]
     assert simhash.near_duplicates(spark.createDataFrame([], schema)).collect() == []
+
+
+def test_one_row_of_each_group_stays(spark):
+    rows = [(3, "river stone", "a"), (3, "river stone", "a"), (3, "another text", "b"), (2, "another text", "c"),
+            (None, "another text", "d"), (None, "no id here", "e"), (None, "no id here", "f"), (9, None, "g"),
+            (8, "", "h")]
+    documents = spark.createDataFrame(rows, "doc_id long, text string, component string")
+    kept = simhash.drop_near_duplicates(documents)
+    assert kept.columns == documents.columns
+    assert sorted((r.doc_id or 0, r.text) for r in kept.collect()) == \
+        [(0, "no id here"), (2, "another text"), (3, "river stone"), (8, "")]
+    assert simhash.drop_near_duplicates(documents.limit(0)).collect() == []
