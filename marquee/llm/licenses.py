@@ -1,13 +1,14 @@
 """Licence scan: notices matched to templates, then inherited down the directory tree.
 
-Every line of every file, and every run of neighbouring lines that speak of
-licences, is compared with the templates by the cosine of sparse TF-IDF vectors.
-Document frequencies come from all files. A file without a notice of its own takes
+Each template is compared with stretches of its own length, laid over the text so that
+one of its cue words falls where the template has it, by the cosine of sparse TF-IDF
+vectors. Words before and after a notice therefore do not count, nor do line breaks.
+Version numbers must be there as such: other versions are other licences. Weights come
+from the share of all files that have a term. A file without a notice of its own takes
 the licence of the nearest directory above it that has a licence file.
 
-Most lines cannot match and are skipped without losing a match: the rarest terms of
-each template are its cues, and the terms besides them weigh too little to reach the
-threshold on their own.
+The cues of a template are heavy terms, enough of them that the others weigh too little
+to reach the threshold on their own, so texts without cues are skipped.
 """
 
 from __future__ import annotations
@@ -15,6 +16,7 @@ from __future__ import annotations
 import re
 from collections import Counter
 from collections.abc import Iterator, Mapping
+from dataclasses import dataclass
 from math import log, sqrt
 
 import pyarrow as pa
@@ -56,64 +58,89 @@ TEMPLATES: dict[str, tuple[str, ...]] = {
 LICENSE_FILES = r"(?i)^(licen[cs]e|copying|notice|unlicense)([.-].*)?$"
 THRESHOLD = 0.7
 
+# Terms in fewer files weigh no more, so that weights do not grow with the number of files.
+RAREST_SHARE = 1e-4
+
 _TERM = re.compile(r"[^\W_]+(?:\.[0-9]+)*")
-Vector = dict[str, float]
+_VERSION = re.compile(r"v?([0-9]+(?:\.[0-9]+)*?)(?:\.0)*")
 
 
 def terms_of(text: str) -> list[str]:
-    return _TERM.findall(text.lower())
+    """Lower-case words; version numbers without ``v`` and closing zeros."""
+    return [version[1] if (term[-1].isdigit() and (version := _VERSION.fullmatch(term))) else term
+            for term in _TERM.findall(text.lower())]
 
 
-def _unit(terms: Counter, idf: Mapping[str, float], other: float = 0.0) -> Vector:
-    """TF-IDF vector of length one; terms outside ``idf`` only add ``other`` to the length."""
-    weights = {t: n * idf[t] for t, n in terms.items() if t in idf}
-    outside = sum((n * other) ** 2 for t, n in terms.items() if t not in idf)
-    norm = sqrt(sum(w * w for w in weights.values()) + outside)
-    return {t: w / norm for t, w in weights.items()} if norm else {}
+@dataclass(frozen=True)
+class _Template:
+    name: str
+    length: int
+    weights: dict[str, float]  # TF-IDF vector of length one
+    versions: frozenset[str]
 
 
-def _cues(template: Vector, threshold: float) -> set[str]:
-    """The heaviest terms, as few as leave the others below ``threshold`` together."""
+def _cues(template: _Template, threshold: float, known: set[str]) -> set[str]:
+    """Terms that leave the others below ``threshold`` together: those ``known`` from
+    other templates, then the heaviest."""
     rest, cues = 1.0, set()
-    for term, weight in sorted(template.items(), key=lambda item: (-item[1], item[0])):
+    for term, weight in sorted(template.weights.items(), key=lambda t: (t[0] not in known, -t[1], t[0])):
         if rest < threshold ** 2 - 1e-9:
             break
-        cues.add(term)
-        rest -= weight * weight
+        if term not in template.versions:
+            cues.add(term)
+            rest -= weight * weight
     return cues
 
 
 class LicenseMatcher:
     def __init__(self, templates: Mapping[str, tuple[str, ...]], idf: Mapping[str, float],
-                 unseen: float, threshold: float = THRESHOLD):
-        self._idf, self._unseen, self._threshold = idf, unseen, threshold
-        self._templates = [(name, _unit(Counter(terms_of(text)), idf))
-                           for name, texts in sorted(templates.items()) for text in texts]
-        self._cues = set().union(*(_cues(vector, threshold) for _, vector in self._templates))
-
-    def _best(self, terms: Counter) -> tuple[float, str | None]:
-        vector = _unit(terms, self._idf, self._unseen)
-        best = (0.0, None)
-        for name, template in self._templates:
-            cosine = sum(weight * vector.get(term, 0.0) for term, weight in template.items())
-            if cosine >= self._threshold and cosine > best[0]:
-                best = (cosine, name)
-        return best
+                 threshold: float = THRESHOLD):
+        self._idf, self._threshold = idf, threshold
+        # A foreign word within a notice weighs as much as a usual word of the templates.
+        self._other = sum(idf.values()) / max(1, len(idf))
+        self._places: dict[str, list[tuple[_Template, int]]] = {}
+        known: set[str] = set()
+        for name, texts in sorted(templates.items()):
+            for terms in map(terms_of, texts):
+                weights = {term: n * idf[term] for term, n in Counter(terms).items()}
+                norm = sqrt(sum(w * w for w in weights.values()))
+                template = _Template(name, len(terms), {t: w / norm for t, w in weights.items()},
+                                     frozenset(t for t in terms if t[0].isdigit()))
+                cues = _cues(template, threshold, known)
+                known |= cues
+                for at, term in enumerate(terms):
+                    if term in cues:
+                        self._places.setdefault(term, []).append((template, at))
+        self._cue = re.compile("|".join(rf"{re.escape(cue)}(?![^\W_])" for cue in sorted(known)) or "(?!)")
+
+    def _cosine(self, template: _Template, stretch: list[str]) -> float:
+        if not template.versions.issubset(stretch):
+            return 0.0
+        dot = norm = 0.0
+        for term, n in Counter(stretch).items():
+            weight = n * self._idf.get(term, self._other)
+            norm += weight * weight
+            dot += weight * template.weights.get(term, 0.0)
+        return dot / sqrt(norm)
 
     def match(self, text: str) -> tuple[str | None, float]:
-        """The licence with the highest cosine, and that cosine; ties go to the first name."""
+        """The licence with the highest cosine, and that cosine; of equal ones the longest
+        template decides, then the first name."""
         lowered = text.lower()
-        if not any(cue in lowered for cue in self._cues):
+        if not self._cue.search(lowered):
             return None, 0.0
-        best, block = (0.0, None), Counter()
-        for line in [*lowered.split("\n"), ""]:
-            terms = Counter(terms_of(line)) if any(cue in line for cue in self._cues) else Counter()
-            if terms and not self._cues.isdisjoint(terms):
-                block += terms
-                best = max(best, self._best(terms), self._best(block), key=lambda found: found[0])
-            else:
-                block = Counter()
-        return best[1], min(best[0], 1.0)
+        terms, best, seen = terms_of(lowered), (0.0, 0, None), set()
+        for at, term in enumerate(terms):
+            for template, offset in self._places.get(term, ()):
+                start = max(0, at - offset)
+                stretch = tuple(terms[start:start + template.length])
+                if (id(template), stretch) in seen:
+                    continue
+                seen.add((id(template), stretch))
+                cosine = round(min(1.0, self._cosine(template, stretch)), 9)
+                if cosine >= self._threshold and (cosine, template.length) > best[:2]:
+                    best = (cosine, template.length, template.name)
+        return best[2], best[0]
 
 
 def _count_terms(vocabulary: frozenset[str]):
@@ -131,6 +158,14 @@ def _count_terms(vocabulary: frozenset[str]):
     return count
 
 
+def matcher_from_counts(counts: Mapping[str, int], total: int,
+                        templates: Mapping[str, tuple[str, ...]] = TEMPLATES) -> LicenseMatcher:
+    """A matcher for ``total`` files, of which ``counts`` have each term."""
+    vocabulary = {t for texts in templates.values() for text in texts for t in terms_of(text)}
+    return LicenseMatcher(templates, {term: 1 - log(max(counts.get(term, 0) / max(1, total), RAREST_SHARE))
+                                      for term in vocabulary})
+
+
 def learn_matcher(files: DataFrame, text_col: str = "text",
                   templates: Mapping[str, tuple[str, ...]] = TEMPLATES) -> LicenseMatcher:
     """A matcher whose term weights come from document frequencies over all ``files``."""
@@ -139,9 +174,7 @@ def learn_matcher(files: DataFrame, text_col: str = "text",
               files.select(F.col(text_col).alias("text"))
               .mapInArrow(_count_terms(vocabulary), "term string, n long")
               .groupBy("term").agg(F.sum("n").alias("n")).collect()}
-    total = counts.get("", 0)
-    idf = {term: log((total + 1) / (counts.get(term, 0) + 1)) + 1 for term in vocabulary}
-    return LicenseMatcher(templates, idf, log(total + 1) / 2 + 1)
+    return matcher_from_counts(counts, counts.get("", 0), templates)
 
 
 def scan_licenses(files: DataFrame, path_col: str = "path", text_col: str = "text") -> DataFrame:
