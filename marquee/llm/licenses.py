@@ -25,26 +25,74 @@ from pyspark.sql import functions as F
 
 from marquee.llm.columns import text_struct
 
+
+def _gnu(kind: str, version: str) -> tuple[str, ...]:
+    named = f"GNU {kind}General Public License"
+    return (
+        f"This work is licensed under the {named}, version {version}.",
+        f"{named}, version {version}",
+        f"{named} v{version}",
+        f"you can redistribute it and/or modify it under the terms of the {named} version {version} as "
+        "published by the Free Software Foundation",
+        "This program is free software: you can redistribute it and/or modify it under the terms of "
+        f"the {named} as published by the Free Software Foundation, either version "
+        f"{version} of the License, or (at your option) any later version.",
+    )
+
+
+def _creative_commons() -> dict[str, tuple[str, ...]]:
+    parts = {"BY": "Attribution", "NC": "NonCommercial", "ND": "NoDerivatives", "SA": "ShareAlike"}
+    older = {"NonCommercial": "Non-Commercial", "NoDerivatives": "No Derivative Works", "ShareAlike": "Share Alike"}
+    notices = {}
+    for kind in ("BY", "BY-SA", "BY-ND", "BY-NC", "BY-NC-SA", "BY-NC-ND"):
+        name = "-".join(parts[part] for part in kind.split("-"))
+        spellings = {name, name.replace("NoDerivatives", "NoDerivs")}
+        for new, old in older.items():
+            spellings |= {spelling.replace(new, old) for spelling in spellings}
+        for version, area in (("1.0", "Generic"), ("2.0", "Generic"), ("2.5", "Generic"), ("3.0", "Unported"),
+                              ("4.0", "International")):
+            notices[f"CC-{kind}-{version}"] = (
+                f"Licensed under CC {kind} {version}.", f"CC {kind} {version}",
+                *(f"licensed under a Creative Commons {spelling} {version} {area} License."
+                  for spelling in sorted(spellings)))
+    return notices
+
+
+_BSD = ("Redistribution and use in source and binary forms, with or without modification, are "
+        "permitted provided that the following conditions are met")
 # Notices as commonly written in source headers, by SPDX identifier.
 TEMPLATES: dict[str, tuple[str, ...]] = {
+    "AGPL-3.0": _gnu("Affero ", "3"),
     "Apache-2.0": (
         "Licensed under the Apache License, Version 2.0.",
         "Licensed under the Apache License, Version 2.0 (the \"License\"); you may not use this file "
         "except in compliance with the License. You may obtain a copy of the License at",
     ),
+    "BSD-2-Clause": (_BSD, "Licensed under the BSD 2-Clause License.", "Simplified BSD License"),
     "BSD-3-Clause": (
-        "Redistribution and use in source and binary forms, with or without modification, are "
-        "permitted provided that the following conditions are met",
+        "Neither the name of the copyright holder nor the names of its contributors may be used to "
+        "endorse or promote products derived from this software without specific prior written permission",
+        "Licensed under the BSD 3-Clause License.", "New BSD License",
     ),
-    "CC-BY-4.0": (
-        "This work is licensed under a Creative Commons Attribution 4.0 International License.",
+    "CC0-1.0": (
+        "Licensed under CC0 1.0.", "CC0 1.0 Universal",
+        "To the extent possible under law, the author has waived all copyright and related or "
+        "neighboring rights to this work",
     ),
-    "GPL-3.0": (
-        "This work is licensed under the GNU General Public License, version 3.",
-        "This program is free software: you can redistribute it and/or modify it under the terms of "
-        "the GNU General Public License as published by the Free Software Foundation, either version "
-        "3 of the License, or (at your option) any later version.",
+    **_creative_commons(),
+    "GPL-1.0-or-later": ("licensed under the GNU General Public License",),
+    "GPL-2.0": _gnu("", "2"),
+    "GPL-3.0": _gnu("", "3"),
+    "ISC": (
+        "Released under the ISC License.",
+        "Permission to use, copy, modify, and/or distribute this software for any purpose with or "
+        "without fee is hereby granted, provided that the above copyright notice and this permission "
+        "notice appear in all copies.",
     ),
+    "LGPL-2.0": _gnu("Library ", "2"),
+    "LGPL-2.0-or-later": ("licensed under the GNU Lesser General Public License",),
+    "LGPL-2.1": _gnu("Lesser ", "2.1"),
+    "LGPL-3.0": _gnu("Lesser ", "3"),
     "MIT": (
         "Released under the MIT License.",
         "Permission is hereby granted, free of charge, to any person obtaining a copy of this software "
@@ -55,6 +103,9 @@ TEMPLATES: dict[str, tuple[str, ...]] = {
         "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.",
     ),
 }
+# Notices that are also the beginning of a more exact one, which then decides.
+MORE_EXACT = {"BSD-2-Clause": ("BSD-3-Clause",), "GPL-1.0-or-later": ("GPL-2.0", "GPL-3.0"),
+              "LGPL-2.0-or-later": ("LGPL-2.0", "LGPL-2.1", "LGPL-3.0")}
 LICENSE_FILES = r"(?i)^(licen[cs]e|copying|notice|unlicense)([.-].*)?$"
 THRESHOLD = 0.7
 
@@ -125,11 +176,11 @@ class LicenseMatcher:
 
     def match(self, text: str) -> tuple[str | None, float]:
         """The licence with the highest cosine, and that cosine; of equal ones the longest
-        template decides, then the first name."""
+        template decides, then the first name. One of ``MORE_EXACT`` goes before its beginning."""
         lowered = text.lower()
         if not self._cue.search(lowered):
             return None, 0.0
-        terms, best, seen = terms_of(lowered), (0.0, 0, None), set()
+        terms, found, seen = terms_of(lowered), {}, set()
         for at, term in enumerate(terms):
             for template, offset in self._places.get(term, ()):
                 start = max(0, at - offset)
@@ -138,9 +189,13 @@ class LicenseMatcher:
                     continue
                 seen.add((id(template), stretch))
                 cosine = round(min(1.0, self._cosine(template, stretch)), 9)
-                if cosine >= self._threshold and (cosine, template.length) > best[:2]:
-                    best = (cosine, template.length, template.name)
-        return best[2], best[0]
+                if cosine >= self._threshold:
+                    found[template.name] = max(found.get(template.name, (0.0, 0)), (cosine, template.length))
+        exact = {name: rank for name, rank in found.items() if found.keys().isdisjoint(MORE_EXACT.get(name, ()))}
+        if not exact:
+            return None, 0.0
+        best = min(exact, key=lambda name: (-exact[name][0], -exact[name][1], name))
+        return best, exact[best][0]
 
 
 def _count_terms(vocabulary: frozenset[str]):
