@@ -2,10 +2,10 @@
 
 Disguised words ("1d10t", "stuuupid", "i d i o t") are treated as the output of a
 noisy channel. Each character of a suspicious word opens a few readings: a digit
-or sign may stand for a letter or for itself, a long run for one or two letters, a
-separator for nothing or for a gap between words. A Viterbi search over this lattice
+or sign may stand for a letter or for itself, a repeated letter for one or two, a
+separator for nothing or for a gap between words, and so may a blank between single letters. A Viterbi search over this lattice
 picks the reading that a character language model, counted over all documents, finds
-likeliest. Plain words and plain numbers have a single reading and stay as they are.
+likeliest. Words without repeated letters and plain numbers have a single reading and stay as they are.
 
 The restored words are then scored by a decision list, learnt from labelled documents.
 Its rules are whole words, beginnings that go on, and beginnings that several words of a
@@ -34,11 +34,13 @@ from marquee.llm.columns import text_struct
 LOOKALIKES = {"0": "o", "1": "il", "3": "e", "4": "a", "5": "s", "7": "t", "8": "b", "9": "g",
               "@": "a", "$": "s", "!": "i", "|": "il", "+": "t"}
 SEPARATORS = ".-_*~"
+SPELLING_BLANK = "\ue000"  # stands for a blank between single characters
 INVISIBLE = "\u00ad\u200b\u200c\u200d\u2060\ufeff"
 LOOKALIKE_COST, REPEAT_COST, SEPARATOR_COST, UNCHANGED_COST = 1.0, 0.5, 0.2, 2.0
+GAP_COST = 2.0  # of a blank between single characters that parts two words; most join letters
 
 _CLASSES = 28  # 0: no letter, 1-26: a-z, 27: any other letter
-_LONG_RUN = re.compile(r"(.)\1\1")
+_REPEATED = re.compile(r"(.)\1")
 _SPACED = re.compile(r"(?<!\S)(?:\S ){3,}\S(?!\S)")
 _EDGES = ".,;:!?%&*\"'()[]{}<>"
 # Signs between words that never stand for a letter, also those of scripts without blanks.
@@ -92,20 +94,25 @@ def _readings(char: str, run: int) -> list[tuple[str, float]]:
         letters = [(char, 0.0)]
     elif char in LOOKALIKES:
         letters = [(letter, LOOKALIKE_COST) for letter in LOOKALIKES[char]]
+    elif char == SPELLING_BLANK:
+        return [("", SEPARATOR_COST), (" ", GAP_COST)]
     elif char in SEPARATORS:
         return [("", SEPARATOR_COST), (" ", 0.0)]
     else:
         return [("" if char in INVISIBLE else char * run, 0.0)]
     unchanged = [] if char.isalpha() else [(char * run if char.isdigit() else " ", UNCHANGED_COST)]
-    if run < 3:
-        return [(letter * run, cost) for letter, cost in letters] + unchanged
+    if run == 1:
+        return letters + unchanged
+    if run == 2:
+        return [reading for letter, cost in letters
+                for reading in ((letter * 2, cost), (letter, cost + REPEAT_COST))] + unchanged
     return [(letter * n, cost + REPEAT_COST) for letter, cost in letters for n in (1, 2)] + unchanged
 
 
 def restore(word: str, costs: list[list[list[float]]]) -> str:
     """The likeliest plain spelling of a lower-case word, with blanks where it holds
     several; ties go to the first reading. A word of digits and signs is a number."""
-    if word.isalpha() and not _LONG_RUN.search(word):
+    if word.isalpha() and not _REPEATED.search(word):
         return word
     if any(map(str.isdigit, word)) and not any(map(str.isalpha, word)):
         return word
@@ -138,12 +145,12 @@ def restore(word: str, costs: list[list[list[float]]]) -> str:
 
 
 def _words(text: str) -> set[str]:
-    """Distinct lower-case words, and words spelt out with blanks between letters."""
+    """Distinct lower-case words, and stretches of single characters, with their blanks marked."""
     lowered = text.lower()
     words = lowered.split()
     found = {word.strip(_EDGES) for word in words}
     if list(map(len, words)).count(1) > 3:
-        found.update(match[0].replace(" ", "") for match in _SPACED.finditer(lowered))
+        found.update(match[0].replace(" ", SPELLING_BLANK) for match in _SPACED.finditer(lowered))
     found.discard("")
     return found
 
