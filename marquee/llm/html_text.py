@@ -19,8 +19,11 @@ from pyspark.sql import functions as F
 
 from marquee.llm.columns import text_struct
 
-_HIDDEN = {"head", "script", "style", "template", "noscript", "iframe", "object", "svg", "math",
-           "datalist", "audio", "video", "canvas"}
+_HIDDEN = {"head", "script", "style", "template", "noscript", "iframe", "object", "datalist", "audio",
+           "video", "canvas"}
+# Parts of drawings and formulas that are never shown where they stand.
+_HIDDEN_IN = {"svg": {"defs", "metadata", "desc", "title", "symbol", "clippath", "mask", "pattern", "marker"},
+              "math": {"annotation", "annotation-xml", "mphantom"}}
 _RAW = {"script", "style", "iframe", "noscript"}
 _VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "param",
          "source", "track", "wbr"}
@@ -152,7 +155,10 @@ class _Page:
             self.canvas.line(2)
         if tag in _VOID:
             return
-        element = {"tag": tag, "hides": tag in _HIDDEN or _hides(attributes)}
+        outer = self.foreign()
+        if outer and attributes.endswith("/>"):
+            return
+        element = {"tag": tag, "hides": tag in _HIDDEN or tag in _HIDDEN_IN.get(outer, ()) or _hides(attributes)}
         self.open.append(element)
         self.count[tag] += 1
         self.hidden += element["hides"]
@@ -160,7 +166,8 @@ class _Page:
             return
         self.exact += tag in ("pre", "textarea")
         element["shown"] = True
-        if tag in _BLOCKS:
+        element["label"] = tag == "text" and outer == "svg"
+        if tag in _BLOCKS or element["label"]:
             self.canvas.line(2 if tag in _SPACED else 1)
         if tag in ("ul", "ol", "menu"):
             element["next"] = _number(attributes, "start", 1) if tag == "ol" else None
@@ -179,6 +186,10 @@ class _Page:
             element["span"] = min(1000, max(1, _number(attributes, "colspan", 1)))
             element["outer"], self.canvas = self.canvas, _Canvas()
 
+    def foreign(self) -> str | None:
+        """The kind of drawing or formula that is open; there, tags can close themselves."""
+        return "svg" if self.count["svg"] else "math" if self.count["math"] else None
+
     def _inside(self, tag: str) -> dict | None:
         """The nearest open ``tag`` of the current table."""
         for element in reversed(self.open if self.count[tag] else ()):
@@ -228,7 +239,7 @@ class _Page:
                 self.canvas.write(_aligned(element["rows"]), exact=True)
             if "next" in element:
                 self.canvas.indent -= 1
-            if tag in _BLOCKS:
+            if tag in _BLOCKS or element["label"]:
                 self.canvas.line(2 if tag in _SPACED else 1)
 
     def text(self, raw: str) -> None:
@@ -258,7 +269,7 @@ def visible_text(html: str) -> str:
             page.end(tag)
         elif tag:
             page.start(tag, attributes)
-            if tag in _RAW:
+            if tag in _RAW and not (page.foreign() and attributes.endswith("/>")):
                 close = re.compile(f"</{tag}", re.I).search(html, at)
                 at = close.start() if close else len(html)
     page.text(html[at:])
