@@ -77,13 +77,14 @@ def find_secrets(text: str) -> list[Span]:
     identifiers = (_spans(_IDENTIFIER, "identifier", text)
                    if any(owner in lowered for owner in _OWNERS) else [])
     found = strong + access
-    if not identifiers and not access and (not strong or "://" not in text):
+    if not identifiers and not access and "://" not in text:
         return sorted(found)
 
     scopes = [0, *(m.end() for m in _BLANK_LINE.finditer(text))]
     taken = sorted((s[0], s[2]) for s in found)
     tokens = []
-    if identifiers or access:
+    endpoints = _spans(_ENDPOINT, "endpoint", text) if "://" in text else []
+    if identifiers or access or endpoints:
         ends = list(accumulate((end for _, end in taken), max))
         begins = [start for start, _ in taken]
         for span in _spans(_TOKEN, "secret", text):
@@ -91,11 +92,13 @@ def find_secrets(text: str) -> list[Span]:
             overlaps = before and ends[before - 1] > span[0]
             if not overlaps and _random_looking(text[span[0]:span[2]]):
                 tokens.append(span)
-    tokens = _linked(tokens, access + identifiers, scopes)
+    # A random part of an address, as many links have, is no key to this or another address.
+    firsts = [start for start, _, _ in endpoints]
+    apart = [t for t in tokens if not (before := bisect_right(firsts, t[0])) or endpoints[before - 1][2] <= t[0]]
+    tokens = sorted({*_linked(tokens, access + identifiers, scopes), *_linked(apart, endpoints, scopes)})
     found += tokens
     found += _linked(identifiers, strong + tokens, scopes)
-    if "://" in text:
-        found += _linked(_spans(_ENDPOINT, "endpoint", text), strong + tokens, scopes)
+    found += _linked(endpoints, strong + tokens, scopes)
     return sorted(found)
 
 
