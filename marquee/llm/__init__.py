@@ -12,6 +12,9 @@ Each module holds one operator as a function from DataFrame to DataFrame:
 * ``simhash``: groups of near-duplicate documents.
 * ``fingerprints``: signatures that stay alike when part of a text changes.
 * ``decontamination``: passages of test questions inside documents.
+* ``source_audit``: how far the sources of a language differ in their words.
+* ``minhash``: groups of documents whose word runs largely agree.
+* ``conversation_trie``: shared openings of conversations and what they save.
 
 ``queries`` applies them to the tables of a data folder. Operators take the
 id and text columns by name, ignore every other column, treat a null text as
