@@ -7,8 +7,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marquee.llm import (decontamination, html_text, language_id, mixing, secrets, simhash, token_counts,
-                         toxicity)
+from marquee.llm import (decontamination, html_text, language_id, minhash, mixing, secrets, simhash, source_audit,
+                         token_counts, toxicity)
 
 #: Share of the training mix for named sources; all others together get the rest.
 SOURCE_WEIGHTS = {"src0": 0.2, "src1": 0.1, "src2": 0.1}
@@ -72,3 +72,13 @@ def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
     """Benchmark passages in every document."""
     return decontamination.find_leaks(_table(spark, folder, "documents"),
                                       _table(spark, folder, "benchmark"))
+
+
+def source_divergence(spark: SparkSession, folder: str) -> DataFrame:
+    """How far the sources of each language differ in their words, and in which."""
+    return source_audit.audit_sources(_table(spark, folder, "documents"))
+
+
+def similar_document_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of documents whose sets of five-word runs share 85 % of their union."""
+    return minhash.near_duplicates(_table(spark, folder, "documents"), percent=85)
