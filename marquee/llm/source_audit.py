@@ -16,6 +16,7 @@ measured as the squared difference over the share expected.
 
 from __future__ import annotations
 
+import uuid
 from collections import Counter, defaultdict
 from collections.abc import Iterator
 
@@ -24,6 +25,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from marquee.operators import first_k_per_group
+from marquee.session import work_path
 
 #: Terms that a task may hold before it passes their counts on.
 HELD_TERMS = 500_000
@@ -85,15 +87,17 @@ def term_counts(documents: DataFrame, text_col: str = "text", lang_col: str = "l
     together = texts.mapInArrow(_merge_copies, _TEXTS).repartition("lang", "text")
     collapsed = (together.groupBy("lang", "text", "source").agg(F.sum("copies").alias("copies"))
                  .groupBy("lang", "text").agg(F.collect_list(F.struct("source", "copies")).alias("sources")))
-    return (collapsed.mapInArrow(_count_terms, _TERMS)
+    # The tasks have added up their own counts; one move brings all sources of a term together.
+    return (collapsed.mapInArrow(_count_terms, _TERMS).repartition("lang", "term")
             .groupBy("lang", "source", "term").agg(F.sum("n_docs").alias("n_docs"), F.sum("n").alias("n")))
 
 
-def _share(n: Column | str) -> Column:
-    """Smoothed share of a count in billionths; decimals, since the product outgrows a long."""
-    wide = [c.cast("decimal(20,0)") for c in (F.col(n) + 1 if isinstance(n, str) else n + 1,
-                                              F.col("total") + F.col("vocabulary"))]
-    return F.call_function("div", wide[0] * F.lit(1_000_000_000).cast("decimal(10,0)"), wide[1]) + 1
+def _share(n: Column) -> Column:
+    """Smoothed share of a count in billionths; in decimals where a long would overflow."""
+    whole, one = F.col("total") + F.col("vocabulary"), n + 1
+    wide = F.call_function("div", one.cast("decimal(20,0)") * F.lit(10 ** 9).cast("decimal(10,0)"),
+                           whole.cast("decimal(20,0)"))
+    return F.when(one < 9 * 10 ** 9, F.call_function("div", one * 10 ** 9, whole)).otherwise(wide) + 1
 
 
 def _gap(p: Column | str, q: Column | str) -> Column:
@@ -120,9 +124,13 @@ def _pair_gaps(shares: DataFrame, groups: DataFrame) -> DataFrame:
     mine = shares.select("lang", "term", "source", "p", F.col("missing").alias("p0"))
     theirs = shares.select("lang", "term", F.col("source").alias("item"), F.col("p").alias("q"),
                            F.col("missing").alias("q0"))
-    both = (mine.join(theirs, ["lang", "term"]).where(other)
-            .select("lang", "source", "item",
-                    (_gap("p", "q") - _gap("p", "q0") - _gap("p0", "q") + _gap("p0", "q0")).alias("value")))
+    # Each two sources once, with the sums of both directions.
+    both = (mine.join(theirs, ["lang", "term"]).where(F.col("source") < F.col("item"))
+            .groupBy("lang", "source", "item")
+            .agg(F.sum(_gap("p", "q") - _gap("p", "q0") - _gap("p0", "q") + _gap("p0", "q0")).alias("value"),
+                 F.sum(_gap("q", "p") - _gap("q", "p0") - _gap("q0", "p") + _gap("q0", "p0")).alias("back")))
+    both = both.select("lang", "source", "item", "value").unionByName(
+        both.select("lang", F.col("item").alias("source"), F.col("source").alias("item"), F.col("back").alias("value")))
     return (neither.unionByName(one_side).unionByName(both)
             .groupBy("lang", "source", "item").agg(F.sum("value").alias("value")))
 
@@ -136,12 +144,18 @@ def audit_sources(documents: DataFrame, min_docs: int = 3, top_terms: int = 200,
     over-used against the whole language). Ranks run from 1, largest value first, then by
     item. Only terms in at least ``min_docs`` documents of the language count; repeated
     rows are documents of their own. A source whose texts have no such term is compared
-    all the same; a language without any gives pairs of value 0.
+    all the same; a language without any gives pairs of value 0. The terms that count are
+    kept as a table below the shared work folder.
     """
-    counts = term_counts(documents, text_col, lang_col, source_col).checkpoint()
-    kept = (counts.groupBy("lang", "term").agg(F.sum("n_docs").alias("n_docs"), F.sum("n").alias("lang_n"))
-            .where(F.col("n_docs") >= min_docs).select("lang", "term", "lang_n"))
-    used = counts.join(kept, ["lang", "term"]).select("lang", "source", "term", "n", "lang_n").checkpoint()
+    spark = documents.sparkSession
+    counts = term_counts(documents, text_col, lang_col, source_col)
+    path = work_path(spark, "source_audit", uuid.uuid4().hex)
+    (counts.groupBy("lang", "term")
+     .agg(F.sum("n_docs").alias("n_docs"), F.sum("n").alias("lang_n"),
+          F.collect_list(F.struct("source", "n")).alias("holders"))
+     .where(F.col("n_docs") >= min_docs).select("lang", "term", "lang_n", "holders").write.parquet(path))
+    kept = spark.read.parquet(path)
+    used = kept.select("lang", "term", "lang_n", F.explode("holders").alias("h")).select("lang", "term", "lang_n", "h.*")
     langs = kept.groupBy("lang").agg(F.count(F.lit(1)).alias("vocabulary"), F.sum("lang_n").alias("total"))
     sources = documents.select(*[F.coalesce(F.col(c), F.lit("")).alias(name) for c, name in
                                  ((lang_col, "lang"), (source_col, "source"))]).distinct()
@@ -153,11 +167,11 @@ def audit_sources(documents: DataFrame, min_docs: int = 3, top_terms: int = 200,
               .withColumn("missing", F.when(F.col("vocabulary") > 0, _share(F.lit(0)))).checkpoint())
     shares = (used.join(groups, ["lang", "source"])
               .select("lang", "source", "term", "lang_n", "lang_total", "vocabulary", "missing",
-                      _share("n").alias("p")))
+                      _share(F.col("n")).alias("p")))
     order = [F.desc("value"), F.asc("item")]
     place = F.row_number().over(Window.partitionBy("lang", "source").orderBy(*order))
     pairs = _pair_gaps(shares, groups).withColumn("rank", place).withColumn("part", F.lit("pair"))
-    over = (shares.withColumn("total", F.col("lang_total")).withColumn("q", _share("lang_n")).where("p > q")
+    over = (shares.withColumn("total", F.col("lang_total")).withColumn("q", _share(F.col("lang_n"))).where("p > q")
             .select("lang", "source", F.col("term").alias("item"), _gap("p", "q").alias("value")))
     terms = (first_k_per_group(over, ["lang", "source"], order, top_terms).withColumn("part", F.lit("term")))
     columns = ["lang", "source", "part", "item", "value", F.col("rank").cast("int").alias("rank")]
