@@ -9,14 +9,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from marquee.plans import (approx, audit, corental, customers, export, history, models, quality, rentals,
+from marquee.plans import (approx, audit, corental, customers, export, history, links, models, quality, rentals,
                            revenue, sql, stock, workbooks)
 from marquee.plans import exercises as ex
 from marquee.session import job_dir, work_path
 from marquee.streaming import common, merge
 from marquee.streaming import jobs as streams
 from marquee.sources import TABLES, StoreTables, ingest
-from marquee.sources.store import table_path
+from marquee.sources.store import read_report_audit
 
 
 def _t(spark: SparkSession, root: str) -> StoreTables:
@@ -525,12 +525,12 @@ def rental_demand_forecast(spark: SparkSession, root: str) -> DataFrame:
 
 def audit_run_totals(spark: SparkSession, root: str) -> DataFrame:
     """Reports that succeeded, failed and ran in each report run."""
-    return audit.audit_run_totals(spark.read.parquet(table_path(root, "report_audit")))
+    return audit.audit_run_totals(read_report_audit(spark, root))
 
 
 def report_failure_streaks(spark: SparkSession, root: str) -> DataFrame:
     """Outages of each report: unbroken series of failed runs and what ended them."""
-    return audit.report_failure_streaks(spark.read.parquet(table_path(root, "report_audit")))
+    return audit.report_failure_streaks(read_report_audit(spark, root))
 
 
 def film_payback_dates(spark: SparkSession, root: str) -> DataFrame:
@@ -561,3 +561,14 @@ def backfill_report_history(spark: SparkSession, root: str) -> DataFrame:
     """Rebuild the top categories and titles as they read at the end of every past month."""
     return history.backfill_report_history(_t(spark, root),
                                            work_path(spark, "tables", history.REPORT_HISTORY))
+
+
+def match_unlinked_payments(spark: SparkSession, root: str) -> DataFrame:
+    """Payments that name no known rental, matched to the customer's latest rental before them."""
+    t = _t(spark, root)
+    return links.match_unlinked_payments(t.payment, t.rental)
+
+
+def double_booked_copies(spark: SparkSession, root: str) -> DataFrame:
+    """Pairs of rentals that had the same copy out at the same time."""
+    return links.double_booked_copies(_t(spark, root).rental)

@@ -59,6 +59,10 @@ SCHEMAS: dict[str, T.StructType] = {
 
 TABLES: tuple[str, ...] = tuple(SCHEMAS)
 
+#: History of the report runs; kept beside the extracts, but not one of them.
+REPORT_AUDIT = _schema(("run_id", _ID), ("question", _TEXT), ("rows_returned", _ID),
+                       ("execution_time", T.DoubleType()), ("status", _TEXT), ("last_update", _TS))
+
 
 def table_path(root: str, name: str) -> str:
     """Location of one extract under ``root``."""
@@ -70,6 +74,11 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(root, name))
 
 
+def read_report_audit(spark: SparkSession, root: str) -> DataFrame:
+    """Read the history of the report runs with its declared schema."""
+    return spark.read.schema(REPORT_AUDIT).parquet(table_path(root, "report_audit"))
+
+
 class StoreTables:
     """Lazy access to the nine extracts under one root: ``StoreTables(spark, root).film``.
 

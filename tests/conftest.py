@@ -45,10 +45,10 @@ def odd() -> str:
 
 
 def duck(root: str, sql: str):
-    """Run ``sql`` on DuckDB over the store tables of ``root``; rows as tuples."""
+    """Run ``sql`` on DuckDB over the tables of ``root``; rows as tuples."""
     import duckdb
 
     con = duckdb.connect()
-    for name in TABLES:
+    for name in (*TABLES, "report_audit"):
         con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{root}/{name}.parquet')")
     return con.execute(sql).fetchall()
