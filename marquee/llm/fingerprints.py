@@ -12,9 +12,12 @@ that both have.
 from __future__ import annotations
 
 import hashlib
+from collections.abc import Callable, Iterator
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+import pyarrow as pa
+from pyspark.ml.feature import Bucketizer
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from marquee.llm.columns import text_struct
@@ -97,3 +100,67 @@ def fingerprint_documents(documents: DataFrame, id_col: str = "doc_id",
                           text_col: str = "text") -> DataFrame:
     """One row per document: the id and the fields of ``fingerprint``."""
     return documents.select(F.col(id_col), fingerprint(text_col).alias("_r")).select(id_col, "_r.*")
+
+
+_IN_ORDER = pa.schema([("id", pa.int64()), ("n_chars", pa.int64()), ("fingerprint", pa.string()),
+                       ("edited_sha256", pa.string()), ("edited_fingerprint", pa.string()),
+                       ("next_fingerprint", pa.string())])
+
+
+def _walk(edit: Callable[[str, str], str]):
+    """Rows of a range, each with the one after it; closing rows only follow others."""
+    def walk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        before = None
+        for batch in batches:
+            rows = []
+            for place, closing, doc_id, text in zip(*(batch[c] for c in ("range", "closing", "id", "text"))):
+                text = text.as_py()
+                now = (place.as_py(), closing.as_py(), doc_id.as_py(), text, describe(text))
+                if before and before[0] == now[0] and not before[1]:
+                    _, sha256, edited = describe(edit(before[3], text))
+                    n_chars, _, own = before[4]
+                    rows.append((before[2], n_chars, own, sha256, edited, now[4][2]))
+                before = now
+            yield pa.RecordBatch.from_pylist([dict(zip(_IN_ORDER.names, row)) for row in rows], _IN_ORDER)
+    return walk
+
+
+def fingerprint_sequence(documents: DataFrame, edit: Callable[[str, str], str], id_col: str = "doc_id",
+                         text_col: str = "text") -> DataFrame:
+    """Fingerprints along the documents in descending order of their whole-number ids.
+
+    One row per row of ``documents``: the id, ``n_chars`` and ``fingerprint`` of its text,
+    ``next_fingerprint`` of the document after it, and ``edited_sha256`` and
+    ``edited_fingerprint`` of ``edit(text, next text)``. The first document follows the
+    last. Rows without an id come last, rows with equal ids in the order of a hash of their
+    texts, and null texts count as empty.
+
+    Ranges of ids are dealt to tasks. Each range is closed by the first row of the range
+    after it, so texts cross the network once and leave the task as fingerprints only.
+    """
+    spark = documents.sparkSession
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    docs = (documents.select(F.col(id_col).cast("long").alias("id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
+            .withColumn("at", F.coalesce(F.col("id").cast("double"), F.lit(float("-inf")))))
+    bounds = docs.where("id IS NOT NULL").approxQuantile("at", [i / parts for i in range(1, parts)], 0.1 / parts) \
+        if parts > 1 else []
+    splits = [float("-inf"), *sorted(set(bounds) or {0.0}), float("inf")]
+    ranged = (Bucketizer(splits=splits, inputCol="at", outputCol="range").transform(docs)
+              .withColumn("order", F.struct(F.col("id").isNotNull().alias("known"), "id",
+                                            F.xxhash64("text").alias("hash"))))
+    # One row per range: the number of partitions bounds this table.
+    by_range = Window.orderBy("range")
+    firsts = ranged.groupBy("range").agg(F.max("order").alias("order"))
+    closes = firsts.select("order", F.coalesce(F.lead("range").over(by_range), F.min("range").over(Window.partitionBy()))
+                           .alias("closes"))
+    places = F.array_compact(F.array(
+        F.struct("range", F.lit(False).alias("closing")),
+        F.when(F.col("closes").isNotNull(), F.struct(F.col("closes").alias("range"), F.lit(True).alias("closing")))))
+    same = F.col("order").eqNullSafe(F.col("first"))
+    return (ranged.join(F.broadcast(closes.withColumnRenamed("order", "first")), same, "left")
+            .select(F.explode(places).alias("p"), "id", "text", "order").select("p.*", "id", "text", "order")
+            .repartition(parts, "range").sortWithinPartitions("range", "closing", F.desc("order"))
+            .select("range", "closing", "id", "text").mapInArrow(_walk(edit), (
+                "id long, n_chars long, fingerprint string, edited_sha256 string, edited_fingerprint string, "
+                "next_fingerprint string"))
+            .withColumnRenamed("id", id_col))
