@@ -7,6 +7,8 @@ exports) put it below the session's ``spark.checkpoint.dir``.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 
 from marquee.plans import (approx, audit, corental, customers, export, history, links, models, quality, rentals,
@@ -16,13 +18,23 @@ from marquee.session import job_dir, work_path
 from marquee.streaming import common, merge
 from marquee.streaming import jobs as streams
 from marquee.sources import TABLES, StoreTables, ingest
-from marquee.sources.store import read_report_audit
+from marquee.sources.store import read_report_audit, table_path
 
 
 def _t(spark: SparkSession, root: str) -> StoreTables:
     return StoreTables(spark, root)
 
 
+def _in_recording_order(spark: SparkSession, root: str, table: str, job: str,
+                        run: Callable[[str, str], DataFrame]) -> DataFrame:
+    """``run(source, out_dir)`` after each delivery of the extract; the last result."""
+    base = common.stream_dir(spark, job, table_path(root, table))
+    result = None
+    for source in common.deliver(spark, root, table, f"{base}/arrivals"):
+        result = run(source, f"{base}/job")
+    return result
+
+
 # ------------------------------------------------------------ the exercises
 
 def price_list(spark: SparkSession, root: str) -> DataFrame:
@@ -409,22 +421,20 @@ def stream_most_rented_titles(spark: SparkSession, root: str) -> DataFrame:
 
 def stream_rentals_per_category_hour(spark: SparkSession, root: str) -> DataFrame:
     """Rentals per (category name, hour of rental_date) as rental rows arrive."""
-    src = common.extract_source(root, "rental")
-    return streams.rentals_per_category_hour(
-        spark, src, _t(spark, root), common.stream_dir(spark, "rentals_per_category_hour", src))
+    return _in_recording_order(spark, root, "rental", "rentals_per_category_hour", lambda source, out_dir:
+                               streams.rentals_per_category_hour(spark, source, _t(spark, root), out_dir))
 
 
 def stream_store_daily_revenue(spark: SparkSession, root: str) -> DataFrame:
     """Daily revenue per store, each (store, day) written once, when final."""
-    src = common.extract_source(root, "payment")
-    return streams.store_daily_revenue(spark, src, _t(spark, root),
-                                       common.stream_dir(spark, "store_daily_revenue", src))
+    return _in_recording_order(spark, root, "payment", "store_daily_revenue", lambda source, out_dir:
+                               streams.store_daily_revenue(spark, source, _t(spark, root), out_dir))
 
 
 def stream_rental_sessions(spark: SparkSession, root: str) -> DataFrame:
     """Customer visits from the rental stream, late rows merged into their sessions."""
-    src = common.extract_source(root, "rental")
-    return streams.rental_sessions(spark, src, common.stream_dir(spark, "rental_sessions", src))
+    return _in_recording_order(spark, root, "rental", "rental_sessions", lambda source, out_dir:
+                               streams.rental_sessions(spark, source, out_dir))
 
 
 def incremental_film_revenue_merge(spark: SparkSession, root: str) -> DataFrame:

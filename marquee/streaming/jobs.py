@@ -86,16 +86,6 @@ def category_revenue(spark: SparkSession, source: str, tables: StoreTables, out_
     return _read_output(spark, f"{out_dir}/table", "category string, revenue decimal(18,2)")
 
 
-CATEGORY_REVENUE_SQL = """
-SELECT c.name AS category, CAST(sum(p.amount) AS DECIMAL(18,2)) AS revenue
-FROM (SELECT DISTINCT * FROM payment) p JOIN rental r ON p.rental_id = r.rental_id
-JOIN inventory i ON r.inventory_id = i.inventory_id
-JOIN film_category fc ON i.film_id = fc.film_id
-JOIN category c ON c.category_id = fc.category_id
-GROUP BY c.name
-"""
-
-
 def most_rented_titles(spark: SparkSession, source: str, tables: StoreTables, out_dir: str,
                        k: int = 10, max_files_per_trigger: int | None = None) -> DataFrame:
     """The ``k`` most rented titles. The stored table ranks every title and is
@@ -221,12 +211,15 @@ def rental_sessions(spark: SparkSession, source: str, out_dir: str, gap: str = "
     A session stays open while a row recorded up to ``lateness`` late could
     still touch it. Output folders are those of ``store_daily_revenue``. Each
     task merges the rentals it has read into sessions before they are shuffled,
-    so a customer with very many rentals sends few rows.
+    so a customer with very many rentals sends few rows. Rentals ``gap`` or more apart
+    are different visits.
     """
+    # Spark also joins windows that only touch.
+    below_gap = f"{gap} -1 microseconds"
     visits = (read_stream(spark, source, "rental", max_files_per_trigger)
               .select("customer_id", event_time("rental_date").alias("_at"))
               .withWatermark("_at", lateness)
-              .groupBy("customer_id", F.session_window("_at", gap).alias("_w"))
+              .groupBy("customer_id", F.session_window("_at", below_gap).alias("_w"))
               .agg(F.max("_at").alias("last"), F.count(F.lit(1)).alias("rentals")))
 
     def row(customer: str, start: str, last: str, rentals: str) -> list[Column]:

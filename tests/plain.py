@@ -58,16 +58,22 @@ def rank_in_category(root: str) -> list[tuple]:
             for (category, film_id), n in counts.items()]
 
 
-def category_revenue(root: str) -> list[tuple]:
+def category_revenue(root: str, payments: list[dict] | None = None) -> list[tuple]:
     names, films = _category_names(root), _films_of_rentals(root)
     amounts = defaultdict(list)
-    for payment in rows(root, "payment"):
+    for payment in rows(root, "payment") if payments is None else payments:
         for _, name in names.get(films.get(payment["rental_id"]), ()):
             amounts[name].append(payment["amount"])
     known = {name: [a for a in paid if a is not None] for name, paid in amounts.items()}
     return [(sum(paid, Decimal(0)) if paid else None, name) for name, paid in known.items()]
 
 
+def category_revenue_once(root: str) -> list[tuple]:
+    """``(category, revenue)`` with repeated deliveries of a payment counted once."""
+    payments = list({p["payment_id"]: p for p in rows(root, "payment")}.values())
+    return [(name, revenue) for revenue, name in category_revenue(root, payments)]
+
+
 def top_category_revenue(root: str) -> list[tuple]:
     ranked = sorted(category_revenue(root), key=lambda r: (r[0] is not None, -(r[0] or 0), r[1]))
     return [(name, revenue) for revenue, name in ranked[:5]]

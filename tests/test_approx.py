@@ -11,7 +11,7 @@ from marquee import jobs
 from marquee.operators.sketches import heavy_hitters
 from marquee.plans import approx
 from marquee.sources import StoreTables
-from marquee.streaming.jobs import CATEGORY_REVENUE_SQL
+from tests import plain
 from tests.compare import assert_same_rows
 from tests.conftest import data_dir, duck
 
@@ -111,7 +111,7 @@ def test_sampled_category_revenue(spark, sf001):
     full = approx.sampled_category_revenue(t.payment, t.rental, t.inventory, t.film_category,
                                            t.category, fraction=1.0)
     assert_same_rows(full.select("category", "revenue_estimate").collect(),
-                     duck(sf001, CATEGORY_REVENUE_SQL))
+                     plain.category_revenue_once(sf001))
     a = jobs.sampled_category_revenue(spark, sf001).collect()
     b = jobs.sampled_category_revenue(spark, sf001).collect()
     assert sorted(a) == sorted(b)

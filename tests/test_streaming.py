@@ -5,12 +5,13 @@ from __future__ import annotations
 import os
 import shutil
 import time
+from datetime import datetime, timedelta
 
 import pyarrow.parquet as pq
 import pytest
 
-from marquee.plans import revenue
-from marquee.plans.rentals import RENTAL_SESSIONS_SQL
+from marquee import jobs
+from marquee.plans import rentals, revenue
 from marquee.sources import StoreTables
 from marquee.streaming import jobs as streams
 from marquee.streaming import merge
@@ -67,7 +68,7 @@ def test_category_revenue_stream(spark, tmp_path):
     tables = StoreTables(spark, root)
     got = staged_run(tmp_path, root, "payment", lambda src: streams.category_revenue(
         spark, src, tables, out, max_files_per_trigger=1))
-    assert_same_rows(got.collect(), duck(root, streams.CATEGORY_REVENUE_SQL))
+    assert_same_rows(got.collect(), plain.category_revenue_once(root))
 
 
 def test_most_rented_titles_stream(spark, tmp_path):
@@ -158,7 +159,7 @@ def test_replayed_batch_counts_once(spark, tmp_path, job):
         "store_daily_revenue": revenue.STORE_DAILY_REVENUE_SQL,
         "rentals_per_category_hour": streams.RENTALS_PER_CATEGORY_HOUR_SQL,
         "payment_dedup": "SELECT DISTINCT * FROM payment",
-        "rental_sessions": RENTAL_SESSIONS_SQL,
+        "rental_sessions": rentals.RENTAL_SESSIONS_SQL,
     }[job]
     assert_same_rows(got, duck(root, want))
 
@@ -204,3 +205,39 @@ def test_jobs_before_any_data(spark, tmp_path):
     for name, df in results.items():
         assert df.count() == 0, name
     assert results["store_daily_revenue"].columns == ["store_id", "day", "payments", "revenue"]
+
+
+@pytest.fixture(scope="module")
+def shuffled(tmp_path_factory):
+    """The rental and payment extracts stored newest first, beside the other tables."""
+    root = tmp_path_factory.mktemp("shuffled")
+    for table in ("inventory", "film_category", "category", "film"):
+        shutil.copy2(f"{data_dir('sf0.01')}/{table}.parquet", root)
+    for table in ("rental", "payment"):
+        data = pq.read_table(f"{data_dir('sf0.01')}/{table}.parquet").sort_by([("last_update", "descending")])
+        pq.write_table(data, f"{root}/{table}.parquet")
+    return str(root)
+
+
+@pytest.mark.parametrize("job, sql", [
+    (jobs.stream_rentals_per_category_hour, streams.RENTALS_PER_CATEGORY_HOUR_SQL),
+    (jobs.stream_store_daily_revenue, revenue.STORE_DAILY_REVENUE_SQL),
+    (jobs.stream_rental_sessions, rentals.RENTAL_SESSIONS_SQL)])
+def test_storage_order_does_not_matter(spark, shuffled, job, sql):
+    import duckdb
+
+    con = duckdb.connect()
+    for table in ("inventory", "film_category", "category", "film", "rental", "payment"):
+        con.execute(f"CREATE VIEW {table} AS SELECT * FROM read_parquet('{shuffled}/{table}.parquet')")
+    want = con.execute(sql).fetchall()
+    assert_same_rows(job(spark, shuffled).collect(), want)
+    assert_same_rows(job(spark, shuffled).collect(), want)
+
+
+def test_rentals_half_an_hour_apart_are_two_visits(spark, tmp_path):
+    start = datetime(2024, 5, 1, 10)
+    rows = [(1, start, 7), (2, start + timedelta(minutes=30), 7), (3, start + timedelta(minutes=59, seconds=59), 7)]
+    (spark.createDataFrame(rows, "rental_id long, rental_date timestamp_ntz, customer_id long")
+     .write.parquet(f"{tmp_path}/rental"))
+    got = streams.rental_sessions(spark, f"{tmp_path}/rental", f"{tmp_path}/out").collect()
+    assert sorted((r.session_start, r.rentals) for r in got) == [(start, 1), (start + timedelta(minutes=30), 2)]
