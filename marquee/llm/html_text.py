@@ -11,6 +11,7 @@ so deep nesting costs neither recursion nor copies.
 from __future__ import annotations
 
 import re
+import textwrap
 from collections import Counter
 from html import unescape
 
@@ -19,12 +20,14 @@ from pyspark.sql import functions as F
 
 from marquee.llm.columns import text_struct
 
-_HIDDEN = {"head", "script", "style", "template", "noscript", "iframe", "object", "datalist", "audio",
+_HIDDEN = {"head", "title", "script", "style", "template", "noscript", "iframe", "object", "datalist", "audio",
            "video", "canvas"}
 # Parts of drawings and formulas that are never shown where they stand.
 _HIDDEN_IN = {"svg": {"defs", "metadata", "desc", "title", "symbol", "clippath", "mask", "pattern", "marker"},
               "math": {"annotation", "annotation-xml", "mphantom"}}
 _RAW = {"script", "style", "iframe", "noscript"}
+# What looks like tags in these is text.
+_PLAIN = {"title", "textarea"}
 _VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "param",
          "source", "track", "wbr"}
 _SPACED = {"p", "h1", "h2", "h3", "h4", "h5", "h6", "blockquote", "pre", "table", "figure"}
@@ -43,10 +46,14 @@ _TAG = re.compile(r"<(?:!--|(/?)([A-Za-z][^\s/>]*)|[!?])")
 _ATTRIBUTES = re.compile(r"""(?:"[^"]*+"|'[^']*+'|[^>"'])*+>""")
 _ATTRIBUTE = re.compile(r"""([^\s"'>/=]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+)))?""")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.I)
+# Rules of a style sheet, without those that hold for some media only.
+_NESTED_RULES = re.compile(r"/\*.*?\*/|@[^{};]*\{(?:[^{}]*\{[^{}]*\})*[^{}]*\}", re.S)
+_RULE = re.compile(r"([^{}]+)\{([^{}]*)\}")
+_NAME = re.compile(r"[.#][\w-]+")
 # White space that is not already a single blank.
 _SPACES = re.compile(r"[\x20\t\n\r\f]{2,}|[\t\n\r\f]")
 
-#: Columns are padded up to this width; longer cells keep their text and stand out.
+#: Longer lines of a cell are wrapped at this width if other columns follow.
 COLUMN_WIDTH = 60
 
 
@@ -67,6 +74,20 @@ def _hides(raw: str) -> bool:
     return "hidden" in attributes or bool(_HIDING_STYLE.search(attributes.get("style", "")))
 
 
+def _hidden_names(css: str) -> set[str]:
+    """Classes (``.name``) and ids (``#name``) that a style sheet hides by themselves."""
+    if "none" not in css and "hidden" not in css:
+        return set()
+    return {name for selectors, rules in _RULE.findall(_NESTED_RULES.sub("", css)) if _HIDING_STYLE.search(rules)
+            for selector in selectors.split(",") if _NAME.fullmatch(name := selector.strip())}
+
+
+def _names(raw: str) -> set[str]:
+    """Classes and id of an element, as style sheets name them."""
+    attributes = _attributes(raw)
+    return {f".{name}" for name in attributes.get("class", "").split()} | {f"#{attributes.get('id', '')}"}
+
+
 def _number(raw: str, name: str, default: int) -> int:
     value = _attributes(raw).get(name, "").strip() if name in raw.lower() else ""
     return int(value[:9]) if value.isascii() and value.isdigit() else default
@@ -106,18 +127,32 @@ class _Canvas:
         return "".join(self.parts)
 
 
-def _aligned(rows: list[list[tuple[str, int]]]) -> str:
-    """Rows of ``(text, columns spanned)`` with the columns lined up."""
+def _aligned(rows: list[list[tuple[str, int, int]]]) -> str:
+    """Rows of ``(text, columns spanned, rows spanned)`` with the columns lined up."""
+    taken: dict[int, int] = {}  # columns that cells of earlier rows reach into, and for how many rows
+    placed = []
+    for row in rows:
+        at, cells, reach = 0, [], {}
+        for text, span, height in row:
+            while at in taken:
+                at += 1
+            cells.append((at, span, text.split("\n")))
+            reach.update(dict.fromkeys(range(at, at + span), height) if height > 1 else {})
+            at += span
+        placed.append(cells)
+        taken = {column: left - 1 for column, left in (taken | reach).items() if left > 1}
+    last = max((at for cells in placed for at, _, _ in cells), default=0)
     widths: dict[int, int] = {}
     grid = []
-    for row in rows:
-        at, cells = 0, []
-        for text, span in row:
-            lines = text.split("\n")
+    for row in placed:
+        cells = []
+        for at, span, lines in row:
+            if at < last and any(len(line) > COLUMN_WIDTH for line in lines):
+                lines = [part for line in lines for part in
+                         textwrap.wrap(line, COLUMN_WIDTH, break_long_words=False, break_on_hyphens=False) or [""]]
             if span == 1:
                 widths[at] = min(COLUMN_WIDTH, max(widths.get(at, 0), *map(len, lines)))
             cells.append((at, lines))
-            at += span
         grid.append(cells)
     starts, left = {}, 0
     for column in range(max(widths, default=-1) + 1):
@@ -141,6 +176,7 @@ class _Page:
         self.count: Counter[str] = Counter()  # open elements by tag
         self.canvas = _Canvas()
         self.hidden = self.exact = 0
+        self.hidden_names: set[str] = set()
 
     def start(self, tag: str, attributes: str) -> None:
         if tag in _ENDS:
@@ -158,7 +194,8 @@ class _Page:
         outer = self.foreign()
         if outer and attributes.endswith("/>"):
             return
-        element = {"tag": tag, "hides": tag in _HIDDEN or tag in _HIDDEN_IN.get(outer, ()) or _hides(attributes)}
+        element = {"tag": tag, "hides": tag in _HIDDEN or tag in _HIDDEN_IN.get(outer, ()) or _hides(attributes)
+                   or bool(self.hidden_names) and not self.hidden_names.isdisjoint(_names(attributes))}
         self.open.append(element)
         self.count[tag] += 1
         self.hidden += element["hides"]
@@ -183,7 +220,7 @@ class _Page:
         elif tag == "tr" and (table := self._inside("table")):
             table.setdefault("rows", []).append([])
         elif tag in ("td", "th") and (table := self._inside("table")):
-            element["span"] = min(1000, max(1, _number(attributes, "colspan", 1)))
+            element["span"] = [min(1000, max(1, _number(attributes, name, 1))) for name in ("colspan", "rowspan")]
             element["outer"], self.canvas = self.canvas, _Canvas()
 
     def foreign(self) -> str | None:
@@ -234,7 +271,7 @@ class _Page:
             if "outer" in element:
                 text, self.canvas = self.canvas.text(), element["outer"]
                 rows = self._inside("table")["rows"]
-                (rows or [[]])[-1].append((text, element["span"]))
+                (rows or [[]])[-1].append((text, *element["span"]))
             elif "rows" in element:
                 self.canvas.write(_aligned(element["rows"]), exact=True)
             if "next" in element:
@@ -271,7 +308,15 @@ def visible_text(html: str) -> str:
             page.start(tag, attributes)
             if tag in _RAW and not (page.foreign() and attributes.endswith("/>")):
                 close = re.compile(f"</{tag}", re.I).search(html, at)
-                at = close.start() if close else len(html)
+                end = close.start() if close else len(html)
+                if tag == "style":
+                    page.hidden_names |= _hidden_names(html[at:end])
+                at = end
+            elif tag in _PLAIN and not page.foreign():
+                close = re.compile(f"</{tag}", re.I).search(html, at)
+                end = close.start() if close else len(html)
+                page.text(html[at:end])
+                at = end
     page.text(html[at:])
     page._close(0)
     return page.canvas.text()

@@ -3,8 +3,8 @@
 Each template is compared with stretches of its own length, laid over the text so that
 one of its cue words falls where the template has it, by the cosine of sparse TF-IDF
 vectors. Words before and after a notice therefore do not count, nor do line breaks.
-Version numbers must be there as such: other versions are other licences. Weights come
-from the share of all files that have a term. A file without a notice of its own takes
+Version numbers and the names of licences must be there as such: others are other
+licences. Weights come from the share of all files that have a term. A file without a notice of its own takes
 the licence of the nearest directory above it that has a licence file.
 
 The cues of a template are heavy terms, enough of them that the others weigh too little
@@ -53,26 +53,27 @@ def _creative_commons() -> dict[str, tuple[str, ...]]:
                               ("4.0", "International")):
             notices[f"CC-{kind}-{version}"] = (
                 f"Licensed under CC {kind} {version}.", f"CC {kind} {version}",
-                *(f"licensed under a Creative Commons {spelling} {version} {area} License."
-                  for spelling in sorted(spellings)))
+                *(notice.format(f"Creative Commons {spelling} {version} {area}") for spelling in sorted(spellings)
+                  for notice in ("licensed under a {} License.", "{} Public License")))
     return notices
 
 
 _BSD = ("Redistribution and use in source and binary forms, with or without modification, are "
         "permitted provided that the following conditions are met")
-# Notices as commonly written in source headers, by SPDX identifier.
-TEMPLATES: dict[str, tuple[str, ...]] = {
+# Notices as commonly written in source headers and at the top of licence texts.
+_NOTICES: dict[str, tuple[str, ...]] = {
     "AGPL-3.0": _gnu("Affero ", "3"),
     "Apache-2.0": (
-        "Licensed under the Apache License, Version 2.0.",
+        "Licensed under the Apache License, Version 2.0.", "Apache License Version 2.0, January 2004",
         "Licensed under the Apache License, Version 2.0 (the \"License\"); you may not use this file "
         "except in compliance with the License. You may obtain a copy of the License at",
     ),
-    "BSD-2-Clause": (_BSD, "Licensed under the BSD 2-Clause License.", "Simplified BSD License"),
+    "BSD-2-Clause": (_BSD, "Licensed under the BSD 2-Clause License.", "BSD 2-Clause License",
+                     "Simplified BSD License"),
     "BSD-3-Clause": (
         "Neither the name of the copyright holder nor the names of its contributors may be used to "
         "endorse or promote products derived from this software without specific prior written permission",
-        "Licensed under the BSD 3-Clause License.", "New BSD License",
+        "Licensed under the BSD 3-Clause License.", "BSD 3-Clause License", "New BSD License",
     ),
     "CC0-1.0": (
         "Licensed under CC0 1.0.", "CC0 1.0 Universal",
@@ -94,15 +95,21 @@ TEMPLATES: dict[str, tuple[str, ...]] = {
     "LGPL-2.1": _gnu("Lesser ", "2.1"),
     "LGPL-3.0": _gnu("Lesser ", "3"),
     "MIT": (
-        "Released under the MIT License.",
+        "Released under the MIT License.", "The MIT License (MIT)",
         "Permission is hereby granted, free of charge, to any person obtaining a copy of this software "
         "and associated documentation files (the \"Software\"), to deal in the Software without "
         "restriction",
     ),
     "MPL-2.0": (
         "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.",
+        "Mozilla Public License Version 2.0",
     ),
+    "Unlicense": ("This is free and unencumbered software released into the public domain.",),
 }
+#: Notices by SPDX identifier, the line that names the identifier included.
+TEMPLATES = {name: (*texts, f"SPDX-License-Identifier: {name}") for name, texts in _NOTICES.items()}
+# Words that tell licences with like notices apart.
+_NAMES = {"affero", "apache", "bsd", "cc", "cc0", "commons", "gnu", "isc", "lesser", "library", "mit", "mozilla"}
 # Notices that are also the beginning of a more exact one, which then decides.
 MORE_EXACT = {"BSD-2-Clause": ("BSD-3-Clause",), "GPL-1.0-or-later": ("GPL-2.0", "GPL-3.0"),
               "LGPL-2.0-or-later": ("LGPL-2.0", "LGPL-2.1", "LGPL-3.0")}
@@ -127,17 +134,19 @@ class _Template:
     name: str
     length: int
     weights: dict[str, float]  # TF-IDF vector of length one
-    versions: frozenset[str]
+    required: frozenset[str]
 
 
 def _cues(template: _Template, threshold: float, known: set[str]) -> set[str]:
     """Terms that leave the others below ``threshold`` together: those ``known`` from
     other templates, then the heaviest."""
+    if "spdx" in template.required:
+        return {"spdx"}
     rest, cues = 1.0, set()
     for term, weight in sorted(template.weights.items(), key=lambda t: (t[0] not in known, -t[1], t[0])):
         if rest < threshold ** 2 - 1e-9:
             break
-        if term not in template.versions:
+        if not term[0].isdigit():
             cues.add(term)
             rest -= weight * weight
     return cues
@@ -156,7 +165,8 @@ class LicenseMatcher:
                 weights = {term: n * idf[term] for term, n in Counter(terms).items()}
                 norm = sqrt(sum(w * w for w in weights.values()))
                 template = _Template(name, len(terms), {t: w / norm for t, w in weights.items()},
-                                     frozenset(t for t in terms if t[0].isdigit()))
+                                     frozenset(t for t in terms
+                                               if t[0].isdigit() or t in _NAMES or "spdx" in terms))
                 cues = _cues(template, threshold, known)
                 known |= cues
                 for at, term in enumerate(terms):
@@ -165,7 +175,7 @@ class LicenseMatcher:
         self._cue = re.compile("|".join(rf"{re.escape(cue)}(?![^\W_])" for cue in sorted(known)) or "(?!)")
 
     def _cosine(self, template: _Template, stretch: list[str]) -> float:
-        if not template.versions.issubset(stretch):
+        if not template.required.issubset(stretch):
             return 0.0
         dot = norm = 0.0
         for term, n in Counter(stretch).items():
