@@ -5,11 +5,20 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator
 
 import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
 
+def unused_name(documents: DataFrame, name: str) -> str:
+    """``name``, or the first longer one that no column of ``documents`` has."""
+    taken = {column.lower() for column in documents.columns}
+    while name.lower() in taken:
+        name = f"_{name}"
+    return name
+
+
 def text_struct(prepare: Callable[[], Callable[[str], tuple]], fields: str):
     """A column function from text to a struct of ``fields`` (a DDL string).
 

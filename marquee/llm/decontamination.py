@@ -19,7 +19,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marquee.llm.columns import text_struct
+from marquee.llm.columns import text_struct, unused_name
 
 # Lower-cases A-Z; letters, digits and all non-ASCII bytes form words, the rest separates them.
 _FOLD = bytes(c + 32 if 65 <= c <= 90 else c if 48 <= c <= 57 or 97 <= c <= 122 or c >= 128 else 32
@@ -92,12 +92,12 @@ def drop_leaks(documents: DataFrame, benchmark: DataFrame, text_col: str = "text
                item_col: str = "item_id", item_text_col: str = "text", window: int = 10,
                block_chars: int = 4_000_000) -> DataFrame:
     """The documents, all columns kept, in which no benchmark window occurs."""
-    kept = documents
+    kept, leaks = documents, unused_name(documents, "_leaks")
     for block in _blocks(benchmark, item_col, item_text_col, block_chars):
         scan = text_struct(lambda block=block: _scanner(block, window),
                            "n_words long, hits array<int>, items array<string>")
-        kept = (kept.withColumn("_leaks", scan(F.col(text_col)))
-                .where(F.size("_leaks.hits") == 0).drop("_leaks"))
+        kept = (kept.withColumn(leaks, scan(F.col(text_col)))
+                .where(F.size(F.col(leaks)["hits"]) == 0).drop(leaks))
     return kept
 
 

@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from marquee.llm.columns import text_struct
+from marquee.llm.columns import text_struct, unused_name
 
 UNKNOWN = "und"
 MIN_RATE = 1e-5
@@ -144,7 +144,7 @@ def keep_identified(documents: DataFrame, filters: LanguageFilters, min_score: f
                     text_col: str = "text") -> DataFrame:
     """The documents, all columns kept, whose language is known with ``min_score``."""
     identify = text_struct(lambda: filters.identify, "lang_pred string, score double")
-    result = "_identified"
+    result = unused_name(documents, "_identified")
     return (documents.withColumn(result, identify(F.col(text_col)))
             .where((F.col(result)["lang_pred"] != UNKNOWN) & (F.col(result)["score"] >= min_score))
             .drop(result))

@@ -18,6 +18,8 @@ from math import exp, lgamma, log, sqrt
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from marquee.llm.columns import unused_name
+
 OTHER = None
 
 
@@ -81,8 +83,9 @@ def mix_sources(documents: DataFrame, weights: Mapping[str, float], other_weight
     for source, rate in rates.items():
         if source is not OTHER:
             copies = F.when(F.col(source_col) == source, count(rate)).otherwise(copies)
-    repeated = (documents.withColumn("_mix_copies", copies).where("_mix_copies > 0")
-                .withColumn("_mix_copy", F.explode(F.sequence(F.lit(1), F.col("_mix_copies")))))
-    place = F.xxhash64(F.lit(seed + 1), F.col(id_col), F.col(text_col), F.col("_mix_copy"))
-    return (repeated.withColumn("_mix_place", place).repartition("_mix_place").sortWithinPartitions("_mix_place")
-            .drop("_mix_copies", "_mix_copy", "_mix_place"))
+    number, copy, place = (unused_name(documents, name) for name in ("_mix_copies", "_mix_copy", "_mix_place"))
+    repeated = (documents.withColumn(number, copies).where(F.col(number) > 0)
+                .withColumn(copy, F.explode(F.sequence(F.lit(1), F.col(number)))))
+    at = F.xxhash64(F.lit(seed + 1), F.col(id_col), F.col(text_col), F.col(copy))
+    return (repeated.withColumn(place, at).repartition(place).sortWithinPartitions(place)
+            .drop(number, copy, place))

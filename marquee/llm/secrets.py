@@ -4,9 +4,11 @@ Three kinds of span are secrets on their own: a value assigned to a telling
 name, a cloud access key id and a long hexadecimal run. Weak parts (a login or
 client id, a random-looking token, a service address) are common in harmless
 text. They are reported only when the part that completes the credential lies
-in the same scope, a block of text between blank lines, within ``REACH``
-characters. The match is an interval join: every part spans its own characters
-and ``REACH`` more on both sides, and two parts link where these spans meet.
+in the same scope, a block of text between blank lines. In a block of settings,
+lines of names and values, the whole block belongs together; in other text parts
+must lie within ``REACH`` characters. The match is an interval join: every part
+spans its own characters and that reach on both sides, and two parts link where
+these spans meet.
 """
 
 from __future__ import annotations
@@ -36,6 +38,7 @@ _IDENTIFIER = re.compile(r"""(?:client|account|access|user|login)(?:[_-]?(?:key[
 _TOKEN = re.compile(r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{20,}={0,2}")
 # Schemes are short; without a limit, a long unbroken text would be searched from every letter.
 _ENDPOINT = re.compile(r"""[A-Za-z][A-Za-z0-9+.-]{0,30}://[^\s"'<>]+""")
+_SETTING = re.compile(r"""[\x20\t]*(?:[#;/\[].*|["']?[\w.-]+["']?[\x20\t]*[:=].*)?""")
 _BLANK_LINE = re.compile(r"\n[\x20\t\r]*\n")
 
 Span = tuple[int, int, int]
@@ -50,16 +53,39 @@ def _spans(pattern: re.Pattern, kind: str, text: str) -> list[Span]:
     return [(m.start(), KINDS.index(kind), m.end()) for m in pattern.finditer(text)]
 
 
-def _linked(parts: list[Span], partners: list[Span], scopes: list[int]) -> list[Span]:
+def _is_settings(block: str) -> bool:
+    """Whether all of at least three lines name a value, or are headings or comments."""
+    lines = block.strip().splitlines()
+    return len(lines) >= 3 and all(map(_SETTING.fullmatch, lines))
+
+
+class _Scopes:
+    """The blocks between blank lines, and how far each place in them reaches."""
+
+    def __init__(self, text: str):
+        self._text = text
+        self._starts = [0, *(m.end() for m in _BLANK_LINE.finditer(text))]
+        self._settings: dict[int, bool] = {}
+
+    def reach(self, part: Span) -> tuple[int, int]:
+        scope = bisect_right(self._starts, part[0])
+        first = self._starts[scope - 1]
+        last = self._starts[scope] if scope < len(self._starts) else len(self._text)
+        if scope not in self._settings:
+            self._settings[scope] = last - first > REACH and _is_settings(self._text[first:last])
+        if self._settings[scope]:
+            return first, last
+        return max(part[0] - REACH, first), min(part[2] + REACH, last)
+
+
+def _linked(parts: list[Span], partners: list[Span], scopes: _Scopes) -> list[Span]:
     """The ``parts`` that have one of ``partners`` within reach in their scope."""
     partners = sorted(partners)
     starts = [p[0] for p in partners]
     furthest = list(accumulate((p[2] for p in partners), max))
     kept = []
     for part in parts:
-        scope = bisect_right(scopes, part[0])
-        low = max(part[0] - REACH, scopes[scope - 1])
-        high = min(part[2] + REACH, scopes[scope] if scope < len(scopes) else part[2] + REACH)
+        low, high = scopes.reach(part)
         before = bisect_right(starts, high)
         if before and furthest[before - 1] > low:
             kept.append(part)
@@ -80,7 +106,7 @@ def find_secrets(text: str) -> list[Span]:
     if not identifiers and not access and "://" not in text:
         return sorted(found)
 
-    scopes = [0, *(m.end() for m in _BLANK_LINE.finditer(text))]
+    scopes = _Scopes(text)
     taken = sorted((s[0], s[2]) for s in found)
     tokens = []
     endpoints = _spans(_ENDPOINT, "endpoint", text) if "://" in text else []

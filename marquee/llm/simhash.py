@@ -28,7 +28,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marquee.llm.columns import text_struct
+from marquee.llm.columns import text_struct, unused_name
 from marquee.operators import connected_components
 
 BYTES = 8
@@ -166,10 +166,12 @@ def drop_near_duplicates(documents: DataFrame, id_col: str = "doc_id", text_col:
             .agg(F.count(F.lit(1)).alias("n")))
     first = keys.groupBy("component").agg(F.min("key").alias("first"))
     # What is not simply kept: keys to drop, and kept ones that several rows have.
-    marked = (keys.join(first, "component").withColumn("_keep", F.col("key") == F.col("first"))
-              .where("n > 1 OR NOT _keep")
-              .select(F.col("key.id").alias("_id"), F.col("key.text_hash").alias("_hash"), "_keep").checkpoint())
-    texts = documents.withColumn("_text_hash", F.xxhash64(text_col))
-    same = F.col(id_col).eqNullSafe(F.col("_id")) & (F.col("_text_hash") == F.col("_hash"))
-    repeated = texts.join(marked.where("_keep"), same, "left_semi").dropDuplicates([id_col, "_text_hash"])
-    return texts.join(marked, same, "left_anti").unionByName(repeated).drop("_text_hash")
+    names = [unused_name(documents, name) for name in ("_id", "_hash", "_keep", "_text_hash")]
+    kept_id, kept_hash, keep, text_hash = names
+    marked = (keys.join(first, "component").withColumn(keep, F.col("key") == F.col("first"))
+              .where((F.col("n") > 1) | ~F.col(keep))
+              .select(F.col("key.id").alias(kept_id), F.col("key.text_hash").alias(kept_hash), keep).checkpoint())
+    texts = documents.withColumn(text_hash, F.xxhash64(text_col))
+    same = F.col(id_col).eqNullSafe(F.col(kept_id)) & (F.col(text_hash) == F.col(kept_hash))
+    repeated = texts.join(marked.where(keep), same, "left_semi").dropDuplicates([id_col, text_hash])
+    return texts.join(marked, same, "left_anti").unionByName(repeated).drop(text_hash)
