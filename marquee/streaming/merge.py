@@ -89,7 +89,8 @@ def merge_daily_payments(spark: SparkSession, tables: StoreTables, base: str,
         if max_jobs is not None and n >= max_jobs:
             break
         version = (done.agg(F.max("version")).first()[0] or 0) + 1
-        batch = pays.where(F.col("_batch").isin(chunk)).drop("_batch")
+        days = spark.createDataFrame([(day,) for day in chunk], "_batch date")
+        batch = pays.join(F.broadcast(days), "_batch", "left_semi").drop("_batch")
         merged = upsert(current_target(spark, base), batch_increments(tables, batch))
         merged.write.mode("overwrite").parquet(f"{base}/target/v={version}")
         (spark.createDataFrame([(d, version) for d in chunk], _DONE)
