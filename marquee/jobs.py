@@ -11,8 +11,8 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from marquee.plans import (approx, audit, corental, customers, export, history, links, models, quality, rentals,
-                           revenue, sql, stock, workbooks)
+from marquee.plans import (approx, audit, catalog, corental, customers, export, history, links, models,
+                           quality, rentals, revenue, sql, stock, workbooks)
 from marquee.plans import exercises as ex
 from marquee.session import job_dir, work_path
 from marquee.streaming import common, merge
@@ -582,3 +582,14 @@ def match_unlinked_payments(spark: SparkSession, root: str) -> DataFrame:
 def double_booked_copies(spark: SparkSession, root: str) -> DataFrame:
     """Pairs of rentals that had the same copy out at the same time."""
     return links.double_booked_copies(_t(spark, root).rental)
+
+
+def titles_in_reading_order(spark: SparkSession, root: str) -> DataFrame:
+    """The film catalogue numbered in alphabetical order, accents and case included."""
+    return catalog.titles_in_reading_order(_t(spark, root).film)
+
+
+def film_separation(spark: SparkSession, root: str) -> DataFrame:
+    """Fewest steps over shared renters from the newest film to every other."""
+    t = _t(spark, root)
+    return corental.film_separation(t.rental, t.inventory, t.film)

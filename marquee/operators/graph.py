@@ -6,7 +6,7 @@ block pairs are joined, so a group of any size is spread over many tasks,
 each seeing at most two blocks. Items held by fewer than ``min_groups``
 groups are dropped first, since no pair of theirs can qualify.
 
-``connected_components`` and ``pagerank`` iterate joins over an edge table.
+``connected_components``, ``steps_from`` and ``pagerank`` iterate joins over an edge table.
 Each round, or every few, is checkpointed to the shared folder, which cuts the
 lineage and lets a lost executor recompute only the rounds since.
 """
@@ -83,6 +83,26 @@ def connected_components(edges: DataFrame, src: str, dst: str,
     return labels.join(sizes, "label").select("node", F.col("label").alias("component"), "size")
 
 
+def steps_from(edges: DataFrame, src: str, dst: str, start: DataFrame, max_rounds: int = 10_000) -> DataFrame:
+    """``(node, steps)``: the fewest undirected edges from any node of ``start`` (one column)
+    to every node that can be reached. Start nodes without an edge are left out.
+
+    Each round looks only at the neighbours of nodes found in the round before.
+    """
+    both = _undirected(edges, src, dst).distinct().checkpoint(eager=True)
+    frontier = (start.toDF("node").distinct().join(both.select(F.col("src").alias("node")), "node", "left_semi")
+                .withColumn("steps", F.lit(0)).checkpoint(eager=True))
+    reached = frontier
+    for step in range(1, max_rounds + 1):
+        frontier = (both.join(frontier.select(F.col("node").alias("src")), "src", "left_semi")
+                    .select(F.col("dst").alias("node")).distinct()
+                    .join(reached, "node", "left_anti").withColumn("steps", F.lit(step)).checkpoint(eager=True))
+        if frontier.isEmpty():
+            return reached
+        reached = reached.unionByName(frontier).checkpoint(eager=True)
+    raise RuntimeError(f"nodes are still being reached after {max_rounds} rounds")
+
+
 def pagerank(edges: DataFrame, src: str, dst: str, weight: str, damping: float = 0.85,
              tol: float = 1e-12, max_rounds: int = 500, rounds_per_job: int = 5) -> DataFrame:
     """Stationary weighted PageRank of an undirected graph: ``(node, score)``.

@@ -16,7 +16,8 @@ def match_unlinked_payments(payment: DataFrame, rental: DataFrame) -> DataFrame:
     known = rental.select("rental_id")
     unlinked = (payment.dropDuplicates(["payment_id"]).join(known, "rental_id", "left_anti")
                 .select("payment_id", "customer_id", "payment_date", "amount"))
-    rentals = rental.select("customer_id", F.col("rental_date").alias("at"), F.col("rental_id").alias("matched_rental_id"))
+    rentals = rental.select("customer_id", F.col("rental_date").alias("at"),
+                            F.col("rental_id").alias("matched_rental_id"))
     return (latest_before(unlinked.withColumn("at", F.col("payment_date")), rentals, "customer_id", "at",
                           "matched_rental_id")
             .select("payment_id", "customer_id", "payment_date", "amount", "matched_rental_id",

@@ -103,3 +103,27 @@ def test_frequent_category_sets_match_apriori(spark, sf001):
     got = [(list(r.items), r.size, r.customers, r.support)
            for r in jobs.frequent_category_sets(spark, sf001).collect()]
     assert_same_rows(got, want)
+
+
+def test_film_separation_matches_plain_search(spark, sf001):
+    pairs = {(r.film_a, r.film_b) for r in jobs.co_rented_film_pairs(spark, sf001).collect()}
+    near = {}
+    for a, b in pairs:
+        near.setdefault(a, set()).add(b)
+        near.setdefault(b, set()).add(a)
+    films = {r.film_id for r in StoreTables(spark, sf001).film.select("film_id").collect()}
+    steps, frontier = {}, {max(films & near.keys())}
+    while frontier:
+        steps.update(dict.fromkeys(frontier, max(steps.values(), default=-1) + 1))
+        frontier = {n for film in frontier for n in near[film]} - steps.keys()
+    assert {r.film_id: r.steps for r in jobs.film_separation(spark, sf001).collect()} == steps
+
+
+def test_steps_along_a_chain(spark):
+    from marquee.operators.graph import steps_from
+
+    edges = spark.createDataFrame([(i, i + 1) for i in range(5)] + [(8, 9), (0, 2)], "a long, b long")
+    found = lambda start: {r.node: r.steps for r in
+                           steps_from(edges, "a", "b", spark.createDataFrame([(start,)], "x long")).collect()}
+    assert found(5) == {5: 0, 4: 1, 3: 2, 2: 3, 1: 4, 0: 4}
+    assert found(77) == {}
