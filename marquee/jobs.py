@@ -10,12 +10,13 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from marquee.plans import (approx, audit, catalog, corental, customers, export, history, links, models,
+from marquee.plans import (activity, approx, audit, catalog, corental, customers, export, history, links, models,
                            quality, rentals, revenue, sql, stock, workbooks)
 from marquee.plans import exercises as ex
 from marquee.session import job_dir, work_path
-from marquee.streaming import common, merge
+from marquee.streaming import common, deadlines, merge
 from marquee.streaming import jobs as streams
 from marquee.sources import TABLES, StoreTables, ingest
 from marquee.sources.store import read_report_audit, table_path
@@ -437,6 +438,16 @@ def stream_rental_sessions(spark: SparkSession, root: str) -> DataFrame:
                                streams.rental_sessions(spark, source, out_dir))
 
 
+def stream_unpaid_rentals(spark: SparkSession, root: str) -> DataFrame:
+    """Rentals still unpaid 60 days after they were recorded."""
+    t, base = _t(spark, root), common.stream_dir(spark, "unpaid_rentals", root)
+    both = {"rental": t.rental, "payment": t.payment}
+    for source in common.deliver_together(spark, both, "last_update", f"{base}/arrivals", parts=2, clock=True):
+        unpaid = deadlines.unpaid_rentals(spark, source["rental"], source["payment"], f"{base}/job")
+    # The rest can still be paid in time.
+    return unpaid.where(F.col("due_at") < t.payment.agg(F.max("last_update")).scalar())
+
+
 def incremental_film_revenue_merge(spark: SparkSession, root: str) -> DataFrame:
     """Merge every pending daily payment batch into the per-film revenue table; return it."""
     base = job_dir(spark, "film_revenue_merge", root)
@@ -456,6 +467,12 @@ def approx_daily_active_renters(spark: SparkSession, root: str) -> DataFrame:
     return approx.approx_daily_active_renters(_t(spark, root).rental)
 
 
+def approx_renters_in_both_months(spark: SparkSession, root: str) -> DataFrame:
+    """Estimated customers who rented in both of any two months, from stored summaries."""
+    summaries = f"{job_dir(spark, 'renters_by_month', root)}/summaries"
+    return activity.renters_in_both_months(activity.add_month_summaries(_t(spark, root).rental, summaries))
+
+
 def approx_amount_quantiles_by_category(spark: SparkSession, root: str) -> DataFrame:
     """Approximate 50th, 90th and 99th percentile of payment amounts per category name."""
     t = _t(spark, root)
@@ -543,6 +560,11 @@ def report_failure_streaks(spark: SparkSession, root: str) -> DataFrame:
     return audit.report_failure_streaks(read_report_audit(spark, root))
 
 
+def report_slowdowns(spark: SparkSession, root: str) -> DataFrame:
+    """Report runs that took over three times as long as that report usually takes."""
+    return audit.report_slowdowns(read_report_audit(spark, root))
+
+
 def film_payback_dates(spark: SparkSession, root: str) -> DataFrame:
     """The day on which each film's takings first covered the cost of its copies."""
     t = _t(spark, root)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from marquee.operators import number_rows
@@ -53,3 +53,33 @@ SELECT question, min(run_id) AS first_run, max(run_id) AS last_run, count(*) AS
        nullif(max(coalesce(following, 9223372036854775807)), 9223372036854775807) AS next_run
 FROM streaks GROUP BY question, streak
 """
+
+
+def report_slowdowns(history: DataFrame, window: int = 31, factor: int = 3) -> DataFrame:
+    """Successful runs that took over ``factor`` times the median of the ``window`` (an odd
+    number) successful runs of the same report before them.
+
+    Runs are numbered per report and dealt into blocks that overlap by one window, so the
+    history of one report spreads over many tasks. Times are compared to four decimals.
+    """
+    runs = number_rows(history.distinct().where("status = 'SUCCESS'").select("question", "run_id", "execution_time"),
+                       ["run_id"], "at", start=0, partition_by=["question"])
+    size = 100 * window
+    first, last = F.floor(F.col("at") / size), F.floor((F.col("at") + window) / size)
+    blocks = runs.withColumn("block", F.explode(F.array_distinct(F.array(first, last))))
+    before = Window.partitionBy("question", "block").orderBy("at").rowsBetween(-window, -1)
+    times = F.array_sort(F.collect_list("execution_time").over(before))
+    judged = (blocks.withColumn("times", times)
+              .where((F.col("block") == first) & (F.size("times") == window))
+              .withColumn("usual_time", F.col("times")[window // 2]))
+    exact = [F.round(c, 4).cast("decimal(20,4)") for c in ("execution_time", "usual_time")]
+    return judged.where(exact[0] > exact[1] * factor).select("question", "run_id", "execution_time", "usual_time")
+
+
+REPORT_SLOWDOWNS_SQL = """
+SELECT question, run_id, execution_time, usual_time
+FROM (SELECT *, median(execution_time) OVER w AS usual_time, count(*) OVER w AS earlier
+      FROM (SELECT DISTINCT * FROM report_audit) WHERE status = 'SUCCESS'
+      WINDOW w AS (PARTITION BY question ORDER BY run_id ROWS BETWEEN 31 PRECEDING AND 1 PRECEDING))
+WHERE earlier = 31 AND execution_time::DECIMAL(20,4) > 3 * usual_time::DECIMAL(20,4)
+"""

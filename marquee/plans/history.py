@@ -7,6 +7,7 @@ import datetime
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from marquee.operators.changes import table_changes
 from marquee.plans import derived, paths
 from marquee.plans.revenue import MONEY, distinct_payments
 from marquee.sources import StoreTables
@@ -122,3 +123,11 @@ def report_history(tables: StoreTables, first: datetime.date = FIRST_MONTH,
 def backfill_report_history(tables: StoreTables, folder: str) -> DataFrame:
     """Publish the history of the two reports as table ``report_history`` and read it."""
     return derived.publish_version(report_history(tables), REPORT_HISTORY, folder)
+
+
+def rental_mart_changes(old: DataFrame, new: DataFrame) -> DataFrame:
+    """Rentals added, removed or changed between two versions of the rental mart, with
+    what was paid in each."""
+    return table_changes(old, new, "rental_id").select(
+        "rental_id", "change", "changed_columns", F.col("before.paid").alias("paid_before"),
+        F.col("after.paid").alias("paid_after"))

@@ -11,7 +11,7 @@ from marquee import jobs
 from marquee.plans import audit, stock
 from tests import plain
 from tests.compare import assert_same_rows
-from tests.conftest import data_dir
+from tests.conftest import data_dir, duck
 
 
 def _duck(root, sql, *tables):
@@ -53,3 +53,9 @@ def test_peak_copies_out_matches_a_walk(spark, sf001):
                 peak, at = out, now
         want.append((*place, copies[place], peak, at))
     assert_same_rows(jobs.peak_copies_out(spark, sf001).collect(), want)
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "sf0.1", "odd"])
+def test_report_slowdowns(spark, folder):
+    root = data_dir(folder)
+    assert_same_rows(jobs.report_slowdowns(spark, root).collect(), duck(root, audit.REPORT_SLOWDOWNS_SQL))
