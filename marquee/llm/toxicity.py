@@ -41,7 +41,7 @@ GAP_COST = 2.0  # of a blank between single characters that parts two words; mos
 
 _CLASSES = 28  # 0: no letter, 1-26: a-z, 27: any other letter
 _REPEATED = re.compile(r"(.)\1")
-_SPACED = re.compile(r"(?<!\S)(?:\S ){3,}\S(?!\S)")
+_SPACED = re.compile(r"(?<!\S)(?:\S ){2,}\S(?!\S)")
 _EDGES = ".,;:!?%&*\"'()[]{}<>"
 # Signs between words that never stand for a letter, also those of scripts without blanks.
 _GAPS = re.compile(r"""[\s"#%&(),/:;<=>?\[\\\]^`{}¡¿«»\u2012-\u2027\u2030-\u205e\u3000-\u303f\uff01-\uff0f\uff1a-\uff20]+""")
@@ -149,7 +149,7 @@ def _words(text: str) -> set[str]:
     lowered = text.lower()
     words = lowered.split()
     found = {word.strip(_EDGES) for word in words}
-    if list(map(len, words)).count(1) > 3:
+    if list(map(len, words)).count(1) > 2:
         found.update(match[0].replace(" ", SPELLING_BLANK) for match in _SPACED.finditer(lowered))
     found.discard("")
     return found
@@ -264,7 +264,7 @@ def _decision_list(examples: list[tuple[int, list[str]]], min_toxic: int) -> tup
 
 def learn_toxicity(documents: DataFrame, labels: DataFrame, id_col: str = "doc_id",
                    text_col: str = "text", label_col: str = "toxic", sample_rows: int = 10_000,
-                   max_candidates: int = 3000, min_toxic: int = 4) -> ToxicityModel:
+                   min_toxic: int = 4) -> ToxicityModel:
     """Fit the decision list on ``sample_rows`` labelled documents, chosen by a hash
     of the id; the language model counts all ``documents``. Null labels, ids and
     texts are not learnt from. Without labels every text gets the base score 0.
@@ -278,8 +278,8 @@ def learn_toxicity(documents: DataFrame, labels: DataFrame, id_col: str = "doc_i
                 .select("text", "toxic").checkpoint())
     candidates = (examples.mapInArrow(_count_features(costs), "feature string, toxic long, clean long")
                   .groupBy("feature").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
-                  .where((F.col("toxic") >= min_toxic) & (F.col("toxic") > F.col("clean")))
-                  .orderBy(F.col("clean") - F.col("toxic"), "feature").limit(max_candidates))
+                  # No other feature can become a rule.
+                  .where(F.col("toxic") - 4 * F.col("clean") >= min_toxic))
     names = {row.feature for row in candidates.collect()}
 
     def prepare():
