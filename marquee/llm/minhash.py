@@ -9,11 +9,14 @@ their nine collections agree.
 Documents with equal sets are merged first. Each bucket proposes pairs, and a pair
 counts only after its full sets have been compared.
 
-Near copies of one text crowd the same buckets. The members of a bucket of over
-``CROWDED`` are not compared pair by pair. Two documents that largely agree either share
-one of their rarest runs, and the lists of rare runs are short, or differ only in runs
-that the others lack. Then each of them is at least as close to the member with the fewest
-rare runs, and is compared with that one.
+Near copies of one text crowd the same buckets. Buckets of over ``CROWDED`` members that
+overlap are joined to one group, whose members are compared by what sets them apart: the
+runs in which a member differs from the usual set, that is, the runs most members hold. Of two
+documents that largely agree, either both also agree with the most usual member, or they differ
+from the usual set in a common run. So every member is compared with the most usual one, and
+the members that share a difference form a smaller group, in which the same is done
+again. A difference is shared by half of a group at most, so this ends soon, and no link
+between two parts of a group is lost.
 """
 
 from __future__ import annotations
@@ -28,7 +31,7 @@ from pyspark.sql import functions as F
 
 from marquee.llm.columns import text_struct
 from marquee.operators import connected_components
-from marquee.operators.lookup import lookup
+from marquee.operators.lookup import lookup, measured
 
 HALVES = 9
 HALF_WIDTH = 2
@@ -75,40 +78,88 @@ def _close(a: str, b: str, percent: int) -> Column:
     return F.least(a, b) * 100 >= F.greatest(a, b) * percent
 
 
-def _rare_runs(sets: DataFrame, crowded: int) -> DataFrame:
-    """``(entry, size, run, holders)`` for runs that at most ``crowded`` of the sets hold."""
-    runs = sets.select("entry", F.size("runs").alias("size"), F.explode("runs").alias("run"))
-    rare = runs.groupBy("run").agg(F.count(F.lit(1)).alias("holders")).where(F.col("holders") <= crowded)
-    return lookup(runs, rare, ["run"]).checkpoint()
-
-
-def candidates(placed: DataFrame, sets: DataFrame, percent: int, crowded: int = CROWDED) -> DataFrame:
-    """Distinct pairs ``(a, b)`` of entries to compare.
-
-    ``placed`` has ``(bucket, entry, size, n)`` for buckets of ``n`` > 1 entries, ``sets``
-    the ``(entry, runs)`` of all entries in them.
+def _paired(members: DataFrame, percent: int, *columns: str) -> DataFrame:
+    """Pairs ``p``, ``q`` of members of a bucket whose sizes are close, with ``columns`` of both."""
+    p, q = members.alias("p"), members.alias("q")
+    return (p.join(q, (F.col("p.bucket") == F.col("q.bucket")) & (F.col("p.entry") < F.col("q.entry"))
+                   & _close("p.size", "q.size", percent))
+            .select(F.col("p.entry").alias("a"), F.col("q.entry").alias("b"),
+                    *[F.col(f"{side}.{c}").alias(f"{side}_{c}") for c in columns for side in "pq"]))
+
+
+def _agree(size: str, runs: str, other_size: str, other_runs: str, percent: int) -> Column:
+    """Whether sets share ``percent`` of their union, from their differences to one common set."""
+    apart = F.size(runs) + F.size(other_runs) - 2 * F.size(F.array_intersect(runs, other_runs))
+    sizes = F.col(size) + F.col(other_size)
+    return (sizes - apart) * 100 >= (sizes + apart) * percent
+
+
+def _from_usual(members: DataFrame, percent: int) -> DataFrame:
+    """``members`` with ``runs`` replaced by the differences from their bucket's usual set, and
+    ``centre``, the most usual member, and ``linked``, whether the two largely agree."""
+    held = members.select("bucket", F.explode("runs").alias("run")).groupBy("bucket", "run").agg(
+        F.count(F.lit(1)).alias("holders"))
+    usual = (members.groupBy("bucket").agg(F.count(F.lit(1)).alias("n")).join(held, "bucket", "left")
+             .groupBy("bucket").agg(F.collect_list(F.when(F.col("holders") * 2 > F.col("n"), F.col("run"))).alias("usual")))
+    apart = (lookup(members, usual, ["bucket"])
+             .withColumn("runs", F.concat(F.array_except("runs", "usual"), F.array_except("usual", "runs")))
+             .drop("usual").checkpoint())
+    # The least of this is as close to any two members without a common difference as they are to each other.
+    excess = F.size("runs") * (100 + percent) - F.col("size") * (100 - percent)
+    centres = (apart.groupBy("bucket").agg(F.min(F.struct(excess.alias("excess"), "entry", "size", "runs")).alias("c"))
+               .select("bucket", F.col("c.entry").alias("centre"), F.col("c.size").alias("centre_size"),
+                       F.col("c.runs").alias("centre_runs")))
+    return measured(lookup(apart, centres, ["bucket"])
+                    .withColumn("linked", _agree("size", "runs", "centre_size", "centre_runs", percent))
+                    .drop("centre_size", "centre_runs"))
+
+
+def _by_difference(members: DataFrame, percent: int) -> DataFrame:
+    """``(bucket, entry, size, runs, linked, n)``: a bucket for each shared difference, with its ``n`` members."""
+    runs = members.select("bucket", "entry", "size", F.size("runs").alias("apart"), F.explode("runs").alias("run"))
+    holders = runs.groupBy("bucket", "run").agg(F.count(F.lit(1)).alias("holders")).where("holders > 1")
+    shared = lookup(runs, holders, ["bucket", "run"])
+    # Sets that share enough share one of this many rarest differences; those of one holder come first.
+    place = F.row_number().over(Window.partitionBy("bucket", "entry").orderBy("holders", "run"))
+    alone = F.col("apart") - F.count(F.lit(1)).over(Window.partitionBy("bucket", "entry"))
+    first = F.floor(F.col("size") * (100 - percent) / percent) + 1
+    listed = (shared.withColumn("place", place + alone).where(F.col("place") <= first)
+              .select("bucket", "entry", F.xxhash64("bucket", "run").alias("part")))
+    placed = listed.join(members.drop("centre"), ["bucket", "entry"]).drop("bucket").withColumnRenamed("part", "bucket")
+    placed = placed.checkpoint()
+    # Members linked to the centre are connected already. Of buckets with the same members one is enough.
+    parts = (placed.groupBy("bucket").agg(F.count(F.lit(1)).alias("n"), F.bool_and("linked").alias("done"),
+                                          F.bit_xor(F.xxhash64("entry")).alias("members"), F.min("entry").alias("least"))
+             .where("n > 1 AND NOT done").groupBy("n", "members", "least").agg(F.min("bucket").alias("bucket")))
+    return measured(lookup(placed, parts.select("bucket", "n"), ["bucket"]))
+
+
+def crowd_links(members: DataFrame, percent: int, crowded: int = CROWDED) -> DataFrame:
+    """Links ``(a, b)`` that connect whatever links between all members of a bucket would connect.
+
+    ``members`` has ``(bucket, entry, size, runs)``, with all runs of each entry. Every link has
+    been confirmed on the whole sets.
     """
-    few, many = placed.where(F.col("n") <= crowded), placed.where(F.col("n") > crowded)
-    pairs = (few.alias("p").join(few.alias("q"), (F.col("p.bucket") == F.col("q.bucket"))
-                                 & (F.col("p.entry") < F.col("q.entry")) & _close("p.size", "q.size", percent))
-             .select(F.col("p.entry").alias("a"), F.col("q.entry").alias("b")))
-    rare = _rare_runs(sets.join(many.select("entry").distinct(), "entry", "left_semi"), crowded)
-    # Sets that share enough share one of this many rarest runs.
-    first = F.col("size") - F.ceil(F.col("size") * percent / 100) + 1
-    place = F.row_number().over(Window.partitionBy("entry").orderBy("holders", "run"))
-    listed = rare.withColumn("place", place).where((F.col("place") <= first) & (F.col("holders") > 1))
-    listed = listed.select("run", "entry", "size")
-    by_run = (listed.alias("p").join(listed.alias("q"), (F.col("p.run") == F.col("q.run"))
-                                     & (F.col("p.entry") < F.col("q.entry")) & _close("p.size", "q.size", percent))
-              .select(F.col("p.entry").alias("a"), F.col("q.entry").alias("b")))
-    own = rare.groupBy("entry").agg(F.count(F.lit(1)).alias("own"))
-    centres = (many.join(own, "entry", "left").groupBy("bucket")
-               .agg(F.min(F.struct(F.coalesce("own", F.lit(0)), "entry", "size")).alias("c"))
-               .select("bucket", F.col("c.entry").alias("centre"), F.col("c.size").alias("centre_size")))
-    stars = (lookup(many, centres, ["bucket"])
-             .where((F.col("centre") != F.col("entry")) & _close("size", "centre_size", percent))
-             .select(F.least("centre", "entry").alias("a"), F.greatest("centre", "entry").alias("b")))
-    return pairs.unionByName(by_run).unionByName(stars).distinct()
+    links = members.select(F.col("entry").alias("a"), F.col("entry").alias("b")).limit(0)
+    while not (members := measured(members)).isEmpty():
+        members = _from_usual(members, percent)
+        links = links.unionByName(members.where("linked AND entry != centre")
+                                  .select(F.col("centre").alias("a"), F.col("entry").alias("b")))
+        parts = _by_difference(members, percent)
+        pairs = _paired(parts.where(F.col("n") <= crowded), percent, "size", "runs", "linked")
+        links = links.unionByName(pairs.where(~(F.col("p_linked") & F.col("q_linked")))
+                                  .where(_agree("p_size", "p_runs", "q_size", "q_runs", percent)).select("a", "b"))
+        members = parts.where(F.col("n") > crowded).select("bucket", "entry", "size", "runs")
+    return measured(links.distinct())
+
+
+def _crowds(placed: DataFrame) -> DataFrame:
+    """``(bucket, entry, size)``: each entry of ``placed`` once, buckets with common entries joined."""
+    least = placed.groupBy("bucket").agg(F.min("entry").alias("least"))
+    edges = measured(lookup(placed, least, ["bucket"]).where("least != entry").select("least", "entry").distinct())
+    groups = connected_components(edges, "least", "entry")
+    return (placed.select("entry", "size").distinct()
+            .join(groups.select(F.col("node").alias("entry"), F.col("component").alias("bucket")), "entry"))
 
 
 def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -148,8 +199,12 @@ def near_duplicates(documents: DataFrame, id_col: str = "doc_id", text_col: str
     same = F.col("doc").eqNullSafe(F.col("id")) & (F.col("hash") == F.col("text_hash"))
     sets = (texts.join(samples, same).select("entry", runs(F.col("text")).alias("r")).select("entry", "r.runs")
             .dropDuplicates(["entry"]).checkpoint())
-    pairs = candidates(placed, sets, percent).checkpoint()
-    groups = connected_components(_verified(pairs, sets, percent), "a", "b")
+    pairs = _paired(placed.where(F.col("n") <= CROWDED), percent).distinct().checkpoint()
+    links = _verified(pairs, sets, percent)
+    many = placed.where(F.col("n") > CROWDED)
+    if not many.isEmpty():
+        links = links.unionByName(crowd_links(_crowds(many).join(sets, "entry"), percent))
+    groups = connected_components(links, "a", "b")
     linked = entries.join(groups.select(F.col("node").alias("entry"), "component"), "entry", "left")
     least = linked.where("component IS NOT NULL").groupBy("component").agg(F.min("own").alias("least"))
     labels = (linked.join(least, "component", "left")

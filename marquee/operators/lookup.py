@@ -11,10 +11,24 @@ from __future__ import annotations
 from collections.abc import Sequence
 from functools import reduce
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
+def measured(df: DataFrame) -> DataFrame:
+    """``df`` as a checkpoint of known size, for loops whose rounds join the rows of the last.
+
+    A plain checkpoint keeps the size that Spark estimated. Each join multiplies such
+    estimates, and after a few rounds planning takes longer than the work.
+    """
+    kept = df.persist(StorageLevel.DISK_ONLY)
+    kept.count()
+    result = kept.select("*").checkpoint()
+    kept.unpersist()
+    return result
+
+
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner",
            share: float = 0.5) -> DataFrame:
     """``rows`` with the columns of ``table``, which has at most one row per ``keys``.

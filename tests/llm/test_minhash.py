@@ -62,3 +62,20 @@ def test_repeated_rows_missing_ids_and_empty_table(spark):
     assert sorted(got, key=str) == sorted([(4, 4, True), (4, 4, True), (None, 4, False), (None, None, True),
                                            (2, 2, True)], key=str)
     assert minhash.near_duplicates(documents.limit(0)).collect() == []
+
+
+def test_versions_of_many_variants_of_one_text(spark):
+    """Made-up texts: 12 variants of one text in 25 versions each, so all crowd the same buckets."""
+    rng, texts = random.Random(1), []
+    for variant in range(12):
+        common = [f"w{i}" for i in range(200)]
+        for place in rng.sample(range(200), 2):
+            common[place] = f"v{variant}"
+        for _ in range(25):
+            text = list(common)
+            text[rng.randrange(200)] = f"x{rng.randrange(10 ** 6)}"
+            texts.append(" ".join(text))
+    documents = spark.createDataFrame([(i, t, "x", 0) for i, t in enumerate(texts)], SCHEMA)
+    got = {r.doc_id: (r.n_shingles, r.component_id, r.kept)
+           for r in minhash.near_duplicates(documents, percent=85).collect()}
+    assert got == plain_groups(dict(enumerate(texts)), 5, 85)
