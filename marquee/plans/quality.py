@@ -10,7 +10,6 @@ from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from marquee.functions import is_simple_email, last_domain, title_key
 from marquee.plans import derived
@@ -223,25 +222,20 @@ FROM payment WHERE date_diff('microsecond', payment_date, last_update) > 8640000
 def column_null_profile(tables: StoreTables, names: tuple[str, ...]) -> DataFrame:
     """Rows, nulls and distinct non-null values for every column of every table.
 
-    One aggregate per table computes every column's counts in one read. Spark
-    plans the distinct counts by tagging each value with its column and
-    de-duplicating (column, value) pairs in the scan tasks before the shuffle.
+    Each column is read and grouped on its own, so a task holds the distinct values
+    of one column at a time and not those of a whole row.
     """
     parts = []
     for name in names:
         df = tables.table(name)
-        aggs = [F.count(F.lit(1)).alias("_rows")]
         for c in df.columns:
-            aggs += [F.count(c).alias(f"_nn_{c}"), F.count_distinct(c).alias(f"_d_{c}")]
-        wide = df.agg(*aggs)
-        stack = ", ".join(f"'{c}', `_nn_{c}`, `_d_{c}`" for c in df.columns)
-        parts.append(wide.selectExpr(
-            f"'{name}' AS table_name",
-            f"stack({len(df.columns)}, {stack}) AS (column_name, _nn, distinct_values)",
-            "_rows AS rows").select(
-            "table_name", "column_name", "rows",
-            (F.col("rows") - F.col("_nn")).alias("nulls"),
-            F.col("distinct_values").cast(T.LongType()).alias("distinct_values")))
+            values = df.groupBy(F.col(c).alias("value")).agg(F.count(F.lit(1)).alias("n"))
+            parts.append(values.agg(
+                F.coalesce(F.sum("n"), F.lit(0)).alias("rows"),
+                F.coalesce(F.sum(F.when(F.col("value").isNull(), F.col("n"))), F.lit(0)).alias("nulls"),
+                F.count("value").alias("distinct_values"))
+                .select(F.lit(name).alias("table_name"), F.lit(c).alias("column_name"), "rows", "nulls",
+                        "distinct_values"))
     return reduce(DataFrame.unionByName, parts)
 
 

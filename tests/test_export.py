@@ -168,6 +168,11 @@ def test_column_null_profile(spark, odd):
             assert (r.rows, r.nulls, r.distinct_values) == (rows, nulls, distinct), (name, c)
 
 
+def test_null_profile_holds_one_column_at_a_time(spark, odd):
+    plan = jobs.column_null_profile(spark, odd)._jdf.queryExecution().executedPlan().toString()
+    assert "Expand" not in plan
+
+
 def test_bucketed_ingest_joins_without_shuffle(spark, sf001, tmp_path):
     from marquee.plans import revenue
     out = str(tmp_path / "ingest")
