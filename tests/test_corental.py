@@ -86,6 +86,20 @@ def test_pagerank_small(spark):
     assert abs(got[2] - centre) < 1e-9 and abs(got[1] - got[3]) < 1e-12
 
 
+def test_pagerank_computes_its_edges_once(spark):
+    computed = spark.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            computed.add(batch.num_rows)
+            yield batch
+
+    edges = (spark.createDataFrame([(i, i + 1, 1.0) for i in range(20)], "a long, b long, w double")
+             .mapInArrow(count, "a long, b long, w double"))
+    assert pagerank(edges, "a", "b", "w").count() == 21
+    assert computed.value == 20
+
+
 def test_frequent_category_sets_match_apriori(spark, sf001):
     baskets = defaultdict(set)
     for cust, name in duck(sf001, """
