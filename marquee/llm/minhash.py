@@ -99,8 +99,9 @@ def _from_usual(members: DataFrame, percent: int) -> DataFrame:
     ``centre``, the most usual member, and ``linked``, whether the two largely agree."""
     held = members.select("bucket", F.explode("runs").alias("run")).groupBy("bucket", "run").agg(
         F.count(F.lit(1)).alias("holders"))
+    most = F.when(F.col("holders") * 2 > F.col("n"), F.col("run"))
     usual = (members.groupBy("bucket").agg(F.count(F.lit(1)).alias("n")).join(held, "bucket", "left")
-             .groupBy("bucket").agg(F.collect_list(F.when(F.col("holders") * 2 > F.col("n"), F.col("run"))).alias("usual")))
+             .groupBy("bucket").agg(F.collect_list(most).alias("usual")))
     apart = (lookup(members, usual, ["bucket"])
              .withColumn("runs", F.concat(F.array_except("runs", "usual"), F.array_except("usual", "runs")))
              .drop("usual").checkpoint())
@@ -125,11 +126,12 @@ def _by_difference(members: DataFrame, percent: int) -> DataFrame:
     first = F.floor(F.col("size") * (100 - percent) / percent) + 1
     listed = (shared.withColumn("place", place + alone).where(F.col("place") <= first)
               .select("bucket", "entry", F.xxhash64("bucket", "run").alias("part")))
-    placed = listed.join(members.drop("centre"), ["bucket", "entry"]).drop("bucket").withColumnRenamed("part", "bucket")
-    placed = placed.checkpoint()
+    placed = (listed.join(members.select("bucket", "entry", "size", "runs", "linked"), ["bucket", "entry"])
+              .drop("bucket").withColumnRenamed("part", "bucket").checkpoint())
     # Members linked to the centre are connected already. Of buckets with the same members one is enough.
     parts = (placed.groupBy("bucket").agg(F.count(F.lit(1)).alias("n"), F.bool_and("linked").alias("done"),
-                                          F.bit_xor(F.xxhash64("entry")).alias("members"), F.min("entry").alias("least"))
+                                          F.bit_xor(F.xxhash64("entry")).alias("members"),
+                                          F.min("entry").alias("least"))
              .where("n > 1 AND NOT done").groupBy("n", "members", "least").agg(F.min("bucket").alias("bucket")))
     return measured(lookup(placed, parts.select("bucket", "n"), ["bucket"]))
 

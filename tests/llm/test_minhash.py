@@ -7,6 +7,7 @@ import random
 import pytest
 
 from marquee.llm import minhash
+from marquee.operators import connected_components
 
 SCHEMA = "doc_id long, text string, component_id string, kept int"
 
@@ -79,3 +80,13 @@ def test_versions_of_many_variants_of_one_text(spark):
     got = {r.doc_id: (r.n_shingles, r.component_id, r.kept)
            for r in minhash.near_duplicates(documents, percent=85).collect()}
     assert got == plain_groups(dict(enumerate(texts)), 5, 85)
+
+
+def test_shared_difference_links_members_far_from_the_usual(spark):
+    """Made-up sets: 30 members lack the same runs of a common set, so that only what they lack links them."""
+    whole, less = set(range(100)), set(range(70))
+    sets = [whole | {1000 + i} for i in range(40)] + [less | {2000 + i} for i in range(30)]
+    members = spark.createDataFrame([(1, i, len(s), sorted(s)) for i, s in enumerate(sets)],
+                                    "bucket long, entry long, size int, runs array<long>")
+    groups = connected_components(minhash.crowd_links(members, 85), "a", "b").collect()
+    assert {r.node: r.component for r in groups} == {i: 0 if i < 40 else 40 for i in range(70)}
