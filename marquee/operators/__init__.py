@@ -6,6 +6,7 @@
 * ``numbering``: global and per-group row numbers, running totals.
 * ``sessions``: gap-based sessions over range-partitioned keys.
 * ``sketches``: HLL distinct estimates, Misra-Gries heavy hitters.
+* ``products``: the highest inner products between two tables of vectors.
 * ``graph``: co-occurrence pairs, connected components, PageRank.
 """
 
