@@ -173,6 +173,19 @@ def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
             .where(F.col("common") * 100 >= (F.col("sizes") - F.col("common")) * percent).select("a", "b"))
 
 
+def _marked(rows: DataFrame, wanted: DataFrame, *keys: str) -> DataFrame:
+    """``rows`` without most of those whose ``keys`` are not in ``wanted``, before they are moved.
+
+    The hash of every key wanted sets one of 2^24 bits, so what each task needs is small at any size.
+    """
+    place = F.shiftrightunsigned(F.xxhash64(*keys), 40)
+    word, bit = F.shiftright(place, 6), (place % 64).cast("int")
+    bits = (wanted.select(word.alias("__word"), F.call_function("shiftleft", F.lit(1).cast("long"), bit).alias("__bit"))
+            .groupBy("__word").agg(F.bit_or("__bit").alias("__bits")))
+    return (rows.withColumn("__word", word).join(F.broadcast(bits), "__word")
+            .where(F.call_function("getbit", F.col("__bits"), bit) == 1).drop("__word", "__bits"))
+
+
 def near_duplicates(documents: DataFrame, id_col: str = "doc_id", text_col: str = "text", shingle: int = 5,
                     percent: int = 80) -> DataFrame:
     """One row per row of ``documents``: the id, ``n_shingles`` (size of its set),
@@ -191,13 +204,14 @@ def near_duplicates(documents: DataFrame, id_col: str = "doc_id", text_col: str
                     F.first("size").alias("size"), F.first("halves").alias("halves"))
                .withColumn("entry", F.monotonically_increasing_id()).checkpoint())
     buckets = _buckets(entries)
-    counts = buckets.groupBy("bucket").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
-    placed = lookup(buckets, counts, ["bucket"]).checkpoint()
+    counts = buckets.groupBy("bucket").agg(F.count(F.lit(1)).alias("n")).where("n > 1").checkpoint()
+    placed = lookup(buckets, counts, ["bucket"], sizes="n").checkpoint()
     samples = (entries.join(placed.select("entry").distinct(), "entry", "left_semi")
                .select("entry", F.col("sample.id").alias("id"), F.col("sample.text_hash").alias("text_hash")))
     runs = text_struct(lambda: lambda text: (shingle_set(text, shingle).view(np.int64),), "runs array<long>")
     texts = documents.select(F.col(id_col).alias("doc"), F.col(text_col).alias("text"),
                              F.xxhash64(text_col).alias("hash"))
+    texts = _marked(texts, samples.select(F.col("text_hash").alias("hash")), "hash")
     same = F.col("doc").eqNullSafe(F.col("id")) & (F.col("hash") == F.col("text_hash"))
     sets = (texts.join(samples, same).select("entry", runs(F.col("text")).alias("r")).select("entry", "r.runs")
             .dropDuplicates(["entry"]).checkpoint())

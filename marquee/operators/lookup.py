@@ -30,16 +30,18 @@ def measured(df: DataFrame) -> DataFrame:
 
 
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner",
-           share: float = 0.5) -> DataFrame:
+           share: float = 0.5, sizes: str | None = None) -> DataFrame:
     """``rows`` with the columns of ``table``, which has at most one row per ``keys``.
 
     Keys are compared with ``=``, so null keys find nothing. ``how`` is ``inner``
     or ``left``. A key with over ``share`` of the rows that a task would get on
     average is split by the values of the other columns. ``rows`` is read twice and
-    should be stored or cheap.
+    should be stored or cheap, unless ``sizes`` names a column of ``table`` with the
+    number of rows of each key.
     """
     tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    counts = rows.groupBy(*keys).agg(F.count(F.lit(1)).alias("__n")).checkpoint()
+    counts = (table.select(*keys, F.col(sizes).alias("__n")) if sizes
+              else rows.groupBy(*keys).agg(F.count(F.lit(1)).alias("__n")).checkpoint())
     total = counts.agg(F.sum("__n")).first()[0] or 0
     fair = max(1, int(share * total / tasks))
     # At most tasks / share keys can pass this test.

@@ -90,3 +90,10 @@ def test_shared_difference_links_members_far_from_the_usual(spark):
                                     "bucket long, entry long, size int, runs array<long>")
     groups = connected_components(minhash.crowd_links(members, 85), "a", "b").collect()
     assert {r.node: r.component for r in groups} == {i: 0 if i < 40 else 40 for i in range(70)}
+
+
+def test_rows_not_wanted_are_dropped_before_they_move(spark):
+    rows = spark.range(5000).selectExpr("id", "id * 7 AS hash")
+    kept = minhash._marked(rows, rows.where("id % 50 = 0").select("hash"), "hash")
+    ids = {r.id for r in kept.collect()}
+    assert kept.columns == rows.columns and set(range(0, 5000, 50)) <= ids and len(ids) < 110

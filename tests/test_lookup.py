@@ -22,3 +22,11 @@ def test_hot_keys_are_dealt_over_tasks(spark):
     kept = lookup(rows.unionByName(spark.createDataFrame([(None, 1)], "k long, id long")), table, ["k"], "left")
     assert kept.count() == 4001 and kept.where("v IS NULL AND k < 40").count() == 0
     assert lookup(rows.limit(0), table, ["k"]).count() == 0
+
+
+def test_known_sizes_are_not_counted_again(spark):
+    rows = spark.range(100).selectExpr("id", "IF(id < 90, 7, id) AS k")
+    table = rows.groupBy("k").agg(F.count(F.lit(1)).alias("n"))
+    found = lookup(rows, table, ["k"], sizes="n")
+    assert {(r.id, r.k, r.n) for r in found.collect()} == {(i, 7 if i < 90 else i, 90 if i < 90 else 1) for i in range(100)}
+    assert found.where("k = 7").select(F.spark_partition_id()).distinct().count() > 1
