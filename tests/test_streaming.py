@@ -6,13 +6,15 @@ import os
 import shutil
 import time
 from datetime import datetime, timedelta
+from decimal import Decimal
+from types import SimpleNamespace
 
 import pyarrow.parquet as pq
 import pytest
 
 from marquee import jobs
 from marquee.plans import rentals, revenue
-from marquee.sources import StoreTables
+from marquee.sources import SCHEMAS, StoreTables
 from marquee.streaming import jobs as streams
 from marquee.streaming import merge
 from tests import plain
@@ -103,6 +105,31 @@ def test_store_daily_revenue_stream(spark, tmp_path, folder):
     assert len({(r.store_id, r.day) for r in final}) == len(final)
 
 
+def test_store_days_keep_only_payments_of_open_days(spark, tmp_path):
+    def at(day: str) -> datetime:
+        return datetime.fromisoformat(f"{day} 12:00:00")
+
+    def arrive(part: int, *rows) -> None:
+        (spark.createDataFrame([(i, 1, 1, 1, Decimal("2.50"), at(paid), at(seen)) for i, paid, seen in rows],
+                               SCHEMAS["payment"]).coalesce(1).write.parquet(f"{tmp_path}/arrived/{part}"))
+
+    tables = SimpleNamespace(
+        rental=spark.createDataFrame([(1, None, 1, 1, None, 1, None)], SCHEMAS["rental"]),
+        inventory=spark.createDataFrame([(1, 1, 7, None)], SCHEMAS["inventory"]))
+    out = f"{tmp_path}/job"
+    arrive(0, (1, "2024-01-01", "2024-01-01"), (2, "2024-05-01", "2024-05-01"), (3, "2024-05-02", "2024-05-02"))
+    streams.store_daily_revenue(spark, f"{tmp_path}/arrived/*", tables, out)
+    assert not os.path.exists(f"{out}/checkpoint/state")
+    assert {r.payment_id for r in spark.read.parquet(f"{out}/waiting/0").collect()} == {2, 3}
+    # A copy of a waiting payment, and a late one.
+    arrive(1, (2, "2024-05-01", "2024-06-01"), (4, "2024-05-01", "2024-06-02"), (5, "2024-07-01", "2024-07-01"))
+    got = streams.store_daily_revenue(spark, f"{tmp_path}/arrived/*", tables, out)
+    assert {(r.store_id, str(r.day), r.payments, str(r.revenue)) for r in got.collect()} == {
+        (7, "2024-01-01", 1, "2.50"), (7, "2024-05-01", 2, "5.00"), (7, "2024-05-02", 1, "2.50"),
+        (7, "2024-07-01", 1, "2.50")}
+    assert {str(r.day) for r in spark.read.parquet(f"{out}/final").collect()} == {"2024-01-01", "2024-05-01"}
+
+
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 def test_incremental_merge(spark, tmp_path, folder):
     root = data_dir(folder)
