@@ -6,25 +6,27 @@ minhashes are computed, and every pair of them makes the key of one table. 36 ta
 need 18 minhashes, not 144, and documents meet in some table exactly if two of
 their nine collections agree.
 
-Documents with equal sets are merged first. Each bucket proposes pairs, and a pair
-counts only after its full sets have been compared.
-
-Near copies of one text crowd the same buckets. Buckets of over ``CROWDED`` members that
-overlap are joined to one group, whose members are compared by what sets them apart: the
-runs in which a member differs from the usual set, that is, the runs most members hold. Of two
-documents that largely agree, either both also agree with the most usual member, or they differ
-from the usual set in a common run. So every member is compared with the most usual one, and
-the members that share a difference form a smaller group, in which the same is done
-again. A difference is shared by half of a group at most, so this ends soon, and no link
-between two parts of a group is lost.
+Documents with equal sets are merged first. Documents that meet in buckets form a group, and
+its members are compared on their full sets. A group of up to ``CROWDED`` members and ``ROOM``
+runs is compared in one task.
+
+Near copies of one text, or a passage that many texts hold, make larger groups. Their members
+are compared by what sets them apart: the runs in which a member differs from the usual set,
+that is, the runs most members hold. Of two documents that largely agree, either both also agree
+with the most usual member, or they differ from the usual set in a common run. So every member
+is compared with the most usual one, and the members that share a difference form a smaller
+group, in which the same is done again. A difference is shared by half of a group at most, so
+this ends soon, and no link between two parts of a group is lost.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import partial
 from itertools import combinations
 
 import numpy as np
+import pandas as pd
 import xxhash
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -35,7 +37,9 @@ from marquee.operators.lookup import lookup, measured
 
 HALVES = 9
 HALF_WIDTH = 2
-CROWDED = 20
+CROWDED = 4000
+ROOM = 4_000_000
+PARITY_BITS = 2048
 
 # Odd multipliers, from the golden ratio; each orders the hashes of a set anew.
 _ORDERS = np.array([(0x9E3779B97F4A7C15 * (2 * i + 1) * (2 * i + 1) | 1) % 2 ** 64
@@ -67,24 +71,44 @@ def _sketch(text: str, shingle: int) -> tuple:
 
 
 def _buckets(entries: DataFrame) -> DataFrame:
-    """``(bucket, entry, size)``: every entry in one bucket of each table."""
+    """``(bucket, entry)``: every entry in one bucket of each table."""
     keys = [F.xxhash64(F.lit(i), F.lit(j), F.get("halves", F.lit(i)), F.get("halves", F.lit(j)))
             for i, j in combinations(range(HALVES), 2)]
-    return entries.select("entry", "size", F.explode(F.array(*keys)).alias("bucket"))
+    return entries.select("entry", F.explode(F.array(*keys)).alias("bucket"))
 
 
-def _close(a: str, b: str, percent: int) -> Column:
-    """Whether sets of these sizes can share enough."""
-    return F.least(a, b) * 100 >= F.greatest(a, b) * percent
+def linked_sets(sizes: np.ndarray, runs: list[np.ndarray], percent: int) -> np.ndarray:
+    """For each set the place of the first set reachable over sets that share ``percent`` of their union.
 
-
-def _paired(members: DataFrame, percent: int, *columns: str) -> DataFrame:
-    """Pairs ``p``, ``q`` of members of a bucket whose sizes are close, with ``columns`` of both."""
-    p, q = members.alias("p"), members.alias("q")
-    return (p.join(q, (F.col("p.bucket") == F.col("q.bucket")) & (F.col("p.entry") < F.col("q.entry"))
-                   & _close("p.size", "q.size", percent))
-            .select(F.col("p.entry").alias("a"), F.col("q.entry").alias("b"),
-                    *[F.col(f"{side}.{c}").alias(f"{side}_{c}") for c in columns for side in "pq"]))
+    ``runs`` has the sets, or the differences of each to one common set; ``sizes`` those of the sets.
+    """
+    # Each run flips one bit, so sets differ in at least as many runs as their bits do.
+    places = [(r.view(np.uint64) % PARITY_BITS).astype(np.int64) for r in runs]
+    parity = np.array([np.packbits((np.bincount(p, minlength=PARITY_BITS) & 1).astype(np.uint8)).view(np.uint64)
+                       for p in places])
+    first = np.arange(len(runs))
+    for i in range(1, len(runs)):
+        room = (sizes[:i] + sizes[i]) * (100 - percent) // (100 + percent)
+        apart = np.bitwise_count(parity[:i] ^ parity[i]).sum(axis=1, dtype=np.int64)
+        near = np.flatnonzero(apart <= room)
+        for j in near[np.argsort(apart[near])]:
+            if first[i] != first[j]:
+                common = len(np.intersect1d(runs[i], runs[j], assume_unique=True))
+                if len(runs[i]) + len(runs[j]) - 2 * common <= room[j]:
+                    low, high = sorted((first[i], first[j]))
+                    first[first == high] = low
+    return first
+
+
+def _compared(members: DataFrame, percent: int, runs_of: Callable[[pd.DataFrame], list[np.ndarray]]) -> DataFrame:
+    """``(component, entry)`` of every member of a bucket that is linked to another one there."""
+    def compare(rows: pd.DataFrame) -> pd.DataFrame:
+        first = linked_sets(rows["size"].to_numpy(np.int64), runs_of(rows), percent)
+        entries = rows["entry"].to_numpy()
+        linked = np.bincount(first, minlength=len(first))[first] > 1
+        return pd.DataFrame({"component": entries[first][linked], "entry": entries[linked]})
+
+    return members.groupBy("bucket").applyInPandas(compare, "component long, entry long")
 
 
 def _agree(size: str, runs: str, other_size: str, other_runs: str, percent: int) -> Column:
@@ -98,7 +122,7 @@ def _from_usual(members: DataFrame, percent: int) -> DataFrame:
     """``members`` with ``runs`` replaced by the differences from their bucket's usual set, and
     ``centre``, the most usual member, and ``linked``, whether the two largely agree."""
     held = members.select("bucket", F.explode("runs").alias("run")).groupBy("bucket", "run").agg(
-        F.count(F.lit(1)).alias("holders"))
+        F.count(F.lit(1)).alias("holders")).where("holders > 1")
     most = F.when(F.col("holders") * 2 > F.col("n"), F.col("run"))
     usual = (members.groupBy("bucket").agg(F.count(F.lit(1)).alias("n")).join(held, "bucket", "left")
              .groupBy("bucket").agg(F.collect_list(most).alias("usual")))
@@ -116,11 +140,15 @@ def _from_usual(members: DataFrame, percent: int) -> DataFrame:
 
 
 def _by_difference(members: DataFrame, percent: int) -> DataFrame:
-    """``(bucket, entry, size, runs, linked, n)``: a bucket for each shared difference, with its ``n`` members."""
-    runs = members.select("bucket", "entry", "size", F.size("runs").alias("apart"), F.explode("runs").alias("run"))
-    holders = runs.groupBy("bucket", "run").agg(F.count(F.lit(1)).alias("holders")).where("holders > 1")
+    """``(bucket, entry, size, runs, linked, n, held)``: a bucket for each shared difference, with
+    its ``n`` members, which hold ``held`` runs."""
+    runs = members.select("bucket", "entry", "size", "linked", F.size("runs").alias("apart"),
+                          F.explode("runs").alias("run"))
+    # Members linked to the centre are connected already, so what only they share is not needed.
+    holders = (runs.groupBy("bucket", "run").agg(F.count(F.lit(1)).alias("holders"), F.bool_and("linked").alias("done"))
+               .where("holders > 1 AND NOT done").drop("done"))
     shared = lookup(runs, holders, ["bucket", "run"])
-    # Sets that share enough share one of this many rarest differences; those of one holder come first.
+    # Sets that share enough share one of this many rarest differences; those not needed come first.
     place = F.row_number().over(Window.partitionBy("bucket", "entry").orderBy("holders", "run"))
     alone = F.col("apart") - F.count(F.lit(1)).over(Window.partitionBy("bucket", "entry"))
     first = F.floor(F.col("size") * (100 - percent) / percent) + 1
@@ -128,19 +156,20 @@ def _by_difference(members: DataFrame, percent: int) -> DataFrame:
               .select("bucket", "entry", F.xxhash64("bucket", "run").alias("part")))
     placed = (listed.join(members.select("bucket", "entry", "size", "runs", "linked"), ["bucket", "entry"])
               .drop("bucket").withColumnRenamed("part", "bucket").checkpoint())
-    # Members linked to the centre are connected already. Of buckets with the same members one is enough.
-    parts = (placed.groupBy("bucket").agg(F.count(F.lit(1)).alias("n"), F.bool_and("linked").alias("done"),
+    # Of buckets with the same members one is enough.
+    parts = (placed.groupBy("bucket").agg(F.count(F.lit(1)).alias("n"), F.sum(F.size("runs")).alias("held"),
+                                          F.bool_and("linked").alias("done"),
                                           F.bit_xor(F.xxhash64("entry")).alias("members"),
                                           F.min("entry").alias("least"))
-             .where("n > 1 AND NOT done").groupBy("n", "members", "least").agg(F.min("bucket").alias("bucket")))
-    return measured(lookup(placed, parts.select("bucket", "n"), ["bucket"]))
+             .where("n > 1 AND NOT done").groupBy("n", "held", "members", "least").agg(F.min("bucket").alias("bucket")))
+    return measured(lookup(placed, parts.select("bucket", "n", "held"), ["bucket"]))
 
 
 def crowd_links(members: DataFrame, percent: int, crowded: int = CROWDED) -> DataFrame:
-    """Links ``(a, b)`` that connect whatever links between all members of a bucket would connect.
+    """Pairs ``(a, b)`` that connect whatever links between all members of a bucket would connect.
 
     ``members`` has ``(bucket, entry, size, runs)``, with all runs of each entry. Every link has
-    been confirmed on the whole sets.
+    been confirmed on the whole sets. Parts of up to ``crowded`` members are compared in one task.
     """
     links = members.select(F.col("entry").alias("a"), F.col("entry").alias("b")).limit(0)
     while not (members := measured(members)).isEmpty():
@@ -148,31 +177,14 @@ def crowd_links(members: DataFrame, percent: int, crowded: int = CROWDED) -> Dat
         links = links.unionByName(members.where("linked AND entry != centre")
                                   .select(F.col("centre").alias("a"), F.col("entry").alias("b")))
         parts = _by_difference(members, percent)
-        pairs = _paired(parts.where(F.col("n") <= crowded), percent, "size", "runs", "linked")
-        links = links.unionByName(pairs.where(~(F.col("p_linked") & F.col("q_linked")))
-                                  .where(_agree("p_size", "p_runs", "q_size", "q_runs", percent)).select("a", "b"))
-        members = parts.where(F.col("n") > crowded).select("bucket", "entry", "size", "runs")
+        large = (F.col("n") > crowded) | (F.col("held") > ROOM)
+        pairs = _compared(parts.where(~large), percent, lambda rows: list(rows["runs"]))
+        links = links.unionByName(pairs.where("component != entry")
+                                  .select(F.col("component").alias("a"), F.col("entry").alias("b")))
+        members = parts.where(large).select("bucket", "entry", "size", "runs")
     return measured(links.distinct())
 
 
-def _crowds(placed: DataFrame) -> DataFrame:
-    """``(bucket, entry, size)``: each entry of ``placed`` once, buckets with common entries joined."""
-    least = placed.groupBy("bucket").agg(F.min("entry").alias("least"))
-    edges = measured(lookup(placed, least, ["bucket"]).where("least != entry").select("least", "entry").distinct())
-    groups = connected_components(edges, "least", "entry")
-    return (placed.select("entry", "size").distinct()
-            .join(groups.select(F.col("node").alias("entry"), F.col("component").alias("bucket")), "entry"))
-
-
-def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs whose sets share ``percent`` of their union. ``sets`` has ``(entry, runs)``."""
-    first = lookup(pairs, sets.select(F.col("entry").alias("a"), F.col("runs").alias("x")), ["a"])
-    both = first.join(sets.select(F.col("entry").alias("b"), F.col("runs").alias("y")), "b")
-    common = F.size(F.array_intersect("x", "y"))
-    return (both.select("a", "b", common.alias("common"), (F.size("x") + F.size("y")).alias("sizes"))
-            .where(F.col("common") * 100 >= (F.col("sizes") - F.col("common")) * percent).select("a", "b"))
-
-
 def _marked(rows: DataFrame, wanted: DataFrame, *keys: str) -> DataFrame:
     """``rows`` without most of those whose ``keys`` are not in ``wanted``, before they are moved.
 
@@ -204,24 +216,33 @@ def near_duplicates(documents: DataFrame, id_col: str = "doc_id", text_col: str
                     F.first("size").alias("size"), F.first("halves").alias("halves"))
                .withColumn("entry", F.monotonically_increasing_id()).checkpoint())
     buckets = _buckets(entries)
-    counts = buckets.groupBy("bucket").agg(F.count(F.lit(1)).alias("n")).where("n > 1").checkpoint()
-    placed = lookup(buckets, counts, ["bucket"], sizes="n").checkpoint()
-    samples = (entries.join(placed.select("entry").distinct(), "entry", "left_semi")
-               .select("entry", F.col("sample.id").alias("id"), F.col("sample.text_hash").alias("text_hash")))
-    runs = text_struct(lambda: lambda text: (shingle_set(text, shingle).view(np.int64),), "runs array<long>")
-    texts = documents.select(F.col(id_col).alias("doc"), F.col(text_col).alias("text"),
-                             F.xxhash64(text_col).alias("hash"))
-    texts = _marked(texts, samples.select(F.col("text_hash").alias("hash")), "hash")
-    same = F.col("doc").eqNullSafe(F.col("id")) & (F.col("hash") == F.col("text_hash"))
-    sets = (texts.join(samples, same).select("entry", runs(F.col("text")).alias("r")).select("entry", "r.runs")
-            .dropDuplicates(["entry"]).checkpoint())
-    pairs = _paired(placed.where(F.col("n") <= CROWDED), percent).distinct().checkpoint()
-    links = _verified(pairs, sets, percent)
-    many = placed.where(F.col("n") > CROWDED)
-    if not many.isEmpty():
-        links = links.unionByName(crowd_links(_crowds(many).join(sets, "entry"), percent))
-    groups = connected_components(links, "a", "b")
-    linked = entries.join(groups.select(F.col("node").alias("entry"), "component"), "entry", "left")
+    shared = (buckets.groupBy("bucket").agg(F.count(F.lit(1)).alias("n"), F.min("entry").alias("least"))
+              .where("n > 1").checkpoint())
+    met = lookup(buckets, shared, ["bucket"], sizes="n").where("least != entry").select("least", "entry").distinct()
+    members = (entries.select("entry", "size", "sample.*")
+               .join(connected_components(met, "least", "entry")
+                     .select(F.col("node").alias("entry"), F.col("component").alias("bucket")), "entry").checkpoint())
+    # There is at most one such group for every CROWDED members or ROOM runs.
+    large = (members.groupBy("bucket").agg(F.count(F.lit(1)).alias("n"), F.sum("size").alias("held"))
+             .where((F.col("n") > CROWDED) | (F.col("held") > ROOM)).select("bucket").checkpoint())
+
+    def with_text(members: DataFrame) -> DataFrame:
+        texts = documents.select(F.col(id_col).alias("doc"), F.col(text_col).alias("text"),
+                                 F.xxhash64(text_col).alias("hash"))
+        texts = _marked(texts, members.select(F.col("text_hash").alias("hash")), "hash")
+        same = F.col("doc").eqNullSafe(F.col("id")) & (F.col("hash") == F.col("text_hash"))
+        return (texts.join(members, same).select("bucket", "entry", "size", "text")
+                .repartition("bucket").dropDuplicates(["bucket", "entry"]))
+
+    groups = _compared(with_text(members.join(F.broadcast(large), "bucket", "left_anti")), percent,
+                       lambda rows: [shingle_set(text, shingle) for text in rows["text"]])
+    if not large.isEmpty():
+        runs = text_struct(lambda: lambda text: (shingle_set(text, shingle).view(np.int64),), "runs array<long>")
+        sets = (with_text(members.join(F.broadcast(large), "bucket"))
+                .select("bucket", "entry", "size", runs("text").alias("r")).select("bucket", "entry", "size", "r.runs"))
+        links = connected_components(crowd_links(sets, percent, CROWDED), "a", "b")
+        groups = groups.unionByName(links.select("component", F.col("node").alias("entry")))
+    linked = entries.join(groups, "entry", "left").checkpoint()
     least = linked.where("component IS NOT NULL").groupBy("component").agg(F.min("own").alias("least"))
     labels = (linked.join(least, "component", "left")
               .select("digest", F.coalesce("least", "own").alias("component_id")).checkpoint())

@@ -92,6 +92,27 @@ def test_shared_difference_links_members_far_from_the_usual(spark):
     assert {r.node: r.component for r in groups} == {i: 0 if i < 40 else 40 for i in range(70)}
 
 
+def test_group_gives_fewer_links_than_members(spark):
+    """Made-up sets: 15 members far from the usual set are all linked with each other."""
+    whole, less = set(range(100)), set(range(70))
+    sets = [whole | {1000 + i} for i in range(40)] + [less | {2000 + i} for i in range(15)]
+    members = spark.createDataFrame([(1, i, len(s), sorted(s)) for i, s in enumerate(sets)],
+                                    "bucket long, entry long, size int, runs array<long>")
+    links = minhash.crowd_links(members, 85)
+    assert links.count() < len(sets)
+    groups = connected_components(links, "a", "b").collect()
+    assert {r.node: r.component for r in groups} == {i: 0 if i < 40 else 40 for i in range(55)}
+
+
+def test_groups_too_large_for_one_task(spark, monkeypatch):
+    monkeypatch.setattr(minhash, "CROWDED", 20)
+    texts = dict(enumerate([*near_copies(random.Random(3), 70, 60), *near_copies(random.Random(4), 8, 60)]))
+    documents = spark.createDataFrame([(i, t, "x", 0) for i, t in texts.items()], SCHEMA)
+    got = {r.doc_id: (r.n_shingles, r.component_id, r.kept)
+           for r in minhash.near_duplicates(documents, percent=85).collect()}
+    assert got == plain_groups(texts, 5, 85)
+
+
 def test_rows_not_wanted_are_dropped_before_they_move(spark):
     rows = spark.range(5000).selectExpr("id", "id * 7 AS hash")
     kept = minhash._marked(rows, rows.where("id % 50 = 0").select("hash"), "hash")
